@@ -49,12 +49,15 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"{_quote(self.namespace)}.{_quote(name)}"
 
-    def register(self, name: str, path: str | None = None) -> None:
-        """Point catalog table ``namespace.name`` at stored files."""
+    def register(self, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Point catalog table ``namespace.name`` at stored files (schema read from the files)."""
         self.ensure_namespace()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path or self.path(name),
-                                       source="parquet")
+        location = (path or self.path(name)).replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+        if partition_by:
+            # Partition folders written by the job are added to the catalog.
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as table ``name``, replacing earlier contents, and return the stored table."""
@@ -62,7 +65,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        self.register(name)
+        self.register(name, partition_by=partition_by)
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
