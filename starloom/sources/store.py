@@ -112,9 +112,9 @@ class VersionedTable:
                 .where(F.col(VERSION_COLUMN) == F.lit(v)).drop(VERSION_COLUMN))
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version``, replacing only that version's folder."""
-        (df.withColumn(VERSION_COLUMN, F.lit(version))
-           .write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(VERSION_COLUMN)
-           .parquet(self.path))
+        """Write ``df`` as version ``version``, replacing only that version's folder.
+
+        The folder becomes visible to readers when the write commits, so a
+        write that dies midway leaves the previous version current.
+        """
+        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={version}")
