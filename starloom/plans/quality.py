@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.conform import WEB_SPECS
+from starloom.operators.conform import LENIENT_BIGINT, STRICT_DATE, TEXT_RULES, WEB_SPECS
 from starloom.operators.quality import (
     column_profile,
     duplicate_keys,
@@ -14,7 +14,7 @@ from starloom.operators.quality import (
     orphan_keys,
 )
 from starloom.plans.stars import RetailStar, WebStar, conform_web, retail_star, web_staging
-from starloom.plans.web_reference import CONFORMED_WEB
+from starloom.plans.web_reference import CONFORMED_WEB, duck_lenient_double, duck_lenient_int
 from starloom.sources.shared import shared_dir
 from starloom.sources.store import TableStore
 from starloom.sources.tables import WEB_STAGING_TABLES
@@ -32,6 +32,35 @@ def staging_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     return _union_all([column_profile(raw[t], WEB_SPECS[t], t) for t in WEB_STAGING_TABLES])
 
 
+def _profile_sql() -> str:
+    parts = []
+    for table, spec in WEB_SPECS.items():
+        for rule in spec.columns:
+            col = rule.src
+            blank = f"({col} IS NOT NULL AND trim(CAST({col} AS VARCHAR), ' ') = '')"
+            if rule.rule in TEXT_RULES:
+                bad = "0"
+            elif rule.rule == STRICT_DATE:
+                bad = (f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT {blank} AND "
+                       f"(NOT regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                       f"OR try_cast({col} AS DATE) IS NULL))")
+            elif "double" in rule.rule or rule.rule == "imputed_sales":
+                bad = (f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT {blank} "
+                       f"AND {duck_lenient_double(col)} IS NULL)")
+            else:
+                target = "BIGINT" if rule.rule == LENIENT_BIGINT else "INTEGER"
+                bad = (f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT {blank} "
+                       f"AND {duck_lenient_int(col, target)} IS NULL)")
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, COUNT(*) AS total_rows, "
+                         f"COUNT(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+                         f"COUNT(*) FILTER (WHERE {blank}) AS blank_count, CAST({bad} AS BIGINT) AS bad_count "
+                         f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+STAGING_QUALITY_REPORT_SQL = _profile_sql()
+
+
 def dimension_duplicate_keys(web: WebStar, retail: RetailStar) -> DataFrame:
     """Dimension keys that occur on more than one row, with their number of distinct versions."""
     return _union_all([

@@ -542,6 +542,20 @@ def result_preview(star: RetailStar, n: int = DEFAULT_PREVIEW_ROWS) -> DataFrame
             .orderBy("preview_pos"))
 
 
+RESULT_PREVIEW_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY sale_id, customer_id NULLS LAST, product_id NULLS LAST,
+            sale_date NULLS LAST, quantity NULLS LAST, unit_price NULLS LAST, total_amount NULLS LAST,
+            discount_percent NULLS LAST, sales_rep NULLS LAST, region NULLS LAST) AS INTEGER) AS preview_pos,
+       *, (SELECT COUNT(*) FROM retail_sale) - LEAST(10, (SELECT COUNT(*) FROM retail_sale)) AS remaining_rows
+FROM (SELECT * FROM retail_sale
+      ORDER BY sale_id, customer_id NULLS LAST, product_id NULLS LAST, sale_date NULLS LAST,
+               quantity NULLS LAST, unit_price NULLS LAST, total_amount NULLS LAST,
+               discount_percent NULLS LAST, sales_rep NULLS LAST, region NULLS LAST
+      LIMIT 10)
+ORDER BY preview_pos
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def sales_cube_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,25 @@ def bundled_sql(name: str) -> str:
 
 STAGING_SCRIPT = "web_category_margin_script.sql"
 
+# The bundled category margin script stated in DuckDB over the raw staging tables.
+CATEGORY_MARGIN_SCRIPT_SQL = r"""
+WITH typed_product AS (
+  SELECT DISTINCT CAST(product_key AS INTEGER) AS product_key, category FROM product_dim),
+typed_sales AS (
+  SELECT TRY_CAST(trim(product_key, ' ') AS INTEGER) AS product_key,
+         TRY_CAST(trim(sales_amount, ' ') AS DOUBLE) AS sales_amount,
+         COALESCE(TRY_CAST(trim(cost_amount, ' ') AS DOUBLE), 0) AS cost_amount
+  FROM web_sales_fact),
+category_margin AS (
+  SELECT COALESCE(p.category, '(Unknown)') AS category, COUNT(*) AS line_count,
+         SUM(s.sales_amount) AS sales, SUM(s.cost_amount) AS cost
+  FROM typed_sales s LEFT JOIN typed_product p ON s.product_key = p.product_key
+  GROUP BY 1)
+SELECT category, line_count, sales, cost,
+       round((sales - cost) / NULLIF(sales, 0) * 100, 2) AS margin_pct
+FROM category_margin ORDER BY sales DESC NULLS LAST, category
+"""
+
 
 def register_tables(tables: dict[str, DataFrame]) -> None:
     """Register DataFrames as temporary views under their names."""

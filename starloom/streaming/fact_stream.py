@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starloom.functions.parsing import date_from_key
 from starloom.operators.conform import WEB_SALES_FACT, conform
 from starloom.operators.merge import merge_latest
+from starloom.plans.web_reference import CONFORMED_WEB, duck_date_from_key
 from starloom.sources.store import VersionedTable
 
 FACT_FILE_PATTERN = "web_sales_fact*.parquet"
@@ -92,6 +93,12 @@ def streaming_daily_sales(stream: DataFrame, table: VersionedTable, checkpoint:
     return out.select("sale_date", "line_count", "sales")
 
 
+DAILY_SALES_SQL = CONFORMED_WEB + f"""
+SELECT {duck_date_from_key('date_key')} AS sale_date, COUNT(*) AS line_count, SUM(sales_amount) AS sales
+FROM f GROUP BY 1
+"""
+
+
 def arrival_windows(stream: DataFrame) -> DataFrame:
     """Running line count and sales per UTC hour of arrival and web channel."""
     hour = F.window(F.col("loaded_at"), "1 hour")
@@ -106,6 +113,13 @@ def streaming_arrival_windows(stream: DataFrame, table: VersionedTable, checkpoi
     return out.select("window_start", "web_channel_key", "line_count", "sales")
 
 
+ARRIVAL_WINDOWS_SQL = CONFORMED_WEB + """
+SELECT CAST(time_bucket(INTERVAL 1 HOUR, loaded_at) AS TIMESTAMPTZ) AS window_start, web_channel_key,
+       COUNT(*) AS line_count, SUM(sales_amount) AS sales
+FROM f GROUP BY 1, 2
+"""
+
+
 def _paths(spark: SparkSession, name: str) -> tuple[VersionedTable, str]:
     from starloom.sources.shared import run_folder
     base = run_folder(spark, f"streams/{name}")

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.operators.conform import TEXT_RULES, WEB_SPECS
 from starloom.plans import quality
 from starloom.plans.stars import conform_web, retail_star, web_staging
-from starloom.plans.web_reference import duck_lenient_double, duck_lenient_int
 from starloom.sources.store import TableStore
 from tests.conftest import dataset
 from tests.oracle import assert_same_rows, duck_rows
@@ -15,36 +13,11 @@ from tests.oracle import assert_same_rows, duck_rows
 FOLDERS = ["sf0.01", "odd"]
 
 
-def _profile_sql() -> str:
-    parts = []
-    for table, spec in WEB_SPECS.items():
-        for rule in spec.columns:
-            col = rule.src
-            text = f"CAST({col} AS VARCHAR)"
-            blank = f"({col} IS NOT NULL AND trim({text}, ' ') = '')"
-            if rule.rule in TEXT_RULES:
-                bad = "0"
-            elif rule.rule == "strict_date":
-                bad = (f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT {blank} AND "
-                       f"(NOT regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-                       f"OR try_cast({col} AS DATE) IS NULL))")
-            elif "double" in rule.rule or rule.rule == "imputed_sales":
-                bad = f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT {blank} AND {duck_lenient_double(col)} IS NULL)"
-            else:
-                target = "BIGINT" if rule.rule == "lenient_bigint" else "INTEGER"
-                bad = f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT {blank} AND {duck_lenient_int(col, target)} IS NULL)"
-            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, COUNT(*) AS total_rows, "
-                         f"COUNT(*) FILTER (WHERE {col} IS NULL) AS null_count, "
-                         f"COUNT(*) FILTER (WHERE {blank}) AS blank_count, CAST({bad} AS BIGINT) AS bad_count "
-                         f"FROM {table}")
-    return " UNION ALL ".join(parts)
-
-
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_staging_quality_report(spark, folder_name):
     folder = dataset(folder_name)
     df = quality.staging_quality_report(web_staging(spark, folder))
-    assert_same_rows(df, folder, _profile_sql())
+    assert_same_rows(df, folder, quality.STAGING_QUALITY_REPORT_SQL)
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)

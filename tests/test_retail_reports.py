@@ -38,3 +38,11 @@ def test_matches_reference_sql(spark, folder_name, name, fn, sql, ordered):
     assert_same_rows(df, folder, sql, ordered=ordered and name in ("sales_by_month",
                                                                    "discount_band_summary",
                                                                    "top_products"))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_result_preview(spark, folder_name):
+    from tests.conftest import dataset
+    folder = dataset(folder_name)
+    df = retail.result_preview(retail_star(spark, folder))
+    assert_same_rows(df, folder, retail.RESULT_PREVIEW_SQL, ordered=True)

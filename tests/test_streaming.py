@@ -6,24 +6,11 @@ from pyspark.sql import functions as F
 
 from starloom.plans.stars import conform_web, web_staging
 from starloom.plans.warehouse import FACT_UPSERT_LATEST_SQL
-from starloom.plans.web_reference import CONFORMED_WEB, duck_date_from_key
 from starloom.sources.store import VersionedTable
 from starloom.streaming import fact_stream as fs
 from tests.conftest import dataset
 from tests.oracle import assert_same_rows
 
-DAILY_SQL = CONFORMED_WEB + f"""
-SELECT {duck_date_from_key('date_key')} AS sale_date, COUNT(*) AS line_count, SUM(sales_amount) AS sales
-FROM f GROUP BY 1
-"""
-
-HOURLY_SQL = CONFORMED_WEB + """
-SELECT CAST(time_bucket(INTERVAL 1 HOUR, loaded_at) AS TIMESTAMPTZ) AS window_start, web_channel_key,
-       COUNT(*) AS line_count, SUM(sales_amount) AS sales
-FROM f GROUP BY 1, 2
-"""
-
-
 def _split_fact_files(spark, folder, target, parts):
     """Write the raw fact of ``folder`` as ``parts`` files in arrival (loaded_at) order."""
     raw = web_staging(spark, folder)["web_sales_fact"]
@@ -69,11 +56,11 @@ def test_streaming_daily_sales_and_resume(spark, tmp_path):
     fs.streaming_daily_sales(fs.fact_stream(spark, landing), table, checkpoint)
     _move_part(landing, 2)
     out = fs.streaming_daily_sales(fs.fact_stream(spark, landing), table, checkpoint)
-    assert_same_rows(out, folder, DAILY_SQL)
+    assert_same_rows(out, folder, fs.DAILY_SALES_SQL)
 
 
 def test_streaming_arrival_windows(spark, tmp_path):
     folder = dataset("sf0.01")
     table = VersionedTable(spark, str(tmp_path / "table"))
     out = fs.streaming_arrival_windows(fs.fact_stream(spark, folder), table, str(tmp_path / "cp"))
-    assert_same_rows(out, folder, HOURLY_SQL)
+    assert_same_rows(out, folder, fs.ARRIVAL_WINDOWS_SQL)
