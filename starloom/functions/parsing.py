@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 # Decimal number grammar accepted by the lenient and strict parsers.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Plain integer text: optional sign and digits.
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+
 # Text values that mean "true" in a free-text flag, compared after lower-casing.
 TRUTHY_TOKENS = ("1", "true", "t", "y", "yes")
 
@@ -62,7 +65,10 @@ def lenient_integer(c: Column | str, int_type: str = "int") -> Column:
     target = _INT_TYPES[int_type.lower()]
     t = space_trim(c)
     exact = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast(target))
+    # Plain integer text, the common case, is cast directly; only text with a
+    # fraction or an exponent takes the exact decimal path.
+    return (F.when(t.rlike(INTEGER_PATTERN), t.try_cast(target))
+             .when(t.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast(target)))
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -1,11 +1,12 @@
-"""Exact distinct counts that survive hot groups.
-
-Spark counts distinct values of a group in the task that owns the group, so a
-group holding a third of all rows (a guest account, a dominant region) puts a
-third of all distinct values into one task.  Salting splits the work: each
-value is sent to one of ``buckets`` sub-groups by a hash of the value itself,
-distinct values are counted per sub-group, and the per-bucket counts are
-added.  A value lives in exactly one bucket, so the sum is exact.
+"""Exact distinct counts per group, together with other re-aggregable measures.
+
+A hot group (a guest account holding a tenth of all rows, a dominant region)
+does not concentrate its distinct values in one task here.  For an aggregate
+with one distinct column, Spark plans two shuffles: the first is keyed by
+(group, value), so a hot group's values spread over all tasks and are
+deduplicated there; the second is keyed by the group alone and carries one
+partial count per task and group.  No salting is needed, and adding a salt
+would only add a third shuffle.
 """
 
 from __future__ import annotations
@@ -15,29 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
-SALT = "_salt"
-
-
-def salt_of(value: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """The bucket of a value: a stable hash modulo ``buckets``."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.pmod(F.xxhash64(v), F.lit(buckets)).cast("int")
+_MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 def distinct_count_by(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                      extra: Sequence[tuple[str, str, Column]] = (),
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per ``keys``: the exact number of distinct non-NULL ``value`` plus re-aggregable measures.
+                      extra: Sequence[tuple[str, str, Column]] = ()) -> DataFrame:
+    """Per ``keys``: the exact number of distinct non-NULL ``value`` plus other measures.
 
-    ``extra`` holds ``(name, merge, expression)`` triples where ``merge`` is
-    ``sum``, ``min`` or ``max``; each expression is aggregated per bucket and
-    merged across buckets with the same function.
+    ``extra`` holds ``(name, function, expression)`` triples where ``function``
+    is ``sum``, ``min`` or ``max``.
     """
-    merge_fns = {"sum": F.sum, "min": F.min, "max": F.max}
-    first = (df.withColumn(SALT, salt_of(value, buckets))
-               .groupBy(*keys, SALT)
-               .agg(F.count_distinct(F.col(value)).alias(name),
-                    *[merge_fns[m](e).alias(n) for n, m, e in extra]))
-    return first.groupBy(*keys).agg(F.sum(name).cast("bigint").alias(name),
-                                    *[merge_fns[m](n).alias(n) for n, m, _ in extra])
+    return df.groupBy(*keys).agg(F.count_distinct(F.col(value)).cast("bigint").alias(name),
+                                 *[_MERGE[m](e).alias(n) for n, m, e in extra])

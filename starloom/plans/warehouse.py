@@ -302,7 +302,7 @@ def fact_upsert_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     import uuid
     fact = conform_web(web_staging(spark, folder)).fact
     table = VersionedTable(spark, f"{shared_dir(spark)}/merges/web_sales_fact_latest_{uuid.uuid4().hex}")
-    return fact_upsert_latest(fact, table, yearly_batches(fact))
+    return fact_upsert_latest(fact, table)
 
 
 def summary_incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:

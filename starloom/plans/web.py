@@ -13,8 +13,9 @@ Two techniques keep the plans cheap at scale:
   key instead of every fact row; sums and counts are multiplied by repeated
   dimension rows exactly as join-then-aggregate would.  A hot key such as the
   guest account collapses to a single row in the map-side partial aggregate.
-* **Salted distinct counts** (:mod:`starloom.operators.distinct`) where a
-  group can hold a large share of all rows.
+* **Two-phase distinct counts** (:mod:`starloom.operators.distinct`): values
+  are deduplicated per (group, value) before they are counted per group, so
+  a group holding a large share of all rows is still spread over all tasks.
 
 ``*_SQL`` constants are DuckDB reference queries over the raw staging tables;
 the tests compare each report with its reference.
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import percent, safe_ratio
 from starloom.functions.parsing import date_from_key, lenient_double, lenient_int, space_trim
 from starloom.operators import olap
-from starloom.operators.distinct import distinct_count_by, salt_of, SALT
-from starloom.operators.olap import Measure, all_subsets
+from starloom.operators.distinct import distinct_count_by
+from starloom.operators.olap import Measure
 from starloom.operators.star import Dim, star_join
 from starloom.operators.windows import top_k_within
 from starloom.plans.stars import WebStar, web_staging, web_star
@@ -108,25 +109,21 @@ SELECT c.region, p.category, d.year, CAST(GROUPING(c.region, p.category, d.year)
 """ + _CUBE_FROM
 
 
-def customer_count_cube(star: WebStar, buckets: int = 32) -> DataFrame:
+def customer_count_cube(star: WebStar) -> DataFrame:
     """Exact distinct customers and line counts in every cell of the region x category x year cube.
 
-    Rows are first reduced to one per (cell, customer).  Each customer is then
-    assigned a salt bucket; distinct customers are counted per (grouping set,
-    cell, bucket) and the bucket counts added, so even the grand-total cell is
-    counted by ``buckets`` tasks in parallel.
+    Rows are first reduced to one per (finest cell, customer) with its line
+    count, so the 8-way expansion runs over that summary.  Distinct customers
+    of each cell are then counted by Spark's two-phase distinct aggregation,
+    which shuffles by (cell, customer) before it shuffles by cell; even the
+    grand-total cell never gathers all customers in one task.
     """
     joined = _region_category_year(star, ["customer_key"])
-    per_customer = joined.groupBy(*CUBE_DIMS, "customer_key").agg(F.count(F.lit(1)).alias("_n")) \
-        .withColumn(SALT, salt_of("customer_key", buckets))
-    sets = [s + [SALT] for s in all_subsets(CUBE_DIMS)]
-    per_bucket = per_customer.groupingSets(sets, *CUBE_DIMS, SALT).agg(
-        F.count_distinct("customer_key").alias("customers"),
-        F.sum("_n").alias("line_count"),
-        F.shiftright(F.grouping_id(), 1).cast("int").alias("grouping_id"))
-    return (per_bucket.groupBy(*CUBE_DIMS, "grouping_id")
-            .agg(F.sum("customers").cast("bigint").alias("customers"),
-                 F.sum("line_count").cast("bigint").alias("line_count")))
+    per_customer = joined.groupBy(*CUBE_DIMS, "customer_key").agg(F.count(F.lit(1)).alias("_n"))
+    return olap.cube(per_customer, CUBE_DIMS, [
+        Measure("customers", olap.COUNT_DISTINCT, "customer_key", cast="bigint"),
+        Measure("line_count", olap.SUM, "_n", cast="bigint"),
+    ], pre_aggregate=False)
 
 
 CUSTOMER_COUNT_CUBE_SQL = CONFORMED_WEB + """
@@ -268,17 +265,17 @@ FROM f JOIN d ON f.date_key = d.date_key GROUP BY d.day_of_week ORDER BY d.day_o
 
 # ---------------------------------------------------------------- promotions and channels
 
-def promotion_sales_summary(star: WebStar, buckets: int = 32) -> DataFrame:
+def promotion_sales_summary(star: WebStar) -> DataFrame:
     """Sales per promotion key, with '(No promotion)' and '(Unknown)' rows kept apart.
 
-    Facts are aggregated per promotion key first; most lines carry no
-    promotion, so the distinct order count is salted.
+    Facts are aggregated per promotion key before the promotion names are
+    attached, so the join sees one row per key.
     """
     per_key = distinct_count_by(star.fact, ["promotion_key"], "order_number", "order_count", extra=[
         ("line_count", "sum", F.lit(1)),
         ("sales", "sum", F.col("sales_amount")),
         ("discount", "sum", F.col("discount_amount")),
-    ], buckets=buckets)
+    ])
     promos = star.promotion.groupBy("promotion_key").agg(F.min("campaign_name").alias("_name"))
     joined = per_key.join(promos.withColumn("_matched", F.lit(True)), "promotion_key", "left")
     name = (F.when(F.col("promotion_key").isNull(), F.lit("(No promotion)"))
@@ -330,14 +327,14 @@ GROUP BY pr.promotion_key, pr.promo_code
 """
 
 
-def channel_sales_summary(star: WebStar, buckets: int = 32) -> DataFrame:
+def channel_sales_summary(star: WebStar) -> DataFrame:
     """Lines, distinct orders, sales and mean order value per channel type and device type."""
     joined = star_join(star.fact, [Dim(star.channel, "web_channel_key", "web_channel_key", {
         "channel_type": "channel_type", "device_type": "device_type"})],
         fact_columns=["order_number", "sales_amount"])
     out = distinct_count_by(joined, ["channel_type", "device_type"], "order_number", "order_count",
                             extra=[("line_count", "sum", F.lit(1)),
-                                   ("sales", "sum", F.col("sales_amount"))], buckets=buckets)
+                                   ("sales", "sum", F.col("sales_amount"))])
     return out.select("channel_type", "device_type",
                       F.col("line_count").cast("bigint").alias("line_count"), "order_count",
                       F.col("sales").cast("double").alias("sales"),
@@ -500,11 +497,12 @@ WHERE rank_no <= 3
 DEFAULT_RFM_AS_OF = dt.date(2026, 1, 1)
 
 
-def customer_rfm(star: WebStar, as_of: dt.date | str = DEFAULT_RFM_AS_OF, buckets: int = 32) -> DataFrame:
+def customer_rfm(star: WebStar, as_of: dt.date | str = DEFAULT_RFM_AS_OF) -> DataFrame:
     """Recency, frequency (distinct orders) and monetary value per customer key.
 
-    Unknown keys and the guest account are kept; the guest account's orders
-    are counted by salted buckets so that it does not fall to one task.
+    Unknown keys and the guest account are kept.  The guest account's orders
+    are deduplicated by (customer, order) before they are counted per
+    customer (see :mod:`starloom.operators.distinct`).
     """
     as_of_date = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     dated = star_join(star.fact.where(F.col("customer_key").isNotNull()),
@@ -513,7 +511,7 @@ def customer_rfm(star: WebStar, as_of: dt.date | str = DEFAULT_RFM_AS_OF, bucket
     out = distinct_count_by(dated, ["customer_key"], "order_number", "frequency", extra=[
         ("last_purchase", "max", F.col("full_date")),
         ("monetary", "sum", F.col("sales_amount")),
-    ], buckets=buckets)
+    ])
     return out.select("customer_key", "last_purchase",
                       F.datediff(F.lit(as_of_date), F.col("last_purchase")).cast("int").alias("recency_days"),
                       "frequency", F.col("monetary").cast("double").alias("monetary"))

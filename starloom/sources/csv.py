@@ -24,9 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.parsing import NUMBER_PATTERN
-
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+from starloom.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
 
 # Unquoted empty fields are NULL and quoted empty fields ("") are empty text.  Spark's
 # reader would turn both into NULL when nullValue is the empty string, so the reader's
