@@ -99,10 +99,13 @@ def sales_detail(star: RetailStar, start: dt.date | str = DEFAULT_DETAIL_START)
     """One row per sale since ``start`` with customer and product attributes, profit and margin.
 
     Newest first, then largest.  The date filter is applied to the sales
-    before the joins.
+    before the joins.  Valid ISO date text sorts like the dates it names, so a
+    comparison on the raw text is added as well: it can be pushed into the
+    Parquet scan and skip row groups, while the exact date filter decides.
     """
     start_date = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    recent = star.sales.where(F.col("sale_day") >= F.lit(start_date))
+    recent = star.sales.where((F.col("sale_date") >= F.lit(start_date.isoformat()))
+                              & (F.col("sale_day") >= F.lit(start_date)))
     joined = star_join(recent, [
         _customer_dim(star.customers, customer_name="customer_name", city="city",
                       region="region", segment="segment"),

@@ -152,8 +152,8 @@ def refresh_summary(web: WebStar, load: DataFrame, path: str) -> DataFrame:
     else:
         combined = delta
     merged = combined.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(path))
+    (merged.hint("rebalance", "year", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
     return read_summary(spark, path)
 
 

@@ -61,6 +61,11 @@ class TableStore:
 
     def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as table ``name``, replacing earlier contents, and return the stored table."""
+        if partition_by:
+            # Rows of one partition value are gathered into few tasks, and adaptive
+            # execution splits or merges those tasks towards the advisory size, so
+            # each folder gets a few well-sized files instead of one per input task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
