@@ -114,7 +114,7 @@ def _merge_column(m: Measure, i: int) -> Column:
     if m.kind == SUM:
         agg = F.sum(p)
     elif m.kind in (COUNT, COUNT_ROWS):
-        agg = F.sum(p)
+        agg = F.coalesce(F.sum(p), F.lit(0))
     elif m.kind == MIN:
         agg = F.min(p)
     elif m.kind == MAX:
