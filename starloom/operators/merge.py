@@ -5,11 +5,12 @@ column using ``max_by`` over a struct of the row.  It is an ordinary
 aggregate with map-side partial aggregation, so no key's versions are ever
 sorted or gathered; each task keeps only the best row per key it has seen.
 
-``merge_latest`` applies a batch to a :class:`~starloom.sources.store.VersionedTable`:
-the stored rows and the batch are combined, the latest version of each key
-is kept, and the result is written as the next table version.  Merging the
-same batch again yields the same rows, and the final table does not depend on
-how rows were split into batches or in which order they came.
+``merge_latest`` applies a batch to a :class:`~starloom.sources.store.KeyedTable`:
+the stored rows of the buckets the batch touches are combined with the batch,
+the latest version of each key is kept, and those buckets are written as the
+next table version.  Merging the same batch again yields the same rows, and
+the final table does not depend on how rows were split into batches or in
+which order they came.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import BUCKET_COLUMN, KeyedTable
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
@@ -39,22 +40,30 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def merge_latest(table: VersionedTable, batch: DataFrame, key: str, version: str,
+def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
                  table_version: int | None = None) -> int:
     """Merge ``batch`` into ``table`` keeping the latest row per key; return the version written.
 
-    ``table_version`` names the version to write (for example a stream's
-    batch id plus one, so that a replayed batch rewrites the same version);
-    by default it is the current version plus one.
+    Only the buckets holding the batch's keys are read and rewritten.  Their
+    numbers are collected on the driver (one small integer per touched
+    bucket).  ``table_version`` names the version to write, for example a
+    stream's batch id plus one, so that a replayed batch rewrites the same
+    version; a batch whose version is already committed changes nothing.
+    By default the version is the current one plus one.
     """
     stored_version = table.current_version()
     if table_version is not None and stored_version is not None and table_version <= stored_version:
-        # This batch was committed before (a replay after a stop); merging it again changes nothing.
         return stored_version
-    current = table.read()
-    combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(combined, key, version)
     if table_version is None:
         table_version = 1 if stored_version is None else stored_version + 1
-    table.write_version(merged, table_version)
+    keyed = table.with_bucket(batch.where(F.col(table.key).isNotNull()))
+    touched = sorted(r[0] for r in keyed.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return stored_version if stored_version is not None else 0
+    current = table.read(touched)
+    combined = keyed
+    if current is not None:
+        combined = table.with_bucket(current).select(*keyed.columns).unionByName(keyed)
+    merged = latest_per_key(combined, [table.key, BUCKET_COLUMN], version)
+    table.write_buckets(merged, table_version)
     return table_version

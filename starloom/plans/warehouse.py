@@ -19,7 +19,7 @@ from starloom.operators.star import Dim, star_join
 from starloom.plans.stars import WebStar, conform_web, web_staging
 from starloom.plans.web_reference import CONFORMED_WEB
 from starloom.sources.shared import shared_dir
-from starloom.sources.store import TableStore, VersionedTable
+from starloom.sources.store import KeyedTable, TableStore
 from starloom.sources.tables import RETAIL_TABLES, WEB_STAGING_TABLES, read_tables
 
 WEB_NAMESPACE = "web_warehouse"
@@ -248,11 +248,14 @@ SELECT *, CAST(date_key // 10000 AS INTEGER) AS sale_year,
 
 # ---------------------------------------------------------------- keyed merge
 
-def fact_upsert_latest(fact: DataFrame, table: VersionedTable,
+def fact_upsert_latest(fact: DataFrame, table: KeyedTable,
                        batches: Sequence[DataFrame] | None = None) -> DataFrame:
-    """Merge fact batches into a stored table keyed by sales_key, keeping the latest loaded_at."""
+    """Merge fact batches into a stored table keyed by sales_key, keeping the latest loaded_at.
+
+    Each merge rewrites only the sales-key buckets its batch touches.
+    """
     for batch in (batches if batches is not None else [fact]):
-        merge_latest(table, batch, "sales_key", "loaded_at")
+        merge_latest(table, batch, "loaded_at")
     stored = table.read()
     return stored if stored is not None else fact.limit(0)
 
@@ -301,7 +304,8 @@ def partitioned_fact_store_job(spark: SparkSession, folder: str) -> DataFrame:
 def fact_upsert_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     import uuid
     fact = conform_web(web_staging(spark, folder)).fact
-    table = VersionedTable(spark, f"{shared_dir(spark)}/merges/web_sales_fact_latest_{uuid.uuid4().hex}")
+    table = KeyedTable(spark, f"{shared_dir(spark)}/merges/web_sales_fact_latest_{uuid.uuid4().hex}",
+                       "sales_key")
     return fact_upsert_latest(fact, table)
 
 

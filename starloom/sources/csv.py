@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
+from starloom.sources.fs import list_names
 
 # Unquoted empty fields are NULL and quoted empty fields ("") are empty text.  Spark's
 # reader would turn both into NULL when nullValue is the empty string, so the reader's
@@ -50,15 +51,8 @@ def list_csv_entries(spark: SparkSession, folder: str) -> list[FolderEntry]:
     Listing goes through the Hadoop file system of the session, so local,
     HDFS and object-store folders work alike.  Subfolders are not searched.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    entries = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.lower().endswith(".csv") and not name.startswith(("_", ".")):
-            entries.append(FolderEntry(name[:-4], status.getPath().toString()))
+    entries = [FolderEntry(name[:-4], full) for name, full, _ in list_names(spark, folder)
+               if name.lower().endswith(".csv") and not name.startswith(("_", "."))]
     return sorted(entries, key=lambda e: e.name)
 
 

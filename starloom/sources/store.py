@@ -6,12 +6,13 @@ as ``namespace.table``.  Saving a table replaces its earlier contents.  The
 stored data is a pure function of the job's inputs, so rerunning a job after
 a stop midway leaves the same tables.
 
-Spark cannot overwrite a folder it is reading from.  Tables that are merged
-into (see :mod:`starloom.operators.merge`) are therefore kept as versions:
-each merge writes a complete new version in its own ``version=<n>``
-sub-folder, and readers take the greatest committed version.  A merge that
-dies before its commit leaves no visible version, and rerunning it rewrites
-the same version number.
+Spark cannot overwrite a folder it is reading from.  Tables that are read
+and rewritten are therefore kept as versions in ``version=<n>`` sub-folders,
+and readers take the greatest version whose write committed (it holds
+Spark's ``_SUCCESS`` marker).  A write that dies before its commit stays
+invisible, and rerunning it rewrites the same version number.
+:class:`VersionedTable` rewrites whole tables; :class:`KeyedTable` rewrites
+only the key buckets a merge touches (see :mod:`starloom.operators.merge`).
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from starloom.sources.fs import exists, list_names
 
 VERSION_COLUMN = "version"
 
@@ -87,39 +89,106 @@ class TableStore:
         return out.orderBy("table_name")
 
 
+def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """version number -> folder, for ``version=<n>`` folders whose write committed (``_SUCCESS``)."""
+    out = {}
+    for name, full, is_dir in list_names(spark, path):
+        if is_dir and name.startswith(f"{VERSION_COLUMN}=") and exists(spark, f"{full}/_SUCCESS"):
+            try:
+                out[int(name.split("=", 1)[1])] = full
+            except ValueError:
+                continue
+    return out
+
+
 class VersionedTable:
-    """A stored table that is replaced by whole versions, for read-merge-write jobs."""
+    """A stored table replaced by whole versions, for jobs that rewrite all of it.
+
+    Version ``n`` lives in ``<path>/version=<n>``; readers take the greatest
+    version whose write committed, so a write that dies midway is invisible
+    and rewriting the same version number replaces it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
     def current_version(self) -> int | None:
-        """The greatest committed version number, or None before the first write."""
-        df = self._all()
-        if df is None or VERSION_COLUMN not in df.columns:
-            return None
-        row = df.agg(F.max(VERSION_COLUMN).alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = _committed_versions(self.spark, self.path)
+        return max(versions) if versions else None
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """The current version without its version column, or None when nothing is stored."""
-        v = self.current_version()
-        if v is None:
-            return None
-        return (self.spark.read.parquet(self.path)
-                .where(F.col(VERSION_COLUMN) == F.lit(v)).drop(VERSION_COLUMN))
+    def read(self) -> DataFrame | None:
+        """The current version, or None before the first committed write."""
+        versions = _committed_versions(self.spark, self.path)
+        return self.spark.read.parquet(versions[max(versions)]) if versions else None
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version``, replacing only that version's folder.
-
-        The folder becomes visible to readers when the write commits, so a
-        write that dies midway leaves the previous version current.
-        """
+        """Write ``df`` as version ``version``, replacing only that version's folder."""
         df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={version}")
+
+
+BUCKET_COLUMN = "bucket"
+
+
+def range_buckets(width: int):
+    """Bucket numeric keys by ranges of ``width`` consecutive values.
+
+    Keys issued in increasing order (line ids) then land in the newest
+    buckets, so a load of new rows rewrites few buckets.
+    """
+    return lambda key: F.floor(key / F.lit(width)).cast("bigint")
+
+
+def hash_buckets(count: int):
+    """Bucket any key by a stable hash into ``count`` buckets."""
+    return lambda key: F.pmod(F.xxhash64(key), F.lit(count)).cast("bigint")
+
+
+class KeyedTable:
+    """A stored table keyed by one column, rewritten bucket by bucket.
+
+    Rows are grouped into buckets of the key.  Each write creates version
+    ``n`` holding only the buckets it rewrites (``<path>/version=<n>/bucket=<b>``);
+    the current table is, for every bucket, its folder in the greatest
+    committed version that holds it.  A merge therefore costs the size of the
+    buckets it touches, not the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, bucket_of=None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.bucket_of = bucket_of or range_buckets(100_000_000)
+
+    def current_version(self) -> int | None:
+        versions = _committed_versions(self.spark, self.path)
+        return max(versions) if versions else None
+
+    def bucket_folders(self) -> dict[int, str]:
+        """bucket -> folder of its current contents."""
+        current: dict[int, tuple[int, str]] = {}
+        for version, folder in _committed_versions(self.spark, self.path).items():
+            for name, full, is_dir in list_names(self.spark, folder):
+                if not (is_dir and name.startswith(f"{BUCKET_COLUMN}=")):
+                    continue
+                bucket = int(name.split("=", 1)[1])
+                if bucket not in current or current[bucket][0] < version:
+                    current[bucket] = (version, full)
+        return {b: f for b, (_, f) in current.items()}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Current rows (optionally of some buckets only), or None when nothing is stored."""
+        folders = self.bucket_folders()
+        wanted = None if buckets is None else set(buckets)
+        chosen = [f for b, f in sorted(folders.items()) if wanted is None or b in wanted]
+        if not chosen:
+            return None
+        return self.spark.read.parquet(*chosen)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET_COLUMN, self.bucket_of(F.col(self.key)))
+
+    def write_buckets(self, df: DataFrame, version: int) -> None:
+        """Write rows carrying a bucket column as version ``version`` (replacing that version)."""
+        (df.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
+         .parquet(f"{self.path}/{VERSION_COLUMN}={version}"))

@@ -9,10 +9,11 @@ job stopped is replayed with the same batch id.
 
 Sinks are written so that a replay is harmless:
 
-* :func:`incremental_fact_load` merges each micro-batch into a versioned fact
-  table keyed by ``sales_key`` (see :mod:`starloom.operators.merge`); batch
-  ``b`` writes table version ``b + 1``, and a replayed batch whose version is
-  already committed is skipped.
+* :func:`incremental_fact_load` merges each micro-batch into a fact table
+  keyed by ``sales_key`` (see :mod:`starloom.operators.merge`), rewriting
+  only the key buckets the batch touches; batch ``b`` writes table version
+  ``b + 1``, and a replayed batch whose version is already committed is
+  skipped.
 * The aggregating jobs keep their running totals in Spark's state store and
   write the complete result of each micro-batch as table version ``b + 1``.
   No watermark is set, because a row must count however late it arrives; the
@@ -29,7 +30,7 @@ from starloom.functions.parsing import date_from_key
 from starloom.operators.conform import WEB_SALES_FACT, conform
 from starloom.operators.merge import merge_latest
 from starloom.plans.web_reference import CONFORMED_WEB, duck_date_from_key
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import KeyedTable, VersionedTable
 
 FACT_FILE_PATTERN = "web_sales_fact*.parquet"
 
@@ -52,11 +53,11 @@ def _run_until_caught_up(stream_writer) -> None:
         raise RuntimeError(f"streaming job failed: {error}")
 
 
-def incremental_fact_load(stream: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
-    """Merge arriving fact rows into ``table`` by sales_key (latest loaded_at wins) until caught up."""
+def incremental_fact_load(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
+    """Merge arriving fact rows into ``table`` by its key (latest loaded_at wins) until caught up."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(table, batch, "sales_key", "loaded_at", table_version=batch_id + 1)
+        merge_latest(table, batch, "loaded_at", table_version=batch_id + 1)
 
     _run_until_caught_up(stream.writeStream.foreachBatch(merge_batch)
                          .option("checkpointLocation", checkpoint))
@@ -120,22 +121,22 @@ FROM f GROUP BY 1, 2
 """
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[VersionedTable, str]:
+def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     from starloom.sources.shared import run_folder
     base = run_folder(spark, f"streams/{name}")
-    return VersionedTable(spark, f"{base}/table"), f"{base}/checkpoint"
+    return f"{base}/table", f"{base}/checkpoint"
 
 
 def incremental_fact_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _paths(spark, "web_sales_fact_latest")
-    return incremental_fact_load(fact_stream(spark, folder), table, checkpoint)
+    path, checkpoint = _paths(spark, "web_sales_fact_latest")
+    return incremental_fact_load(fact_stream(spark, folder), KeyedTable(spark, path, "sales_key"), checkpoint)
 
 
 def streaming_daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _paths(spark, "daily_sales")
-    return streaming_daily_sales(fact_stream(spark, folder), table, checkpoint)
+    path, checkpoint = _paths(spark, "daily_sales")
+    return streaming_daily_sales(fact_stream(spark, folder), VersionedTable(spark, path), checkpoint)
 
 
 def streaming_arrival_windows_job(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _paths(spark, "arrival_windows")
-    return streaming_arrival_windows(fact_stream(spark, folder), table, checkpoint)
+    path, checkpoint = _paths(spark, "arrival_windows")
+    return streaming_arrival_windows(fact_stream(spark, folder), VersionedTable(spark, path), checkpoint)

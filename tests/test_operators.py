@@ -14,7 +14,7 @@ from starloom.operators.star import Dim, star_join
 from starloom.operators.windows import number_within, previous_period, top_k, top_k_within
 from starloom.plans import retail
 from starloom.plans.stars import RetailStar, with_sale_day
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import KeyedTable, hash_buckets
 
 SALES = Measure("sales", olap.SUM, "v", cast="double")
 ROWS = Measure("n", olap.COUNT_ROWS, cast="bigint")
@@ -97,11 +97,11 @@ def test_latest_per_key_and_merge_replay(spark, tmp_path):
     df = spark.createDataFrame(rows, "k bigint, v string, t timestamp")
     latest = {r["k"]: r["v"] for r in latest_per_key(df, "k", "t").collect()}
     assert latest == {1: "new", 2: "only"}
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    assert merge_latest(table, df.where("v = 'new'"), "k", "t", table_version=1) == 1
-    assert merge_latest(table, df.where("v != 'new'"), "k", "t", table_version=2) == 2
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", hash_buckets(4))
+    assert merge_latest(table, df.where("v = 'new'"), "t", table_version=1) == 1
+    assert merge_latest(table, df.where("v != 'new'"), "t", table_version=2) == 2
     # Replaying batch 1 is a no-op; the stored table keeps the latest versions.
-    assert merge_latest(table, df.where("v = 'new'"), "k", "t", table_version=1) == 2
+    assert merge_latest(table, df.where("v = 'new'"), "t", table_version=1) == 2
     assert {r["k"]: r["v"] for r in table.read().collect()} == {1: "new", 2: "only"}
 
 
@@ -144,3 +144,19 @@ def test_retail_edge_cases(spark):
     cube = {(r["region"], r["category"], r["age_group"], r["grouping_id"]): r["total_orders"]
             for r in retail.sales_cube(star).collect()}
     assert cube[("R2", "Cat", None, 0)] == 2 and cube[(None, None, None, 7)] == 4
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import os
+    from starloom.sources.store import range_buckets
+    ts = dt.datetime(2024, 1, 1)
+    first = spark.createDataFrame([(k, "a", ts) for k in range(0, 40)], "k bigint, v string, t timestamp")
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", range_buckets(10))
+    merge_latest(table, first, "t")
+    later = spark.createDataFrame([(35, "b", dt.datetime(2024, 1, 2)), (41, "c", ts)],
+                                  "k bigint, v string, t timestamp")
+    merge_latest(table, later, "t")
+    written = sorted(n for n in os.listdir(tmp_path / "t" / "version=2") if n.startswith("bucket="))
+    assert written == ["bucket=3", "bucket=4"]
+    rows = {r["k"]: r["v"] for r in table.read().collect()}
+    assert len(rows) == 41 and rows[35] == "b" and rows[41] == "c" and rows[5] == "a"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.stars import conform_web, web_staging
 from starloom.plans.warehouse import FACT_UPSERT_LATEST_SQL
-from starloom.sources.store import VersionedTable
+from starloom.sources.store import KeyedTable, VersionedTable, range_buckets
 from starloom.streaming import fact_stream as fs
 from tests.conftest import dataset
 from tests.oracle import assert_same_rows
@@ -33,7 +33,7 @@ def test_incremental_load_resumes_without_loss(spark, tmp_path):
     folder = dataset("odd")
     landing = str(tmp_path / "landing")
     _split_fact_files(spark, folder, landing, 3)
-    table = VersionedTable(spark, str(tmp_path / "table"))
+    table = KeyedTable(spark, str(tmp_path / "table"), "sales_key", range_buckets(2000))
     checkpoint = str(tmp_path / "cp")
     for p in (1, 2):
         _move_part(landing, p)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import warehouse
 from starloom.plans.stars import conform_web, web_staging
-from starloom.sources.store import TableStore, VersionedTable
+from starloom.sources.store import KeyedTable, TableStore, range_buckets
 from starloom.sources.tables import RETAIL_TABLES, read_tables
 from tests.conftest import dataset
 from tests.oracle import assert_same_rows
@@ -78,10 +78,11 @@ def test_partitioned_fact_store_prunes(spark, folder_name, tmp_path):
 def test_fact_upsert_latest_batches_and_replay(spark, folder_name, tmp_path):
     folder = dataset(folder_name)
     fact = conform_web(web_staging(spark, folder)).fact
-    one = VersionedTable(spark, str(tmp_path / "one"))
+    one = KeyedTable(spark, str(tmp_path / "one"), "sales_key")
     whole = warehouse.fact_upsert_latest(fact, one)
     assert_same_rows(whole, folder, warehouse.FACT_UPSERT_LATEST_SQL)
-    many = VersionedTable(spark, str(tmp_path / "many"))
+    # Small buckets, so that batches touch and rewrite only some of them.
+    many = KeyedTable(spark, str(tmp_path / "many"), "sales_key", range_buckets(5000))
     batches = list(reversed(warehouse.yearly_batches(fact)))
     split = warehouse.fact_upsert_latest(fact, many, batches)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
