@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.conform import type_retail_sales
 from starloom.operators.merge import merge_latest
@@ -19,7 +18,7 @@ from starloom.operators.star import Dim, star_join
 from starloom.plans.stars import WebStar, conform_web, web_staging
 from starloom.plans.web_reference import CONFORMED_WEB
 from starloom.sources.shared import shared_dir
-from starloom.sources.store import KeyedTable, TableStore
+from starloom.sources.store import BUCKET_COLUMN, KeyedTable, TableStore
 from starloom.sources.tables import RETAIL_TABLES, WEB_STAGING_TABLES, read_tables
 
 WEB_NAMESPACE = "web_warehouse"
@@ -128,57 +127,57 @@ GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
 
 
-def refresh_summary(web: WebStar, load: DataFrame, path: str) -> DataFrame:
-    """Bring the stored summary at ``path`` up to date after one fact load.
+def summary_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored monthly summary, bucketed by month so that a refresh rewrites only its months."""
+    return KeyedTable(spark, path, "year", bucket_expr=F.col("year") * 100 + F.col("month"))
+
+
+def refresh_summary(web: WebStar, load: DataFrame, table: KeyedTable,
+                    table_version: int | None = None) -> int:
+    """Bring the stored summary up to date after one fact load; return the version written.
 
     The load's own summary is added to the stored rows of the (year, month)
-    groups it touches, and only those month partitions are rewritten.  The
-    merged rows are checkpointed first, so the rewrite never reads the files
-    it replaces.
+    groups it touches, and only those month buckets are written, as a new
+    table version; every other month keeps its stored rows.  A load whose
+    ``table_version`` is already committed (a rerun) changes nothing.
     """
-    spark = load.sparkSession
-    delta = summarize_month_category(web, load)
-    touched = delta.select("year", "month").distinct()
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        old = stored.join(touched, ["year", "month"], "left_semi").select(*delta.columns)
-        combined = old.unionByName(delta).groupBy(*SUMMARY_KEYS).agg(
-            *[F.sum(c).cast(t).alias(c) for c, t in (("row_count", "bigint"), ("qty", "double"),
-                                                     ("sales", "double"), ("cost", "double"),
-                                                     ("profit", "double"))])
-    else:
-        combined = delta
-    merged = combined.checkpoint(eager=True)
-    (merged.hint("rebalance", "year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
-    return read_summary(spark, path)
-
-
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The stored summary with its partition columns typed and in summary order."""
-    s = spark.read.parquet(path)
-    return s.select(F.col("year").cast("int"), F.col("month").cast("int"), "category", "row_count",
-                    "qty", "sales", "cost", "profit")
-
-
-def summary_incremental_refresh(web: WebStar, path: str, load_column: str = "load_year") -> DataFrame:
+    stored_version = table.current_version()
+    if table_version is not None and stored_version is not None and table_version <= stored_version:
+        return stored_version
+    if table_version is None:
+        table_version = 1 if stored_version is None else stored_version + 1
+    delta = table.with_bucket(summarize_month_category(web, load))
+    touched = sorted(r[0] for r in delta.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return stored_version if stored_version is not None else 0
+    old = table.read(touched)
+    combined = delta
+    if old is not None:
+        combined = table.with_bucket(old).select(*delta.columns).unionByName(delta)
+    merged = combined.groupBy(*SUMMARY_KEYS, BUCKET_COLUMN).agg(
+        *[F.sum(c).cast(t).alias(c) for c, t in (("row_count", "bigint"), ("qty", "double"),
+                                                 ("sales", "double"), ("cost", "double"),
+                                                 ("profit", "double"))])
+    table.write_buckets(merged, table_version)
+    return table_version
+
+
+def summary_incremental_refresh(web: WebStar, table: KeyedTable, load_column: str = "load_year") -> DataFrame:
     """Apply the fact as a sequence of loads (one per year of ``loaded_at``) to a stored summary.
 
-    Each load rewrites only the months it touches; the final stored summary
-    equals a full rebuild.
+    Load i is written as table version i, so rerunning the sequence after a
+    stop skips the loads already applied.  The final stored summary equals a
+    full rebuild.
     """
     fact = web.fact.withColumn(load_column, F.year("loaded_at"))
     loads = sorted(r[0] for r in fact.select(load_column).distinct().collect() if r[0] is not None)
-    out = None
-    for value in loads:
-        out = refresh_summary(web, fact.where(F.col(load_column) == value).drop(load_column), path)
-    nulls = fact.where(F.col(load_column).isNull()).drop(load_column)
-    if out is None or nulls.limit(1).count():
-        out = refresh_summary(web, nulls, path)
-    return out.orderBy(*SUMMARY_KEYS)
+    parts = [fact.where(F.col(load_column) == value) for value in loads]
+    parts.append(fact.where(F.col(load_column).isNull()))
+    for i, part in enumerate(parts, start=1):
+        refresh_summary(web, part.drop(load_column), table, table_version=i)
+    stored = table.read()
+    out = stored if stored is not None else summarize_month_category(web).limit(0)
+    return out.select(*SUMMARY_KEYS, "row_count", "qty", "sales", "cost", "profit").orderBy(*SUMMARY_KEYS)
 
 
 # ---------------------------------------------------------------- wide table
@@ -313,4 +312,4 @@ def summary_incremental_refresh_job(spark: SparkSession, folder: str) -> DataFra
     import uuid
     web = conform_web(web_staging(spark, folder))
     path = f"{shared_dir(spark)}/summaries/monthly_category_{uuid.uuid4().hex}"
-    return summary_incremental_refresh(web, path)
+    return summary_incremental_refresh(web, summary_table(spark, path))

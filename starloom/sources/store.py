@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.fs import exists, list_names
@@ -154,11 +154,13 @@ class KeyedTable:
     buckets it touches, not the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, bucket_of=None):
+    def __init__(self, spark: SparkSession, path: str, key: str, bucket_of=None,
+                 bucket_expr: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.bucket_of = bucket_of or range_buckets(100_000_000)
+        self.bucket_expr = bucket_expr
 
     def current_version(self) -> int | None:
         versions = _committed_versions(self.spark, self.path)
@@ -186,7 +188,9 @@ class KeyedTable:
         return self.spark.read.parquet(*chosen)
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET_COLUMN, self.bucket_of(F.col(self.key)))
+        """Add the bucket column: ``bucket_expr`` over the row when given, else ``bucket_of(key)``."""
+        expr = self.bucket_expr if self.bucket_expr is not None else self.bucket_of(F.col(self.key))
+        return df.withColumn(BUCKET_COLUMN, expr.cast("bigint"))
 
     def write_buckets(self, df: DataFrame, version: int) -> None:
         """Write rows carrying a bucket column as version ``version`` (replacing that version)."""

@@ -95,5 +95,19 @@ def test_fact_upsert_latest_batches_and_replay(spark, folder_name, tmp_path):
 def test_summary_incremental_refresh_equals_rebuild(spark, folder_name, tmp_path):
     folder = dataset(folder_name)
     web = conform_web(web_staging(spark, folder))
-    out = warehouse.summary_incremental_refresh(web, str(tmp_path / "summary"))
+    table = warehouse.summary_table(spark, str(tmp_path / "summary"))
+    out = warehouse.summary_incremental_refresh(web, table)
     assert_same_rows(out, folder, warehouse.MONTHLY_CATEGORY_SUMMARY_SQL)
+    # Rerunning the same loads changes nothing.
+    again = warehouse.summary_incremental_refresh(web, table)
+    assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
+
+
+def test_summary_refresh_rewrites_only_touched_months(spark, tmp_path):
+    import os
+    web = conform_web(web_staging(spark, dataset("sf0.001")))
+    table = warehouse.summary_table(spark, str(tmp_path / "summary"))
+    warehouse.refresh_summary(web, web.fact.where("date_key < 20230000"), table)
+    warehouse.refresh_summary(web, web.fact.where("date_key between 20230101 and 20230131"), table)
+    written = sorted(n for n in os.listdir(tmp_path / "summary" / "version=2") if n.startswith("bucket="))
+    assert written == ["bucket=202301"]
