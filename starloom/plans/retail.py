@@ -26,6 +26,7 @@ from starloom.functions.measures import growth, line_profit, month_start, percen
 from starloom.operators import olap
 from starloom.operators.distinct import distinct_count_by
 from starloom.operators.olap import Measure
+from starloom.operators.ranking import positions_within, rank_within
 from starloom.operators.star import Dim, star_join
 from starloom.operators.windows import (
     moving_average,
@@ -235,14 +236,14 @@ FROM retail_sale GROUP BY 1 ORDER BY 1 NULLS LAST
 def sales_rep_performance(star: RetailStar) -> DataFrame:
     """Revenue, sales count and mean discount per sales representative, ranked by revenue.
 
-    The ranking window spans all representatives, who are a bounded set of
-    people, so the single window partition stays small.
+    The rank spans all representatives; it is computed by the range-partitioned
+    ranking operator, so no single task sorts them all.
     """
     per_rep = star.sales.groupBy("sales_rep").agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.sum("total_amount").cast("double").alias("revenue"),
         F.avg("discount_percent").alias("avg_discount_pct"))
-    return number_within(per_rep, [], [F.col("revenue").desc()], "revenue_rank", "rank")
+    return rank_within(per_rep, [], "revenue", "sales_rep", "revenue_rank")
 
 
 SALES_REP_PERFORMANCE_SQL = """
@@ -329,10 +330,15 @@ ORDER BY rank_no LIMIT 10
 
 
 def product_revenue_rank(star: RetailStar) -> DataFrame:
-    """Position 1..n of each sold product within its category by revenue, product id breaking ties."""
+    """Position 1..n of each sold product within its category by revenue, product id breaking ties.
+
+    Products grow with the data and one category may hold a large share of
+    them, so positions come from the range-partitioned ranking operator
+    rather than a window that sorts each category in one task.
+    """
     totals = _with_products(_product_totals(star), star, category="category")
-    ranked = number_within(totals, ["category"],
-                           [F.col("revenue").desc(), F.col("product_id").asc()], "row_num")
+    ranked = positions_within(totals, ["category"],
+                              [F.col("revenue").desc(), F.col("product_id").asc()], "row_num")
     return ranked.select("category", "product_id", F.col("revenue").cast("double").alias("revenue"),
                          "row_num")
 
@@ -348,9 +354,13 @@ FROM (SELECT p.category, p.product_id, SUM(f.total_amount) AS revenue
 
 
 def product_units_rank(star: RetailStar) -> DataFrame:
-    """Rank of each sold product within its category by units; equal units share a rank."""
+    """Rank of each sold product within its category by units; equal units share a rank.
+
+    Like :func:`product_revenue_rank`, the ranking never sorts a whole
+    category in one task.
+    """
     totals = _with_products(_product_totals(star), star, category="category")
-    ranked = number_within(totals, ["category"], [F.col("units").desc()], "units_rank", "rank")
+    ranked = rank_within(totals, ["category"], "units", "product_id", "units_rank")
     return ranked.select("category", "product_id", F.col("units").cast("bigint").alias("units"),
                          "units_rank")
 

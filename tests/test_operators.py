@@ -160,3 +160,19 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert written == ["bucket=3", "bucket=4"]
     rows = {r["k"]: r["v"] for r in table.read().collect()}
     assert len(rows) == 41 and rows[35] == "b" and rows[41] == "c" and rows[5] == "a"
+
+
+def test_range_partitioned_positions_match_window(spark):
+    from pyspark.sql import Window
+    from starloom.operators.ranking import positions_within, rank_within
+    # Made-up rows: one hot group, ties, a NULL group and a NULL value.
+    rows = [("hot", i, float(i % 7)) for i in range(300)] + [("small", 1000 + i, 1.0) for i in range(3)] \
+        + [(None, 2000, 5.0), (None, 2001, None)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = positions_within(df, ["g"], order, "pos", num_partitions=7)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    got_rank = rank_within(df, ["g"], "v", "id", "r", num_partitions=5)
+    want_rank = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    assert sorted(map(tuple, got_rank.collect()), key=str) == sorted(map(tuple, want_rank.collect()), key=str)
