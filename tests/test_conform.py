@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions import parsing as P
 from starloom.plans import conformed
 from tests.conftest import dataset
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 CASES = [
     ("date_dim", conformed.conform_date_dim_job, conformed.CONFORM_DATE_DIM_SQL),

@@ -149,7 +149,7 @@ def test_sql_file_report_over_csv(spark, staging_csv_folder, tmp_path):
 
 def test_bundled_script_matches_reference(spark):
     from starloom.plans.sqlscript import CATEGORY_MARGIN_SCRIPT_SQL
-    from tests.oracle import assert_same_rows
+    from tests.duckdb_check import assert_same_rows
     folder = dataset("odd")
     out = sql_script_run(spark, web_staging(spark, folder), bundled_sql("web_category_margin_script.sql"))
     assert_same_rows(out, folder, CATEGORY_MARGIN_SCRIPT_SQL)

@@ -8,7 +8,7 @@ from starloom.plans import quality
 from starloom.plans.stars import conform_web, retail_star, web_staging
 from starloom.sources.store import TableStore
 from tests.conftest import dataset
-from tests.oracle import assert_same_rows, duck_rows
+from tests.duckdb_check import assert_same_rows, duck_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.plans import retail
 from starloom.plans.stars import retail_star
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 CASES = [
     ("sales_cube", retail.sales_cube, retail.SALES_CUBE_SQL, True),

@@ -9,7 +9,7 @@ from starloom.plans.warehouse import FACT_UPSERT_LATEST_SQL
 from starloom.sources.store import KeyedTable, VersionedTable, range_buckets
 from starloom.streaming import fact_stream as fs
 from tests.conftest import dataset
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 def _split_fact_files(spark, folder, target, parts):
     """Write the raw fact of ``folder`` as ``parts`` files in arrival (loaded_at) order."""

@@ -10,7 +10,7 @@ from starloom.plans.stars import conform_web, web_staging
 from starloom.sources.store import KeyedTable, TableStore, range_buckets
 from starloom.sources.tables import RETAIL_TABLES, read_tables
 from tests.conftest import dataset
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -7,7 +7,7 @@ import pytest
 from starloom.plans import web
 from starloom.plans.stars import web_staging, web_star
 from tests.conftest import dataset
-from tests.oracle import assert_same_rows, duck_rows
+from tests.duckdb_check import assert_same_rows, duck_rows
 
 STAR_CASES = [
     ("profit_cube", web.profit_cube, web.PROFIT_CUBE_SQL),
