@@ -1,14 +1,15 @@
-"""Row numbers and ranks within groups that may be very large.
+"""Row numbers, ranks and running sums within groups that may be very large.
 
 A window partitioned by a group sorts the whole group in one task, so a
 group holding a third of all rows (one dominant category among billions of
 products) would run on a single core.  Here the rows are range-partitioned
 on (group, order) instead: each range partition holds a contiguous slice of
-the global order, possibly several slices of one hot group.  Rows are
-numbered inside each (partition, group) slice, the slice sizes are summed in
-partition order to give each slice its offset, and position = offset + local
-number.  Every step is spread evenly over the tasks; the only grouped window
-runs over the slice counts, at most one row per partition and group.
+the global order, possibly several slices of one hot group.  Running sums
+(of 1 for a row number) are taken inside each (partition, group) slice, the
+slice totals are summed in partition order to give each slice its offset,
+and the result is offset + local running sum.  Every step is spread evenly
+over the tasks; the only grouped window runs over the slice totals, at most
+one row per partition and group.
 
 Range boundaries come from Spark's deterministic sampling, so a recomputed
 task after a lost executor rebuilds the same slices.
@@ -26,28 +27,41 @@ _LOCAL = "_local_pos"
 _OFFSET = "_slice_offset"
 
 
-def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
-                     num_partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = row_number() over (partition by ``group`` order by ``order``).
+def cumulative_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
+                      value: Column | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = running sum of ``value`` (or running count of rows) over
+    (partition by ``group`` order by ``order``), this row included.
 
-    ``order`` must make the order total (end it with a unique key), as a
-    row number needs.
+    ``order`` must make the order total (end it with a unique key).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    amount = value if value is not None else F.lit(1)
     group_cols = [F.col(g) for g in group]
     ranged = df.repartitionByRange(n, *[c.asc() for c in group_cols], *order) \
-               .withColumn(_PART, F.spark_partition_id())
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PART, *group).orderBy(*order)))
-    slices = local.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn(_PART, F.spark_partition_id()).withColumn("_amount", amount)
+    running = Window.partitionBy(_PART, *group).orderBy(*order) \
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn(_LOCAL, F.sum("_amount").over(running))
+    slices = local.groupBy(_PART, *group).agg(F.sum("_amount").alias("_n"))
     earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn(_OFFSET, F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    offsets = slices.withColumn(_OFFSET, F.sum("_n").over(earlier)).drop("_n")
     keys = [_PART, *group]
     joined = local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in keys], "inner") \
                   .select(local["*"], offsets[_OFFSET])
-    return joined.withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int")) \
-                 .drop(_PART, _LOCAL, _OFFSET)
+    total = F.col(_LOCAL) + F.coalesce(F.col(_OFFSET), F.lit(0).cast(joined.schema[_LOCAL].dataType))
+    return joined.withColumn(name, total).drop(_PART, _LOCAL, _OFFSET, "_amount")
+
+
+def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = row_number() over (partition by ``group`` order by ``order``).
+
+    ``order`` must make the order total (end it with a unique key), as a
+    row number needs.
+    """
+    out = cumulative_within(df, group, order, name, None, num_partitions)
+    return out.withColumn(name, F.col(name).cast("int"))
 
 
 def rank_within(df: DataFrame, group: Sequence[str], value: str, tie_breaker: str, name: str,

@@ -26,7 +26,7 @@ from starloom.functions.measures import growth, line_profit, month_start, percen
 from starloom.operators import olap
 from starloom.operators.distinct import distinct_count_by
 from starloom.operators.olap import Measure
-from starloom.operators.ranking import positions_within, rank_within
+from starloom.operators.ranking import cumulative_within, positions_within, rank_within
 from starloom.operators.star import Dim, star_join
 from starloom.operators.windows import (
     moving_average,
@@ -534,6 +534,92 @@ def approx_distinct_customers_by_month(star: RetailStar) -> DataFrame:
     ])
 
 
+def customer_cohort_retention(star: RetailStar) -> DataFrame:
+    """Monthly customer cohorts and how many of them buy again in later months.
+
+    A customer's cohort is the calendar month of their first dated sale.  One
+    row per (cohort_month, months_since_first) with customers active then:
+    cohort_size (customers in the cohort), active_customers and
+    retention_rate = active / cohort size.  Offset 0 has a rate of 1.
+    Sales without a customer id or a valid date are left out.
+    """
+    pairs = star.sales.where(F.col("customer_id").isNotNull() & F.col("sale_day").isNotNull()) \
+        .select("customer_id", month_start("sale_day").alias("month")).distinct()
+    first = pairs.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    with_cohort = pairs.join(first, "customer_id")
+    offset = F.months_between("month", "cohort_month").cast("int")
+    active = with_cohort.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since_first", "cohort_size", "active_customers",
+                    safe_ratio("active_customers", "cohort_size").alias("retention_rate"))
+            .orderBy("cohort_month", "months_since_first"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', {ORACLE_SALE_DAY}) AS DATE) AS month
+  FROM retail_sale WHERE customer_id IS NOT NULL AND {ORACLE_SALE_DAY} IS NOT NULL),
+firsts AS (SELECT customer_id, MIN(month) AS cohort_month FROM pairs GROUP BY customer_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT f.cohort_month,
+       CAST(date_diff('month', f.cohort_month, p.month) AS INTEGER) AS months_since_first,
+       s.cohort_size, COUNT(*) AS active_customers,
+       COUNT(*) / s.cohort_size AS retention_rate
+FROM pairs p JOIN firsts f ON p.customer_id = f.customer_id
+JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY f.cohort_month, 2, s.cohort_size
+ORDER BY 1, 2
+"""
+
+# Cumulative revenue shares that close class A and class B in an ABC (Pareto) analysis.
+ABC_CLASS_A_SHARE = 0.80
+ABC_CLASS_B_SHARE = 0.95
+
+
+def product_abc_classes(star: RetailStar) -> DataFrame:
+    """ABC (Pareto) classes of sold products by cumulative share of total revenue.
+
+    Products are ordered by revenue, highest first, product id breaking ties.
+    A product is class A while the revenue share of the products before it is
+    under 80%, class B under 95%, class C after that.  The running revenue
+    comes from the range-partitioned running sum, so no single task orders the
+    whole catalogue; the total is one scalar aggregate.
+    """
+    totals = _with_products(_product_totals(star), star, product_name="product_name",
+                            category="category")
+    total_revenue = totals.agg(F.sum("revenue")).first()[0]
+    order = [F.col("revenue").desc(), F.col("product_id").asc()]
+    running = cumulative_within(totals, [], order, "cumulative_revenue", F.col("revenue"))
+    share_before = F.try_divide(F.col("cumulative_revenue") - F.col("revenue"), F.lit(total_revenue))
+    abc = (F.when(share_before < ABC_CLASS_A_SHARE, F.lit("A"))
+            .when(share_before < ABC_CLASS_B_SHARE, F.lit("B")).otherwise(F.lit("C")))
+    return running.select(
+        "product_id", "product_name", "category", F.col("revenue").cast("double").alias("revenue"),
+        F.col("cumulative_revenue").cast("double").alias("cumulative_revenue"),
+        F.try_divide(F.col("cumulative_revenue"), F.lit(total_revenue)).alias("cumulative_share"),
+        abc.alias("abc_class"))
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH t AS (
+  SELECT p.product_id, p.product_name, p.category, SUM(f.total_amount) AS revenue
+  FROM retail_sale f JOIN retail_product p ON f.product_id = p.product_id
+  GROUP BY 1, 2, 3),
+c AS (
+  SELECT *, SUM(revenue) OVER (ORDER BY revenue DESC, product_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+         SUM(revenue) OVER () AS total
+  FROM t)
+SELECT product_id, product_name, category, revenue, cumulative_revenue,
+       cumulative_revenue / total AS cumulative_share,
+       CASE WHEN (cumulative_revenue - revenue) / total < 0.80 THEN 'A'
+            WHEN (cumulative_revenue - revenue) / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""
+
+
 # ---------------------------------------------------------------- preview
 
 DEFAULT_PREVIEW_ROWS = 10
@@ -639,5 +725,13 @@ def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) ->
     return approx_distinct_customers_by_month(retail_star(spark, folder))
 
 
+def customer_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohort_retention(retail_star(spark, folder))
+
+
+def product_abc_classes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return product_abc_classes(retail_star(spark, folder))
+
+
 def result_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     return result_preview(retail_star(spark, folder))

@@ -25,6 +25,8 @@ CASES = [
     ("running_monthly_sales", retail.running_monthly_sales, retail.RUNNING_MONTHLY_SALES_SQL, False),
     ("sales_dashboard", retail.sales_dashboard, retail.SALES_DASHBOARD_SQL, False),
     ("monthly_new_customers", retail.monthly_new_customers, retail.MONTHLY_NEW_CUSTOMERS_SQL, False),
+    ("customer_cohort_retention", retail.customer_cohort_retention, retail.CUSTOMER_COHORT_RETENTION_SQL, True),
+    ("product_abc_classes", retail.product_abc_classes, retail.PRODUCT_ABC_CLASSES_SQL, False),
 ]
 
 
@@ -37,7 +39,8 @@ def test_matches_reference_sql(spark, folder_name, name, fn, sql, ordered):
     # Sorted reports break ties arbitrarily; compare them as multisets.
     assert_same_rows(df, folder, sql, ordered=ordered and name in ("sales_by_month",
                                                                    "discount_band_summary",
-                                                                   "top_products"))
+                                                                   "top_products",
+                                                                   "customer_cohort_retention"))
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
