@@ -56,9 +56,14 @@ def list_csv_entries(spark: SparkSession, folder: str) -> list[FolderEntry]:
     return sorted(entries, key=lambda e: e.name)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with every column as text; empty unquoted fields are NULL."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+def read_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A headered CSV with every column as text; empty unquoted fields are NULL.
+
+    ``multi_line`` keeps quoted line breaks inside a field, but makes each file
+    one task; extracts known to hold no line breaks can turn it off so that
+    large files are split.
+    """
+    return spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
 def _is_blank(c: Column) -> Column:
@@ -99,9 +104,9 @@ def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
     return text.select(*cols)
 
 
-def read_typed(spark: SparkSession, path: str) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headered CSV with types inferred from its values (see the module notes)."""
-    text = read_text(spark, path)
+    text = read_text(spark, path, multi_line)
     return apply_types(text, infer_types(text))
 
 
