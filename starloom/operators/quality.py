@@ -60,21 +60,38 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
         F.col("row_count").cast("bigint"), F.col("distinct_rows").cast("bigint"))
 
 
-def orphan_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str,
-                table_name: str, column_name: str | None = None) -> DataFrame:
-    """One row: fact rows, rows with a NULL key, rows whose key has no dimension row, and such keys."""
-    per_key = fact.groupBy(F.col(fact_key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    known = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias("_dk")).distinct() \
-        .withColumn("_known", F.lit(True))
-    joined = per_key.join(known, F.col("_k") == F.col("_dk"), "left")
+def orphan_keys(fact: DataFrame, checks: Sequence[tuple[str, DataFrame, str]],
+                table_name: str) -> DataFrame:
+    """Per checked fact key column: rows, NULL keys, orphan rows and distinct orphan keys.
+
+    ``checks`` holds ``(fact_column, dimension, dimension_key)`` triples.  The
+    fact is read once: its key columns are unpivoted into (column, key) pairs
+    and counted per pair with map-side partial aggregation, so each distinct
+    key value travels as one row however many facts carry it.  The counted
+    keys are then compared with the union of the dimensions' distinct keys,
+    tagged by column.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("_k"))
+        for col, _, _ in checks]))
+    per_key = fact.select(pairs.alias("_e")).select("_e.*") \
+        .groupBy("column_name", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    known_parts = [dim.where(F.col(key).isNotNull())
+                   .select(F.lit(col).alias("column_name"), F.col(key).cast("bigint").alias("_k"))
+                   for col, dim, key in checks]
+    known = known_parts[0]
+    for part in known_parts[1:]:
+        known = known.unionByName(part)
+    known = known.distinct().withColumn("_known", F.lit(True))
+    joined = per_key.join(known, ["column_name", "_k"], "left")
     orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
-    return joined.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
+    return joined.groupBy("column_name").agg(
+        F.sum("_n").cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count_if(orphan).cast("bigint").alias("orphan_keys"),
-    ).select(F.lit(table_name).alias("table_name"), F.lit(column_name or fact_key).alias("column_name"),
-             "total_rows", "null_rows", "orphan_rows", "orphan_keys")
+    ).select(F.lit(table_name).alias("table_name"), "column_name", "total_rows", "null_rows",
+             "orphan_rows", "orphan_keys")
 
 
 def key_exists(df: DataFrame, key: str, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:

@@ -91,15 +91,18 @@ FROM dup GROUP BY table_name, key_value HAVING COUNT(*) >= 2
 
 def orphan_fact_keys(web: WebStar, retail: RetailStar) -> DataFrame:
     """Per fact foreign-key column: rows, NULL keys, orphan rows and distinct orphan keys."""
-    f = web.fact
     return _union_all([
-        orphan_keys(f, "date_key", web.date, "date_key", "web_sales_fact"),
-        orphan_keys(f, "customer_key", web.customer, "customer_key", "web_sales_fact"),
-        orphan_keys(f, "product_key", web.product, "product_key", "web_sales_fact"),
-        orphan_keys(f, "promotion_key", web.promotion, "promotion_key", "web_sales_fact"),
-        orphan_keys(f, "web_channel_key", web.channel, "web_channel_key", "web_sales_fact"),
-        orphan_keys(retail.sales, "customer_id", retail.customers, "customer_id", "retail_sale"),
-        orphan_keys(retail.sales, "product_id", retail.products, "product_id", "retail_sale"),
+        orphan_keys(web.fact, [
+            ("date_key", web.date, "date_key"),
+            ("customer_key", web.customer, "customer_key"),
+            ("product_key", web.product, "product_key"),
+            ("promotion_key", web.promotion, "promotion_key"),
+            ("web_channel_key", web.channel, "web_channel_key"),
+        ], "web_sales_fact"),
+        orphan_keys(retail.sales, [
+            ("customer_id", retail.customers, "customer_id"),
+            ("product_id", retail.products, "product_id"),
+        ], "retail_sale"),
     ])
 
 
