@@ -36,10 +36,15 @@ FACT_FILE_PATTERN = "web_sales_fact*.parquet"
 
 
 def fact_stream(spark: SparkSession, folder: str, pattern: str = FACT_FILE_PATTERN,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Conformed web fact rows of the Parquet files in ``folder`` matching ``pattern``, as a stream."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Conformed web fact rows of the Parquet files in ``folder`` matching ``pattern``, as a stream.
+
+    With ``recursive`` the files may sit in sub-folders of ``folder`` (for
+    example one per arrival day); folder names are not read as columns.
+    """
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": str(recursive).lower()}
+    schema = spark.read.options(**options).parquet(folder).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform(reader.parquet(folder), WEB_SALES_FACT)
@@ -127,6 +132,11 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """The conformed fact stream of a landing folder that holds arriving files in sub-folders."""
+    return fact_stream(spark, landing, "*.parquet", files_per_batch, recursive=True)
+
+
 def incremental_fact_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
     path, checkpoint = _paths(spark, "web_sales_fact_latest")
     return incremental_fact_load(fact_stream(spark, folder), KeyedTable(spark, path, "sales_key"), checkpoint)
