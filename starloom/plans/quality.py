@@ -167,7 +167,8 @@ def fact_quarantine(web: WebStar, store: TableStore) -> DataFrame:
     """
     screened = screen_fact(web).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
-    stored = store.save(screened, "web_sales_fact_screened", partition_by=["status"])
+    # Two status values: each task writes at most two files, so no rebalancing shuffle.
+    stored = store.save(screened, "web_sales_fact_screened", partition_by=["status"], rebalance=False)
     source = store.qualified("web_sales_fact_screened")
     spark = web.fact.sparkSession
     for view, status in (("web_sales_fact_clean", "clean"), ("web_sales_fact_quarantine", "quarantined")):

@@ -61,12 +61,18 @@ class TableStore:
             # Partition folders written by the job are added to the catalog.
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
-    def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing earlier contents, and return the stored table."""
-        if partition_by:
-            # Rows of one partition value are gathered into few tasks, and adaptive
-            # execution splits or merges those tasks towards the advisory size, so
-            # each folder gets a few well-sized files instead of one per input task.
+    def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+             rebalance: bool = True) -> DataFrame:
+        """Store ``df`` as table ``name``, replacing earlier contents, and return the stored table.
+
+        With ``partition_by`` and ``rebalance``, rows of one partition value are
+        gathered into few tasks, and adaptive execution splits or merges those
+        tasks towards the advisory size, so each folder gets a few well-sized
+        files instead of one per input task.  That costs a shuffle; for a
+        partition column with only a few values, where each task writes only a
+        few files anyway, pass ``rebalance=False``.
+        """
+        if partition_by and rebalance:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
