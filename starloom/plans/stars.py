@@ -57,6 +57,17 @@ def web_star(spark: SparkSession, folder: str) -> WebStar:
     return conform_web(web_staging(spark, folder))
 
 
+def stored_web_star(store) -> WebStar:
+    """The conformed web star as stored by the warehouse build in ``store``.
+
+    Reports that run often can read these typed tables instead of parsing the
+    raw staging text again on every run.
+    """
+    t = {name: store.table(name) for name in WEB_STAGING_TABLES}
+    return WebStar(t["date_dim"], t["customer_dim"], t["product_dim"], t["promotion_dim"],
+                   t["web_channel_dim"], t["web_sales_fact"])
+
+
 def with_sale_day(sales: DataFrame) -> DataFrame:
     """Retail sales plus ``sale_day``: ``sale_date`` as a date, NULL when it is not an ISO date."""
     return sales.withColumn("sale_day", lenient_iso_date(F.col("sale_date")))

@@ -111,3 +111,14 @@ def test_summary_refresh_rewrites_only_touched_months(spark, tmp_path):
     warehouse.refresh_summary(web, web.fact.where("date_key between 20230101 and 20230131"), table)
     written = sorted(n for n in os.listdir(tmp_path / "summary" / "version=2") if n.startswith("bucket="))
     assert written == ["bucket=202301"]
+
+
+def test_reports_read_the_stored_star(spark, tmp_path):
+    from starloom.plans import web
+    from starloom.plans.stars import stored_web_star, web_star
+    folder = dataset("odd")
+    store = TableStore(spark, str(tmp_path / "wh"), "stored_star")
+    warehouse.warehouse_build(web_staging(spark, folder), store)
+    from_store = web.profit_cube(stored_web_star(store))
+    from_raw = web.profit_cube(web_star(spark, folder))
+    assert from_store.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_store).count() == 0
