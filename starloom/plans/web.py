@@ -327,6 +327,72 @@ GROUP BY pr.promotion_key, pr.promo_code
 """
 
 
+def promotion_lift(star: WebStar) -> DataFrame:
+    """Daily web sales inside each promotion's window against the same number of days before it.
+
+    Promotions whose start and end keys are valid calendar days with
+    start <= end are measured.  sales_inside sums the sales of all web lines
+    dated in [start, end]; sales_before those of the window_days days just
+    before start.  The daily means divide by window_days (calendar days), and
+    lift = mean inside / mean before - 1, NULL when there were no sales before.
+
+    Facts are summed per sale day first.  Each window and its baseline are
+    expanded into their calendar days (a number of rows bounded by the
+    calendar, not by the facts) and joined to the daily sums on the day, so
+    no range or cross join is needed.
+    """
+    daily = star.fact.groupBy(date_from_key(F.col("date_key")).alias("day")).agg(
+        F.sum("sales_amount").alias("_sales")).where(F.col("day").isNotNull())
+    promos = star.promotion.select(
+        "promotion_key", "promo_code",
+        date_from_key(F.col("start_date_key")).alias("start_date"),
+        date_from_key(F.col("end_date_key")).alias("end_date")).distinct() \
+        .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+               & (F.col("start_date") <= F.col("end_date")))
+    window_days = (F.datediff("end_date", "start_date") + 1).cast("int")
+    days = promos.withColumn("window_days", window_days).withColumn(
+        "day", F.explode(F.sequence(F.date_sub("start_date", F.col("window_days")), F.col("end_date"))))
+    joined = days.join(daily, "day", "left")
+    inside = F.col("day") >= F.col("start_date")
+    out = joined.groupBy("promotion_key", "promo_code", "start_date", "end_date", "window_days").agg(
+        F.sum(F.when(inside, F.col("_sales"))).cast("double").alias("sales_inside"),
+        F.sum(F.when(~inside, F.col("_sales"))).cast("double").alias("sales_before"))
+    mean_inside = safe_ratio("sales_inside", "window_days")
+    mean_before = safe_ratio("sales_before", "window_days")
+    return out.select("promotion_key", "promo_code", "start_date", "end_date", "window_days",
+                      "sales_inside", "sales_before", mean_inside.alias("avg_daily_inside"),
+                      mean_before.alias("avg_daily_before"),
+                      (F.try_divide(mean_inside, mean_before) - F.lit(1.0)).alias("lift"))
+
+
+PROMOTION_LIFT_SQL = CONFORMED_WEB + f"""
+, daily AS (
+  SELECT day, SUM(sales_amount) AS s
+  FROM (SELECT {duck_date_from_key('date_key')} AS day, sales_amount FROM f)
+  WHERE day IS NOT NULL GROUP BY day),
+pp AS (
+  SELECT DISTINCT promotion_key, promo_code, {duck_date_from_key('start_date_key')} AS start_date,
+         {duck_date_from_key('end_date_key')} AS end_date
+  FROM pr),
+valid AS (
+  SELECT *, CAST(end_date - start_date + 1 AS INTEGER) AS window_days FROM pp
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date),
+days AS (
+  SELECT v.*, CAST(UNNEST(generate_series(CAST(start_date - window_days AS TIMESTAMP),
+                                         CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM valid v),
+agg AS (
+  SELECT promotion_key, promo_code, start_date, end_date, window_days,
+         SUM(CASE WHEN d.day >= start_date THEN daily.s END) AS sales_inside,
+         SUM(CASE WHEN d.day < start_date THEN daily.s END) AS sales_before
+  FROM days d LEFT JOIN daily ON d.day = daily.day
+  GROUP BY 1, 2, 3, 4, 5)
+SELECT *, sales_inside / window_days AS avg_daily_inside, sales_before / window_days AS avg_daily_before,
+       (sales_inside / window_days) / NULLIF(sales_before / window_days, 0) - 1 AS lift
+FROM agg
+"""
+
+
 def channel_sales_summary(star: WebStar) -> DataFrame:
     """Lines, distinct orders, sales and mean order value per channel type and device type."""
     joined = star_join(star.fact, [Dim(star.channel, "web_channel_key", "web_channel_key", {
@@ -660,6 +726,10 @@ def promotion_window_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return promotion_window_check(web_star(spark, folder))
 
 
+def promotion_lift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return promotion_lift(web_star(spark, folder))
+
+
 def channel_sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return channel_sales_summary(web_star(spark, folder))
 
