@@ -5,12 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.plans import csvflow, retail
 from starloom.plans.sqlscript import bundled_sql, run_script, split_statements, sql_script_run
 from starloom.plans.stars import retail_star, web_staging
-from starloom.sources.csv import WRITE_OPTIONS, infer_types, load_folder, read_text, write_csv
+from starloom.sources.csv import WRITE_OPTIONS, infer_types, load_folder, write_csv
 from starloom.sources.tables import RETAIL_TABLES, WEB_STAGING_TABLES, read_tables
 from tests.conftest import dataset
 

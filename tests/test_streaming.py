@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.plans.stars import conform_web, web_staging
+from starloom.plans.stars import web_staging
 from starloom.plans.warehouse import FACT_UPSERT_LATEST_SQL
 from starloom.sources.store import KeyedTable, VersionedTable, range_buckets
 from starloom.streaming import fact_stream as fs
@@ -14,8 +15,7 @@ from tests.duckdb_check import assert_same_rows
 def _split_fact_files(spark, folder, target, parts):
     """Write the raw fact of ``folder`` as ``parts`` files in arrival (loaded_at) order."""
     raw = web_staging(spark, folder)["web_sales_fact"]
-    ranked = raw.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at", "sales_key")))
+    ranked = raw.withColumn("_part", F.ntile(parts).over(Window.orderBy("loaded_at", "sales_key")))
     for p in range(1, parts + 1):
         (ranked.where(F.col("_part") == p).drop("_part").coalesce(1)
          .write.mode("overwrite").parquet(f"{target}/_tmp_{p}"))
