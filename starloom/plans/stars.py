@@ -4,52 +4,114 @@
   conforms them with the specs of :mod:`starloom.operators.conform`.
 * The **retail star** is already typed; :func:`retail_star` only adds
   ``sale_day``, the sale date read leniently as an ISO date.
+
+Tables are read (and conformed) when a job first uses them, so a job that
+needs two tables of a star does no work for the others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import lenient_iso_date
 from starloom.operators.conform import WEB_SPECS, conform
-from starloom.sources.tables import RETAIL_TABLES, WEB_STAGING_TABLES, read_tables
+from starloom.sources.tables import WEB_STAGING_TABLES, read_table
+
+
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables by name, each built by its loader on first use and then kept.
+
+    A job that touches two tables of a star reads (and conforms) only those
+    two; building a DataFrame costs driver time even before any data is read.
+    """
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        self._loaders = loaders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._loaders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._loaders)
+
+    def __len__(self) -> int:
+        return len(self._loaders)
 
 
-@dataclass(frozen=True)
 class WebStar:
-    date: DataFrame
-    customer: DataFrame
-    product: DataFrame
-    promotion: DataFrame
-    channel: DataFrame
-    fact: DataFrame
+    """The conformed web star: dimensions and fact, each built when first used."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
+
+    @property
+    def date(self) -> DataFrame:
+        return self._tables["date_dim"]
+
+    @property
+    def customer(self) -> DataFrame:
+        return self._tables["customer_dim"]
+
+    @property
+    def product(self) -> DataFrame:
+        return self._tables["product_dim"]
+
+    @property
+    def promotion(self) -> DataFrame:
+        return self._tables["promotion_dim"]
+
+    @property
+    def channel(self) -> DataFrame:
+        return self._tables["web_channel_dim"]
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._tables["web_sales_fact"]
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"date_dim": self.date, "customer_dim": self.customer,
-                "product_dim": self.product, "promotion_dim": self.promotion,
-                "web_channel_dim": self.channel, "web_sales_fact": self.fact}
+        return {name: self._tables[name] for name in WEB_STAGING_TABLES}
 
 
-@dataclass(frozen=True)
 class RetailStar:
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
+    """The retail star: sales (with ``sale_day``), customers and products, each built when first used."""
+
+    def __init__(self, sales: DataFrame | Callable[[], DataFrame],
+                 customers: DataFrame | Callable[[], DataFrame],
+                 products: DataFrame | Callable[[], DataFrame]):
+        self._tables = LazyTables({
+            "sales": sales if callable(sales) else (lambda: sales),
+            "customers": customers if callable(customers) else (lambda: customers),
+            "products": products if callable(products) else (lambda: products),
+        })
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._tables["sales"]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._tables["customers"]
+
+    @property
+    def products(self) -> DataFrame:
+        return self._tables["products"]
 
 
-def web_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six raw web staging tables, by name."""
-    return read_tables(spark, folder, WEB_STAGING_TABLES)
+def web_staging(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
+    """The six raw web staging tables, by name (each read when first used)."""
+    return LazyTables({name: (lambda n=name: read_table(spark, folder, n)) for name in WEB_STAGING_TABLES})
 
 
-def conform_web(raw: dict[str, DataFrame]) -> WebStar:
-    """Conform raw staging tables into the typed web star."""
-    t = {name: conform(raw[name], WEB_SPECS[name]) for name in WEB_STAGING_TABLES}
-    return WebStar(t["date_dim"], t["customer_dim"], t["product_dim"], t["promotion_dim"],
-                   t["web_channel_dim"], t["web_sales_fact"])
+def conform_web(raw: Mapping[str, DataFrame]) -> WebStar:
+    """The typed web star conformed from raw staging tables (each conformed when first used)."""
+    return WebStar(LazyTables({name: (lambda n=name: conform(raw[n], WEB_SPECS[n]))
+                               for name in WEB_STAGING_TABLES}))
 
 
 def web_star(spark: SparkSession, folder: str) -> WebStar:
@@ -63,9 +125,7 @@ def stored_web_star(store) -> WebStar:
     Reports that run often can read these typed tables instead of parsing the
     raw staging text again on every run.
     """
-    t = {name: store.table(name) for name in WEB_STAGING_TABLES}
-    return WebStar(t["date_dim"], t["customer_dim"], t["product_dim"], t["promotion_dim"],
-                   t["web_channel_dim"], t["web_sales_fact"])
+    return WebStar(LazyTables({name: (lambda n=name: store.table(n)) for name in WEB_STAGING_TABLES}))
 
 
 def with_sale_day(sales: DataFrame) -> DataFrame:
@@ -75,5 +135,6 @@ def with_sale_day(sales: DataFrame) -> DataFrame:
 
 def retail_star(spark: SparkSession, folder: str) -> RetailStar:
     """The retail star of a dataset folder."""
-    t = read_tables(spark, folder, RETAIL_TABLES)
-    return RetailStar(with_sale_day(t["retail_sale"]), t["retail_customer"], t["retail_product"])
+    return RetailStar(lambda: with_sale_day(read_table(spark, folder, "retail_sale")),
+                      lambda: read_table(spark, folder, "retail_customer"),
+                      lambda: read_table(spark, folder, "retail_product"))

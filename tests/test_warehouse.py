@@ -29,7 +29,7 @@ def test_warehouse_build_counts_and_rerun(spark, folder_name, tmp_path):
 
 def test_strict_key_failure_fails_the_build(spark, tmp_path):
     folder = dataset("sf0.001")
-    raw = web_staging(spark, folder)
+    raw = dict(web_staging(spark, folder))
     # A made-up broken key that the strict rule must reject.
     raw["product_dim"] = raw["product_dim"].withColumn(
         "product_key", F.when(F.col("product_key") == "1", F.lit("x1")).otherwise(F.col("product_key")))
