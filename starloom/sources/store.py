@@ -2,9 +2,10 @@
 
 A :class:`TableStore` keeps Parquet tables under one root folder on shared
 storage and registers each in a catalog namespace, so that SQL can name them
-as ``namespace.table``.  Saving a table replaces its earlier contents.  The
-stored data is a pure function of the job's inputs, so rerunning a job after
-a stop midway leaves the same tables.
+as ``namespace.table``.  Saving a table replaces its earlier contents by
+writing a new version next to them.  The stored data is a pure function of
+the job's inputs, so rerunning a job after a stop midway leaves the same
+tables.
 
 Spark cannot overwrite a folder it is reading from.  Tables that are read
 and rewritten are therefore kept as versions in ``version=<n>`` sub-folders,
@@ -32,7 +33,13 @@ def _quote(identifier: str) -> str:
 
 
 class TableStore:
-    """Parquet tables under ``root``, registered in catalog namespace ``namespace``."""
+    """Parquet tables under ``root``, registered in catalog namespace ``namespace``.
+
+    Each save writes a complete new version of the table in its own folder
+    (``<root>/<namespace>/<name>/version=<n>``) and points the catalog table at
+    it.  Nothing is deleted: a save that stops midway leaves the previous
+    version current, and readers never see a half-written table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "warehouse"):
         self.spark = spark
@@ -46,16 +53,31 @@ class TableStore:
                        f"LOCATION '{location}'")
 
     def path(self, name: str) -> str:
+        """The folder holding the versions of table ``name``."""
         return f"{self.root}/{self.namespace}/{name}"
 
     def qualified(self, name: str) -> str:
         return f"{_quote(self.namespace)}.{_quote(name)}"
 
+    def current_path(self, name: str) -> str | None:
+        """The folder of the current (greatest committed) version of ``name``."""
+        versions = _committed_versions(self.spark, self.path(name))
+        return versions[max(versions)] if versions else None
+
     def register(self, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Point catalog table ``namespace.name`` at stored files (schema read from the files)."""
+        """Point catalog table ``namespace.name`` at stored files (schema read from the files).
+
+        An existing catalog entry is replaced only if it is an external table,
+        whose files a drop leaves in place; a managed table is never dropped.
+        """
         self.ensure_namespace()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        location = (path or self.path(name)).replace("'", "\\'")
+        qualified = f"{self.namespace}.{name}"
+        if self.spark.catalog.tableExists(qualified):
+            table_type = self.spark.catalog.getTable(qualified).tableType
+            if table_type == "MANAGED":
+                raise ValueError(f"{qualified} is a managed table; it is not replaced")
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        location = (path or self.current_path(name) or self.path(name)).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
         if partition_by:
             # Partition folders written by the job are added to the catalog.
@@ -63,7 +85,7 @@ class TableStore:
 
     def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
              rebalance: bool = True) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing earlier contents, and return the stored table.
+        """Store ``df`` as a new version of table ``name`` and return the stored table.
 
         With ``partition_by`` and ``rebalance``, rows of one partition value are
         gathered into few tasks, and adaptive execution splits or merges those
@@ -74,16 +96,21 @@ class TableStore:
         """
         if partition_by and rebalance:
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").format("parquet")
+        version = _next_version(self.spark, self.path(name))
+        folder = f"{self.path(name)}/{VERSION_COLUMN}={version}"
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-        self.register(name, partition_by=partition_by)
-        return self.table(name)
+        writer.save(folder)
+        self.register(name, folder, partition_by=partition_by)
+        return self.spark.read.parquet(folder)
 
     def table(self, name: str) -> DataFrame:
-        """The stored table, read from its files."""
-        return self.spark.read.parquet(self.path(name))
+        """The current version of a stored table, read from its files."""
+        folder = self.current_path(name)
+        if folder is None:
+            raise ValueError(f"table {name} has no stored version under {self.path(name)}")
+        return self.spark.read.parquet(folder)
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """(table_name, row_count) of stored tables, ordered by table_name."""
@@ -107,6 +134,18 @@ def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return out
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    """One more than the greatest version folder present, committed or not, so nothing is overwritten."""
+    numbers = []
+    for name, _, is_dir in list_names(spark, path):
+        if is_dir and name.startswith(f"{VERSION_COLUMN}="):
+            try:
+                numbers.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return max(numbers) + 1 if numbers else 1
+
+
 class VersionedTable:
     """A stored table replaced by whole versions, for jobs that rewrite all of it.
 

@@ -122,3 +122,17 @@ def test_reports_read_the_stored_star(spark, tmp_path):
     from_store = web.profit_cube(stored_web_star(store))
     from_raw = web.profit_cube(web_star(spark, folder))
     assert from_store.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_store).count() == 0
+
+
+def test_store_keeps_versions_and_never_drops_managed_tables(spark, tmp_path):
+    import os
+    store = TableStore(spark, str(tmp_path / "wh"), "guarded")
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.save(df, "t")
+    store.save(df.union(df), "t")
+    assert sorted(os.listdir(tmp_path / "wh" / "guarded" / "t")) == ["version=1", "version=2"]
+    assert store.table("t").count() == 2 and spark.table("guarded.t").count() == 2
+    df.write.saveAsTable("guarded.managed_one")
+    with pytest.raises(ValueError, match="managed"):
+        store.save(df, "managed_one")
+    assert spark.table("guarded.managed_one").count() == 1
