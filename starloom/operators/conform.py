@@ -167,6 +167,16 @@ WEB_SALES_FACT = _spec(
     ("source_file", TEXT), ("loaded_at", COPY),
 )
 
+
+def staging_schema(spec: ConformSpec, typed_columns: dict[str, str] | None = None) -> str:
+    """DDL schema of a raw staging table: every source column is text unless listed in ``typed_columns``."""
+    typed = typed_columns or {}
+    return ", ".join(f"`{c.src}` {typed.get(c.src, 'string')}" for c in spec.columns)
+
+
+# Raw web fact rows as they arrive: text columns plus the load timestamp.
+RAW_WEB_SALES_FACT_SCHEMA = staging_schema(WEB_SALES_FACT, {"loaded_at": "timestamp"})
+
 # The six web staging tables in build order (dimensions first).
 WEB_SPECS: dict[str, ConformSpec] = {
     s.table: s for s in (DATE_DIM, CUSTOMER_DIM, PRODUCT_DIM, PROMOTION_DIM,

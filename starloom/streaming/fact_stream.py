@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import date_from_key
-from starloom.operators.conform import WEB_SALES_FACT, conform
+from starloom.operators.conform import RAW_WEB_SALES_FACT_SCHEMA, WEB_SALES_FACT, conform
 from starloom.operators.merge import merge_latest
 from starloom.plans.web_reference import CONFORMED_WEB, duck_date_from_key
 from starloom.sources.store import KeyedTable, VersionedTable
@@ -40,11 +40,11 @@ def fact_stream(spark: SparkSession, folder: str, pattern: str = FACT_FILE_PATTE
     """Conformed web fact rows of the Parquet files in ``folder`` matching ``pattern``, as a stream.
 
     With ``recursive`` the files may sit in sub-folders of ``folder`` (for
-    example one per arrival day); folder names are not read as columns.
+    example one per arrival day); folder names are not read as columns.  The
+    raw schema is fixed, so the folder may start empty.
     """
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": str(recursive).lower()}
-    schema = spark.read.options(**options).parquet(folder).schema
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(RAW_WEB_SALES_FACT_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform(reader.parquet(folder), WEB_SALES_FACT)
