@@ -1,4 +1,8 @@
-"""Data-quality jobs over the web staging tables and both stars."""
+"""Data-quality jobs over the web staging tables and both stars.
+
+Each job also has a ``*_job(spark, folder)`` form that reads its tables from a
+dataset folder.
+"""
 
 from __future__ import annotations
 

@@ -3,6 +3,8 @@
 Stored tables live in a :class:`~starloom.sources.store.TableStore`.  Every
 job writes tables that are a pure function of its inputs and replaces earlier
 contents, so a rerun, also after a stop midway, leaves the same tables.
+Each job also has a ``*_job(spark, folder)`` form that reads its inputs from a
+dataset folder and stores under the session's shared folder.
 """
 
 from __future__ import annotations

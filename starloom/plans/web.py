@@ -18,7 +18,8 @@ Two techniques keep the plans cheap at scale:
   a group holding a large share of all rows is still spread over all tasks.
 
 ``*_SQL`` constants are DuckDB reference queries over the raw staging tables;
-the tests compare each report with its reference.
+the tests compare each report with its reference.  Each report also has a
+``*_job(spark, folder)`` form that reads the star from a dataset folder.
 """
 
 from __future__ import annotations
