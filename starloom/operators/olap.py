@@ -30,6 +30,7 @@ MAX = "max"
 MEAN = "mean"              # sum / count of non-NULL values
 COUNT_DISTINCT = "count_distinct"
 APPROX_DISTINCT = "approx_distinct"
+SUM_OF_COUNTS = "sum_of_counts"  # adds partial counts; 0 when there are none
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,8 @@ def direct_aggregates(measures: Sequence[Measure]) -> list[Column]:
             agg = F.count_distinct(x)
         elif m.kind == APPROX_DISTINCT:
             agg = F.hll_sketch_estimate(F.hll_sketch_agg(x, m.lg_k))
+        elif m.kind == SUM_OF_COUNTS:
+            agg = F.coalesce(F.sum(x), F.lit(0))
         else:
             raise ValueError(f"unknown measure kind {m.kind!r}")
         out.append(_typed(m, agg))
@@ -92,7 +95,7 @@ def summarize(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Me
 def _partial_columns(m: Measure, i: int) -> list[tuple[str, Column]]:
     x = m.column()
     p = f"_p{i}"
-    if m.kind == SUM:
+    if m.kind in (SUM, SUM_OF_COUNTS):
         return [(p, F.sum(x))]
     if m.kind in (COUNT,):
         return [(p, F.count(x))]
@@ -113,7 +116,7 @@ def _merge_column(m: Measure, i: int) -> Column:
     p = f"_p{i}"
     if m.kind == SUM:
         agg = F.sum(p)
-    elif m.kind in (COUNT, COUNT_ROWS):
+    elif m.kind in (COUNT, COUNT_ROWS, SUM_OF_COUNTS):
         agg = F.coalesce(F.sum(p), F.lit(0))
     elif m.kind == MIN:
         agg = F.min(p)
@@ -128,6 +131,33 @@ def _merge_column(m: Measure, i: int) -> Column:
     return _typed(m, agg)
 
 
+_REAGGREGATE = {SUM: SUM, COUNT: COUNT_ROWS, COUNT_ROWS: COUNT_ROWS, MIN: MIN, MAX: MAX}
+
+
+def pre_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
+                  ) -> tuple[DataFrame, list[Measure]]:
+    """Aggregate ``df`` by ``keys`` into partial results; return them with the measures that finish the job.
+
+    Used to aggregate between joins: the partial rows can be joined to a further
+    dimension (a repeated dimension row multiplies sums and counts exactly as it
+    would the fact rows) and then aggregated with the returned measures.
+    Sums, counts, minima and maxima can be carried this way.
+    """
+    cols = []
+    finish = []
+    for i, m in enumerate(measures):
+        if m.kind not in _REAGGREGATE:
+            raise ValueError(f"measure kind {m.kind!r} cannot be carried through a pre-aggregate")
+        name, agg = _partial_columns(m, i)[0]
+        partial = f"_pre_{m.name}"
+        cols.append(agg.alias(partial))
+        if m.kind in (COUNT, COUNT_ROWS):
+            finish.append(Measure(m.name, SUM_OF_COUNTS, partial, m.cast))
+        else:
+            finish.append(Measure(m.name, _REAGGREGATE[m.kind], partial, m.cast))
+    return df.groupBy(*keys).agg(*cols), finish
+
+
 def _grouping_id(dims: Sequence[str], name: str) -> Column:
     return F.grouping_id(*dims).cast("int").alias(name)
 

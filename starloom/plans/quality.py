@@ -6,6 +6,8 @@ dataset folder.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def staging_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
+def staging_quality_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per staging column: rows, NULLs, blank values and values its conform rule rejects."""
     return _union_all([column_profile(raw[t], WEB_SPECS[t], t) for t in WEB_STAGING_TABLES])
 

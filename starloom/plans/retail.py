@@ -59,17 +59,21 @@ def sales_cube(star: RetailStar) -> DataFrame:
     All eight grouping sets; rolled-up columns are NULL and ``grouping_id``
     marks them (bit 2 region, bit 1 category, bit 0 age group).  Ordered by
     region, category and age group, NULLs last.
+
+    Sales are summed per (region, age group, product id) right after the
+    customer join, so the product join moves partial rows, not every sale.
     """
-    joined = star_join(star.sales, [
+    with_customer = star_join(star.sales, [
         _customer_dim(star.customers, region="region", age_group="age_group"),
-        _product_dim(star.products, category="category"),
-    ], fact_columns=["total_amount", "quantity"])
-    dims = ["region", "category", "age_group"]
-    cubed = olap.cube(joined, dims, [
+    ], fact_columns=["total_amount", "quantity", "product_id"])
+    partial, finish = olap.pre_aggregate(with_customer, ["region", "age_group", "product_id"], [
         Measure("total_orders", olap.COUNT_ROWS, cast="bigint"),
         Measure("total_sales", olap.SUM, "total_amount", cast="double"),
         Measure("total_quantity", olap.SUM, "quantity", cast="bigint"),
     ])
+    joined = star_join(partial, [_product_dim(star.products, category="category")])
+    dims = ["region", "category", "age_group"]
+    cubed = olap.cube(joined, dims, finish)
     return (cubed.select(*dims, "grouping_id", "total_orders", "total_sales",
                          safe_ratio("total_sales", "total_orders").alias("avg_order_value"),
                          "total_quantity")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from importlib import resources
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -111,13 +113,13 @@ FROM category_margin ORDER BY sales DESC NULLS LAST, category
 """
 
 
-def register_tables(tables: dict[str, DataFrame]) -> None:
+def register_tables(tables: Mapping[str, DataFrame]) -> None:
     """Register DataFrames as temporary views under their names."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
 
 
-def sql_script_run(spark: SparkSession, tables: dict[str, DataFrame], script_path: str) -> DataFrame:
+def sql_script_run(spark: SparkSession, tables: Mapping[str, DataFrame], script_path: str) -> DataFrame:
     """Register staging tables as views, run a multi-statement script, return its last result."""
     register_tables(tables)
     return run_sql_file(spark, script_path)

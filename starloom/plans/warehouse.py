@@ -9,7 +9,7 @@ dataset folder and stores under the session's shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def default_store(spark: SparkSession, namespace: str) -> TableStore:
 
 # ---------------------------------------------------------------- builds
 
-def warehouse_build(raw: dict[str, DataFrame], store: TableStore) -> DataFrame:
+def warehouse_build(raw: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Conform and store the six web staging tables; return (table_name, row_count) per stored table.
 
     Conforming keeps every row, so each stored table has its staging table's
@@ -59,7 +59,7 @@ ORDER BY table_name
 """
 
 
-def retail_star_load(raw: dict[str, DataFrame], store: TableStore) -> DataFrame:
+def retail_star_load(raw: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Store the retail star with sale dates typed as dates; return stored row counts."""
     store.ensure_namespace()
     store.save(raw["retail_customer"], "retail_customer")

@@ -25,6 +25,7 @@ the tests compare each report with its reference.  Each report also has a
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +65,28 @@ def _region_category_year(star: WebStar, fact_columns: list[str]) -> DataFrame:
 CUBE_DIMS = ["region", "category", "year"]
 
 
+def _cube_region_category_year(star: WebStar, fact_columns: list[str], measures: list[Measure],
+                               total_always: bool = False) -> DataFrame:
+    """Cube over customer region x product category x year, aggregating between the joins.
+
+    Facts first get their year (the calendar is small and broadcast) and their
+    customer's region, and are summed per (region, year, product key).  Only
+    those partial rows are joined to the products, so of the two growing
+    dimensions only the customer join moves every fact row; the product join
+    moves one partial row per (region, year, product) and task.
+    """
+    with_region = star_join(star.fact, [_date(star, year="year"), _customer(star, region="region")],
+                            fact_columns=[*fact_columns, "product_key"])
+    partial, finish = olap.pre_aggregate(with_region, ["region", "year", "product_key"], measures)
+    joined = star_join(partial, [_product(star, category="category")])
+    return olap.cube(joined, CUBE_DIMS, finish, total_always=total_always)
+
+
 # ---------------------------------------------------------------- cubes
 
 def profit_cube(star: WebStar) -> DataFrame:
     """Revenue, cost and profit over customer region x product category x year (all 8 sets)."""
-    joined = _region_category_year(star, ["sales_amount", "cost_amount"])
-    return olap.cube(joined, CUBE_DIMS, [
+    return _cube_region_category_year(star, ["sales_amount", "cost_amount"], [
         Measure("revenue", olap.SUM, "sales_amount", cast="double"),
         Measure("cost", olap.SUM, "cost_amount", cast="double"),
         Measure("profit", olap.SUM, F.col("sales_amount") - F.col("cost_amount"), cast="double"),
@@ -95,8 +112,7 @@ def cube_from_summary(star: WebStar) -> DataFrame:
 
     The grand-total row exists even for empty input.
     """
-    joined = _region_category_year(star, ["quantity", "sales_amount", "cost_amount"])
-    return olap.cube(joined, CUBE_DIMS, [
+    return _cube_region_category_year(star, ["quantity", "sales_amount", "cost_amount"], [
         Measure("quantity", olap.SUM, "quantity", cast="bigint"),
         Measure("sales_amount", olap.SUM, "sales_amount", cast="double"),
         Measure("cost_amount", olap.SUM, "cost_amount", cast="double"),
@@ -146,7 +162,7 @@ def approx_customer_count_cube(star: WebStar, lg_k: int = 14) -> DataFrame:
     ])
 
 
-def labeled_profit_cube(raw: dict[str, DataFrame]) -> DataFrame:
+def labeled_profit_cube(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Profit cube straight from the raw staging tables, with labelled totals sorted last.
 
     Keys are compared as lenient integers on both sides of each left join.
@@ -159,16 +175,20 @@ def labeled_profit_cube(raw: dict[str, DataFrame]) -> DataFrame:
         lenient_int("customer_key").alias("_ck"), lenient_int("product_key").alias("_pk"),
         lenient_int("date_key").alias("_dk"),
         lenient_double("sales_amount").alias("_sales"), lenient_double("cost_amount").alias("_cost"))
-    joined = star_join(fact, [
-        Dim(raw["customer_dim"], "_ck", lenient_int("customer_key"), {"region": "region"}),
-        Dim(raw["product_dim"], "_pk", lenient_int("product_key"), {"category": "category"}),
+    with_region = star_join(fact, [
         Dim(raw["date_dim"], "_dk", lenient_int("date_key"), {"year": lenient_int("year")}),
-    ], how="left", fact_columns=["_sales", "_cost"])
-    cubed = olap.cube(joined, CUBE_DIMS, [
+        Dim(raw["customer_dim"], "_ck", lenient_int("customer_key"), {"region": "region"}),
+    ], how="left", fact_columns=["_pk", "_sales", "_cost"])
+    # Summed per (region, year, product key) before the product join; see profit_cube.
+    partial, finish = olap.pre_aggregate(with_region, ["region", "year", "_pk"], [
         Measure("revenue", olap.SUM, "_sales", cast="double"),
         Measure("cost", olap.SUM, "_cost", cast="double"),
         Measure("profit", olap.SUM, F.col("_sales") - F.col("_cost"), cast="double"),
-    ], grouping_id=None)
+    ])
+    joined = star_join(partial, [
+        Dim(raw["product_dim"], "_pk", lenient_int("product_key"), {"category": "category"}),
+    ], how="left")
+    cubed = olap.cube(joined, CUBE_DIMS, finish, grouping_id=None)
     region_label = olap.label_totals(space_trim("region"), "ALL Regions")
     category_label = olap.label_totals(space_trim("category"), "ALL Categories")
     year_label = olap.label_totals(F.col("year").cast("string"), "ALL Years")
