@@ -31,6 +31,7 @@ MEAN = "mean"              # sum / count of non-NULL values
 COUNT_DISTINCT = "count_distinct"
 APPROX_DISTINCT = "approx_distinct"
 SUM_OF_COUNTS = "sum_of_counts"  # adds partial counts; 0 when there are none
+SKETCH_UNION = "sketch_union"    # estimate from a union of HLL sketches held in a column
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,8 @@ def direct_aggregates(measures: Sequence[Measure]) -> list[Column]:
             agg = F.hll_sketch_estimate(F.hll_sketch_agg(x, m.lg_k))
         elif m.kind == SUM_OF_COUNTS:
             agg = F.coalesce(F.sum(x), F.lit(0))
+        elif m.kind == SKETCH_UNION:
+            agg = F.hll_sketch_estimate(F.hll_union_agg(x))
         else:
             raise ValueError(f"unknown measure kind {m.kind!r}")
         out.append(_typed(m, agg))
@@ -109,6 +112,8 @@ def _partial_columns(m: Measure, i: int) -> list[tuple[str, Column]]:
         return [(p + "s", F.sum(x.cast("double"))), (p + "c", F.count(x))]
     if m.kind == APPROX_DISTINCT:
         return [(p, F.hll_sketch_agg(x, m.lg_k))]
+    if m.kind == SKETCH_UNION:
+        return [(p, F.hll_union_agg(x))]
     raise ValueError(f"measure kind {m.kind!r} cannot be pre-aggregated")
 
 
@@ -124,14 +129,15 @@ def _merge_column(m: Measure, i: int) -> Column:
         agg = F.max(p)
     elif m.kind == MEAN:
         agg = F.try_divide(F.sum(p + "s"), F.sum(p + "c").cast("double"))
-    elif m.kind == APPROX_DISTINCT:
+    elif m.kind in (APPROX_DISTINCT, SKETCH_UNION):
         agg = F.hll_sketch_estimate(F.hll_union_agg(p))
     else:
         raise ValueError(m.kind)
     return _typed(m, agg)
 
 
-_REAGGREGATE = {SUM: SUM, COUNT: COUNT_ROWS, COUNT_ROWS: COUNT_ROWS, MIN: MIN, MAX: MAX}
+_REAGGREGATE = {SUM: SUM, COUNT: COUNT_ROWS, COUNT_ROWS: COUNT_ROWS, MIN: MIN, MAX: MAX,
+                APPROX_DISTINCT: SKETCH_UNION, SKETCH_UNION: SKETCH_UNION}
 
 
 def pre_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
@@ -141,7 +147,8 @@ def pre_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
     Used to aggregate between joins: the partial rows can be joined to a further
     dimension (a repeated dimension row multiplies sums and counts exactly as it
     would the fact rows) and then aggregated with the returned measures.
-    Sums, counts, minima and maxima can be carried this way.
+    Sums, counts, minima, maxima and approximate distinct counts (as HLL
+    sketches, which merge) can be carried this way; exact distinct counts cannot.
     """
     cols = []
     finish = []
