@@ -46,6 +46,20 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "rank_n
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
+def preview(df: DataFrame, order_by: Sequence[Column], n: int, position: str = "preview_pos",
+            remaining: str = "remaining_rows") -> DataFrame:
+    """The first n rows of ``df`` in ``order_by`` order, numbered, with the number of rows left.
+
+    The head is a distributed top-n (each task keeps n rows) and the total one
+    scalar count; the table itself is never gathered.
+    """
+    total = df.count()
+    shown = min(n, total)
+    head = top_k(df, order_by, n, position)
+    return (head.select(position, *df.columns, F.lit(total - shown).cast("bigint").alias(remaining))
+            .orderBy(position))
+
+
 def previous_period(df: DataFrame, keys: Sequence[str], period: str, value: str,
                     name: str) -> DataFrame:
     """Add the value of the same keys in period - 1, NULL when that period has no row.

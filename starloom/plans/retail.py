@@ -31,6 +31,7 @@ from starloom.operators.star import Dim, star_join
 from starloom.operators.windows import (
     moving_average,
     number_within,
+    preview,
     previous_period,
     running_total,
     share_of_total,
@@ -630,19 +631,11 @@ DEFAULT_PREVIEW_ROWS = 10
 
 
 def result_preview(star: RetailStar, n: int = DEFAULT_PREVIEW_ROWS) -> DataFrame:
-    """The first n sales by sale id (then every other column), with the number of rows left.
-
-    The head is a distributed top-n; the total is one scalar count.
-    """
+    """The first n sales by sale id (then every other column), with the number of rows left."""
     sales = star.sales.drop("sale_day")
     order = [F.col("sale_id").asc_nulls_last()] + \
             [F.col(c).asc_nulls_last() for c in sales.columns if c != "sale_id"]
-    total = sales.count()
-    shown = min(n, total)
-    head = top_k(sales, order, n, "preview_pos")
-    return (head.select("preview_pos", *sales.columns,
-                        F.lit(total - shown).cast("bigint").alias("remaining_rows"))
-            .orderBy("preview_pos"))
+    return preview(sales, order, n)
 
 
 RESULT_PREVIEW_SQL = """

@@ -18,7 +18,7 @@ only the key buckets a merge touches (see :mod:`starloom.operators.merge`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,12 +114,17 @@ class TableStore:
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """(table_name, row_count) of stored tables, ordered by table_name."""
-        parts = [self.table(n).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(n.lower()).alias("table_name"), "row_count") for n in names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.orderBy("table_name")
+        return table_row_counts({n.lower(): self.table(n) for n in names})
+
+
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) per named table, ordered by table_name: one global count each."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.orderBy("table_name")
 
 
 def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
