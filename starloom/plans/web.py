@@ -5,7 +5,7 @@ conformed by the warehouse rules (lenient fact keys, defaults for discount and
 cost, imputed sales).  Inner joins drop NULL and unknown keys; a dimension key
 that occurs on several rows multiplies the fact, as SQL does.
 
-Two techniques keep the plans cheap at scale:
+Three techniques keep the plans cheap at scale:
 
 * **Eager aggregation.**  When a report groups by dimension attributes only,
   facts are first aggregated per dimension key, then joined.  The join (and
@@ -13,6 +13,9 @@ Two techniques keep the plans cheap at scale:
   key instead of every fact row; sums and counts are multiplied by repeated
   dimension rows exactly as join-then-aggregate would.  A hot key such as the
   guest account collapses to a single row in the map-side partial aggregate.
+* **Aggregation between joins.**  Cubes over customer and product attributes
+  sum the facts per (region, year, product key) after the customer join, so
+  only that join moves every fact row (``_cube_region_category_year``).
 * **Two-phase distinct counts** (:mod:`starloom.operators.distinct`): values
   are deduplicated per (group, value) before they are counted per group, so
   a group holding a large share of all rows is still spread over all tasks.

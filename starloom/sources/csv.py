@@ -70,9 +70,13 @@ def _is_blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """Column types by the loader's rules, computed in one aggregate pass."""
-    checks = []
+def scan_text(text: DataFrame) -> tuple[dict[str, str], int]:
+    """Column types by the loader's rules and the row count, from one aggregate pass.
+
+    The pass parses every field of every row, so a malformed file fails here
+    (under ``FAILFAST``) rather than in a later query.
+    """
+    checks = [F.count(F.struct(*[F.col(f"`{c}`") for c in text.columns])).alias("_rows")]
     for i, name in enumerate(text.columns):
         c = F.col(f"`{name}`")
         as_long = c.try_cast("bigint")
@@ -80,15 +84,18 @@ def infer_types(text: DataFrame) -> dict[str, str]:
         num_ok = _is_blank(c) | c.rlike(NUMBER_PATTERN)
         checks.append(F.bool_and(int_ok).alias(f"_i{i}"))
         checks.append(F.bool_and(num_ok).alias(f"_d{i}"))
-    if not checks:
-        return {}
     row = text.agg(*checks).first()
     types = {}
     for i, name in enumerate(text.columns):
         all_int = row[f"_i{i}"] is not False
         all_num = row[f"_d{i}"] is not False
         types[name] = "bigint" if all_int else "double" if all_num else "string"
-    return types
+    return types, int(row["_rows"])
+
+
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """Column types by the loader's rules (see :func:`scan_text`)."""
+    return scan_text(text)[0] if text.columns else {}
 
 
 def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -110,45 +117,42 @@ def read_typed(spark: SparkSession, path: str, multi_line: bool = True) -> DataF
     return apply_types(text, infer_types(text))
 
 
-def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool) -> tuple[DataFrame | None, str]:
+def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool, multi_line: bool
+              ) -> tuple[DataFrame | None, int | None]:
     try:
-        df = read_typed(spark, entry.path) if typed else read_text(spark, entry.path)
+        text = read_text(spark, entry.path, multi_line)
+        if not text.columns:
+            return None, None
+        types, rows = scan_text(text)
     except Exception:
-        return None, "failed"
-    if not df.columns:
-        return None, "failed"
-    return df, "loaded"
+        return None, None
+    return (apply_types(text, types) if typed else text), rows
 
 
-def load_folder(spark: SparkSession, folder: str, typed: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+def load_folder(spark: SparkSession, folder: str, typed: bool = True, multi_line: bool = True
+                ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Register every CSV table of ``folder`` as a temporary view; return the tables and a load report.
 
     The report has one row per ``.csv`` entry: table_name (the stem, case
     kept), row_count and column_count for loaded tables, and status
-    ``loaded`` or ``failed``.  A table that cannot be read is skipped and
-    reported; a folder where no table loads fails the job.
+    ``loaded`` or ``failed``.  Each file is checked by one pass that parses
+    every field (and infers the column types); a file that cannot be read is
+    skipped and reported, and a folder where no table loads fails the job.
     """
     tables: dict[str, DataFrame] = {}
-    report_parts: list[DataFrame] = []
-    schema = "table_name string, row_count bigint, column_count int, status string"
+    report_rows = []
     for entry in list_csv_entries(spark, folder):
-        df, status = _load_one(spark, entry, typed)
+        df, rows = _load_one(spark, entry, typed, multi_line)
         if df is None:
-            report_parts.append(spark.createDataFrame([(entry.name, None, None, status)], schema))
+            report_rows.append((entry.name, None, None, "failed"))
             continue
         df.createOrReplaceTempView(f"`{entry.name}`")
         tables[entry.name] = df
-        # Counting a struct of every column makes the reader parse every field.
-        counted = df.agg(F.count(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_count"))
-        report_parts.append(counted.select(
-            F.lit(entry.name).alias("table_name"), F.col("row_count").cast("bigint"),
-            F.lit(len(df.columns)).cast("int").alias("column_count"), F.lit(status).alias("status")))
+        report_rows.append((entry.name, rows, len(df.columns), "loaded"))
     if not tables:
         raise ValueError(f"no CSV table could be loaded from {folder}")
-    report = report_parts[0]
-    for part in report_parts[1:]:
-        report = report.unionByName(part)
-    return tables, report
+    schema = "table_name string, row_count bigint, column_count int, status string"
+    return tables, spark.createDataFrame(report_rows, schema)
 
 
 def plain_number_text(c: Column) -> Column:

@@ -152,3 +152,21 @@ def test_bundled_script_matches_reference(spark):
     folder = dataset("odd")
     out = sql_script_run(spark, web_staging(spark, folder), bundled_sql("web_category_margin_script.sql"))
     assert_same_rows(out, folder, CATEGORY_MARGIN_SCRIPT_SQL)
+
+
+def test_hand_written_csv_edge_cases(spark, tmp_path):
+    # Small files made up for the test.
+    (tmp_path / "no_final_newline.csv").write_text('id,code,name\n1,007,"Zoë, ""the"" best"\n2,010,plain', "utf-8")
+    (tmp_path / "header_only.CSV").write_text("a,b\n", "utf-8")
+    (tmp_path / "short_row.csv").write_text("x,y,z\n1,2,3\n4,5\n", "utf-8")
+    tables, report = load_folder(spark, str(tmp_path))
+    rows = {r["table_name"]: r for r in report.collect()}
+    assert rows["no_final_newline"]["row_count"] == 2 and rows["header_only"]["row_count"] == 0
+    assert rows["header_only"]["status"] == "loaded" and rows["header_only"]["column_count"] == 2
+    first = tables["no_final_newline"]
+    assert dict(first.dtypes) == {"id": "bigint", "code": "bigint", "name": "string"}
+    assert sorted(tuple(r) for r in first.collect()) == [(1, 7, 'Zoë, "the" best'), (2, 10, "plain")]
+    # A malformed file (a short row) is reported as unreadable; the others still load.
+    assert rows["short_row"]["status"] == "failed" and rows["short_row"]["row_count"] is None
+    _, text_report = load_folder(spark, str(tmp_path), typed=False)
+    assert {r["table_name"]: r["status"] for r in text_report.collect()}["short_row"] == "failed"
