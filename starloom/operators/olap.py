@@ -155,7 +155,7 @@ def pre_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
     for i, m in enumerate(measures):
         if m.kind not in _REAGGREGATE:
             raise ValueError(f"measure kind {m.kind!r} cannot be carried through a pre-aggregate")
-        name, agg = _partial_columns(m, i)[0]
+        _, agg = _partial_columns(m, i)[0]
         partial = f"_pre_{m.name}"
         cols.append(agg.alias(partial))
         if m.kind in (COUNT, COUNT_ROWS):
