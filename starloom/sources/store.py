@@ -61,8 +61,8 @@ class TableStore:
 
     def current_path(self, name: str) -> str | None:
         """The folder of the current (greatest committed) version of ``name``."""
-        versions = _committed_versions(self.spark, self.path(name))
-        return versions[max(versions)] if versions else None
+        latest = _latest_committed(self.spark, self.path(name))
+        return latest[1] if latest else None
 
     def register(self, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Point catalog table ``namespace.name`` at stored files (schema read from the files).
@@ -127,11 +127,11 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.orderBy("table_name")
 
 
-def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """version number -> folder, for ``version=<n>`` folders whose write committed (``_SUCCESS``)."""
+def _version_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """version number -> folder, for every ``version=<n>`` folder under ``path``."""
     out = {}
     for name, full, is_dir in list_names(spark, path):
-        if is_dir and name.startswith(f"{VERSION_COLUMN}=") and exists(spark, f"{full}/_SUCCESS"):
+        if is_dir and name.startswith(f"{VERSION_COLUMN}="):
             try:
                 out[int(name.split("=", 1)[1])] = full
             except ValueError:
@@ -139,6 +139,19 @@ def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return out
 
 
+def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """version number -> folder, for version folders whose write committed (``_SUCCESS``)."""
+    return {v: f for v, f in _version_folders(spark, path).items() if exists(spark, f"{f}/_SUCCESS")}
+
+
+def _latest_committed(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The greatest committed version, checking versions from the newest down."""
+    for version, folder in sorted(_version_folders(spark, path).items(), reverse=True):
+        if exists(spark, f"{folder}/_SUCCESS"):
+            return version, folder
+    return None
+
+
 def _next_version(spark: SparkSession, path: str) -> int:
     """One more than the greatest version folder present, committed or not, so nothing is overwritten."""
     numbers = []
@@ -164,13 +177,13 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def current_version(self) -> int | None:
-        versions = _committed_versions(self.spark, self.path)
-        return max(versions) if versions else None
+        latest = _latest_committed(self.spark, self.path)
+        return latest[0] if latest else None
 
     def read(self) -> DataFrame | None:
         """The current version, or None before the first committed write."""
-        versions = _committed_versions(self.spark, self.path)
-        return self.spark.read.parquet(versions[max(versions)]) if versions else None
+        latest = _latest_committed(self.spark, self.path)
+        return self.spark.read.parquet(latest[1]) if latest else None
 
     def write_version(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as version ``version``, replacing only that version's folder."""
@@ -213,8 +226,8 @@ class KeyedTable:
         self.bucket_expr = bucket_expr
 
     def current_version(self) -> int | None:
-        versions = _committed_versions(self.spark, self.path)
-        return max(versions) if versions else None
+        latest = _latest_committed(self.spark, self.path)
+        return latest[0] if latest else None
 
     def bucket_folders(self) -> dict[int, str]:
         """bucket -> folder of its current contents."""
