@@ -65,3 +65,19 @@ JOBS = [
 def test_no_python_or_cartesian_operators(spark, i):
     plan = _plan(JOBS[i](spark, dataset("sf0.01")))
     assert not [op for op in FORBIDDEN if op in plan], plan
+
+
+def test_single_table_reports_read_only_that_table(spark):
+    tree = _plan(web.order_totals(web_star(spark, dataset("sf0.01")))).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    tree = _plan(retail.sales_by_month(retail_star(spark, dataset("sf0.01")))).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+
+
+def test_cube_joins_products_after_aggregating(spark):
+    tree = _plan(web.profit_cube(web_star(spark, dataset("sf0.01")))).split("\n\n")[0]
+    lines = tree.splitlines()
+    # The product join (printed first) takes as its fact side an aggregate of the
+    # customer-joined facts, not the fact rows themselves.
+    first_join = next(i for i, l in enumerate(lines) if "HashJoin" in l)
+    assert "HashAggregate" in lines[first_join + 1]
