@@ -656,6 +656,47 @@ def approx_sales_quantiles_by_category(star: WebStar, accuracy: int = QUANTILE_A
 
 # ---------------------------------------------------------------- loads
 
+def correction_impact(star: WebStar) -> DataFrame:
+    """Per sale month: sales keys that a later load corrected, and how much sales changed.
+
+    A key is corrected when it arrived with at least two different load times
+    (re-sent exact copies share their load time and do not count).  For each
+    corrected key the first and the latest loaded versions are compared:
+    first_sales and latest_sales sum their sales amounts and sales_change sums
+    latest minus first per key (NULLs skipped).  The month is that of the
+    latest version's date key; an invalid key gives a NULL month.
+
+    ``min_by`` and ``max_by`` keep one candidate row per key and task, so
+    the per-key step is an ordinary partial aggregate.
+    """
+    per_key = star.fact.where(F.col("sales_key").isNotNull()).groupBy("sales_key").agg(
+        F.min("loaded_at").alias("_first_at"), F.max("loaded_at").alias("_last_at"),
+        F.min_by("sales_amount", "loaded_at").alias("_first"),
+        F.max_by("sales_amount", "loaded_at").alias("_latest"),
+        F.max_by("date_key", "loaded_at").alias("_date_key"))
+    corrected = per_key.where(F.col("_first_at") < F.col("_last_at"))
+    month = F.trunc(date_from_key(F.col("_date_key")), "month")
+    return corrected.groupBy(month.alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("corrected_keys"),
+        F.sum("_first").cast("double").alias("first_sales"),
+        F.sum("_latest").cast("double").alias("latest_sales"),
+        F.sum(F.col("_latest") - F.col("_first")).cast("double").alias("sales_change"))
+
+
+CORRECTION_IMPACT_SQL = CONFORMED_WEB + f"""
+, k AS (
+  SELECT sales_key, arg_min_null(sales_amount, loaded_at) AS first_sales,
+         arg_max_null(sales_amount, loaded_at) AS latest_sales,
+         arg_max_null(date_key, loaded_at) AS date_key
+  FROM f WHERE sales_key IS NOT NULL
+  GROUP BY sales_key HAVING MIN(loaded_at) < MAX(loaded_at))
+SELECT CAST(date_trunc('month', {duck_date_from_key('date_key')}) AS DATE) AS sale_month,
+       COUNT(*) AS corrected_keys, SUM(first_sales) AS first_sales, SUM(latest_sales) AS latest_sales,
+       SUM(latest_sales - first_sales) AS sales_change
+FROM k GROUP BY 1
+"""
+
+
 def load_file_reconciliation(star: WebStar) -> DataFrame:
     """Per load file: rows, distinct sales keys, arrival span, sales and rows without sales."""
     return star.fact.groupBy("source_file").agg(
@@ -794,6 +835,10 @@ def approx_sales_quantiles_by_category_job(spark: SparkSession, folder: str) ->
     return approx_sales_quantiles_by_category(web_star(spark, folder))
 
 
+def correction_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return correction_impact(web_star(spark, folder))
+
+
 def load_file_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_file_reconciliation(web_star(spark, folder))
 

@@ -32,6 +32,7 @@ STAR_CASES = [
     ("load_file_reconciliation", web.load_file_reconciliation, web.LOAD_FILE_RECONCILIATION_SQL),
     ("late_arrival_profile", web.late_arrival_profile, web.LATE_ARRIVAL_PROFILE_SQL),
     ("promotion_lift", web.promotion_lift, web.PROMOTION_LIFT_SQL),
+    ("correction_impact", web.correction_impact, web.CORRECTION_IMPACT_SQL),
 ]
 
 
