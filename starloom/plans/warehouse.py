@@ -41,9 +41,7 @@ def warehouse_build(raw: Mapping[str, DataFrame], store: TableStore) -> DataFram
     row count.  A strict conversion failure fails the job.
     """
     store.ensure_namespace()
-    web = conform_web(raw)
-    for name, df in web.tables().items():
-        store.save(df, name)
+    store.save_all(conform_web(raw).tables())
     return store.row_counts(list(WEB_STAGING_TABLES))
 
 
@@ -62,9 +60,8 @@ ORDER BY table_name
 def retail_star_load(raw: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Store the retail star with sale dates typed as dates; return stored row counts."""
     store.ensure_namespace()
-    store.save(raw["retail_customer"], "retail_customer")
-    store.save(raw["retail_product"], "retail_product")
-    store.save(type_retail_sales(raw["retail_sale"], strict=True), "retail_sale")
+    store.save_all({"retail_customer": raw["retail_customer"], "retail_product": raw["retail_product"],
+                    "retail_sale": type_retail_sales(raw["retail_sale"], strict=True)})
     return store.row_counts(list(RETAIL_TABLES))
 
 

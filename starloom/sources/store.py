@@ -19,6 +19,7 @@ only the key buckets a merge touches (see :mod:`starloom.operators.merge`).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,28 @@ class TableStore:
         self.register(name, folder, partition_by=partition_by)
         return self.spark.read.parquet(folder)
 
+    def save_all(self, tables: Mapping[str, DataFrame], parallel: int = 4) -> None:
+        """Store several tables, running up to ``parallel`` writes at once.
+
+        Spark runs jobs submitted from several threads side by side, so small
+        tables do not wait behind a large one.  A failed write raises after
+        the others finish; every table that was written holds a complete new
+        version, and a rerun writes all of them again.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self._write_version, df, name) for name, df in tables.items()]
+            errors = [f.exception() for f in futures]
+        for (name, _), error in zip(tables.items(), errors):
+            if error is not None:
+                raise error
+        self.ensure_namespace()
+        for name in tables:
+            self.register(name)
+
+    def _write_version(self, df: DataFrame, name: str) -> None:
+        version = _next_version(self.spark, self.path(name))
+        df.write.format("parquet").save(f"{self.path(name)}/{VERSION_COLUMN}={version}")
+
     def table(self, name: str) -> DataFrame:
         """The current version of a stored table, read from its files."""
         folder = self.current_path(name)
