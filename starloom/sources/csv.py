@@ -18,6 +18,7 @@ Files are read with ``multiLine`` so quoted line breaks stay inside a field.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,8 +130,8 @@ def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool, multi_line:
     return (apply_types(text, types) if typed else text), rows
 
 
-def load_folder(spark: SparkSession, folder: str, typed: bool = True, multi_line: bool = True
-                ) -> tuple[dict[str, DataFrame], DataFrame]:
+def load_folder(spark: SparkSession, folder: str, typed: bool = True, multi_line: bool = True,
+                parallel: int = 4) -> tuple[dict[str, DataFrame], DataFrame]:
     """Register every CSV table of ``folder`` as a temporary view; return the tables and a load report.
 
     The report has one row per ``.csv`` entry: table_name (the stem, case
@@ -138,11 +139,14 @@ def load_folder(spark: SparkSession, folder: str, typed: bool = True, multi_line
     ``loaded`` or ``failed``.  Each file is checked by one pass that parses
     every field (and infers the column types); a file that cannot be read is
     skipped and reported, and a folder where no table loads fails the job.
+    Up to ``parallel`` files are checked at once.
     """
     tables: dict[str, DataFrame] = {}
     report_rows = []
-    for entry in list_csv_entries(spark, folder):
-        df, rows = _load_one(spark, entry, typed, multi_line)
+    entries = list_csv_entries(spark, folder)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        loaded = list(pool.map(lambda e: _load_one(spark, e, typed, multi_line), entries))
+    for entry, (df, rows) in zip(entries, loaded):
         if df is None:
             report_rows.append((entry.name, None, None, "failed"))
             continue
