@@ -57,6 +57,8 @@ def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
     if table_version is None:
         table_version = 1 if stored_version is None else stored_version + 1
     keyed = table.with_bucket(batch.where(F.col(table.key).isNotNull()))
+    # Finding the touched buckets reads only the key column, so the batch is not
+    # kept between the two actions: recomputing it is cheaper than storing all of it.
     touched = sorted(r[0] for r in keyed.select(BUCKET_COLUMN).distinct().collect())
     if not touched:
         return stored_version if stored_version is not None else 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,20 +146,25 @@ def refresh_summary(web: WebStar, load: DataFrame, table: KeyedTable,
         return stored_version
     if table_version is None:
         table_version = 1 if stored_version is None else stored_version + 1
-    delta = table.with_bucket(summarize_month_category(web, load))
-    touched = sorted(r[0] for r in delta.select(BUCKET_COLUMN).distinct().collect())
-    if not touched:
-        return stored_version if stored_version is not None else 0
-    old = table.read(touched)
-    combined = delta
-    if old is not None:
-        combined = table.with_bucket(old).select(*delta.columns).unionByName(delta)
-    merged = combined.groupBy(*SUMMARY_KEYS, BUCKET_COLUMN).agg(
-        *[F.sum(c).cast(t).alias(c) for c, t in (("row_count", "bigint"), ("qty", "double"),
-                                                 ("sales", "double"), ("cost", "double"),
-                                                 ("profit", "double"))])
-    table.write_buckets(merged, table_version)
-    return table_version
+    # The load's summary feeds two actions (its months, then the merge); it is
+    # kept after the first rather than recomputed.
+    delta = table.with_bucket(summarize_month_category(web, load)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(r[0] for r in delta.select(BUCKET_COLUMN).distinct().collect())
+        if not touched:
+            return stored_version if stored_version is not None else 0
+        old = table.read(touched)
+        combined = delta
+        if old is not None:
+            combined = table.with_bucket(old).select(*delta.columns).unionByName(delta)
+        merged = combined.groupBy(*SUMMARY_KEYS, BUCKET_COLUMN).agg(
+            *[F.sum(c).cast(t).alias(c) for c, t in (("row_count", "bigint"), ("qty", "double"),
+                                                     ("sales", "double"), ("cost", "double"),
+                                                     ("profit", "double"))])
+        table.write_buckets(merged, table_version)
+        return table_version
+    finally:
+        delta.unpersist()
 
 
 def summary_incremental_refresh(web: WebStar, table: KeyedTable, load_column: str = "load_year") -> DataFrame:
