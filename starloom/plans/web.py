@@ -30,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import percent, safe_ratio
@@ -683,6 +683,70 @@ def correction_impact(star: WebStar) -> DataFrame:
         F.sum(F.col("_latest") - F.col("_first")).cast("double").alias("sales_change"))
 
 
+def late_data_restatement(star: WebStar) -> DataFrame:
+    """Per sale month: the sales figure as known at each month-end load cutoff, against the final one.
+
+    A row counts from the cutoff that follows its load (the first day of the
+    next UTC month after loaded_at) until a later version of the same sales
+    key arrives; re-sent copies count once and rows without a sales key are
+    left out.  One output row per (sale_month, cutoff_month) at which the
+    month's figure changed: known_sales is the figure from that cutoff on,
+    final_sales the figure after all loads, and restatement their difference.
+    Sale months come from the date key (NULL when it is not a valid day).
+
+    Instead of rebuilding the table as of every cutoff, each version adds its
+    amount at its own cutoff and subtracts it at the cutoff of the version that
+    replaces it; a running sum of these changes over the cutoffs of each sale
+    month (a few dozen rows) gives the known figure.
+    """
+    versions = star.fact.where(F.col("sales_key").isNotNull()).groupBy("sales_key", "loaded_at").agg(
+        F.max("sales_amount").alias("_sales"), F.max("date_key").alias("_date_key"))
+    by_key = Window.partitionBy("sales_key").orderBy("loaded_at")
+    cutoff = F.add_months(F.trunc(utc_date(F.col("loaded_at")), "month"), 1)
+    with_next = versions.select(
+        F.trunc(date_from_key(F.col("_date_key")), "month").alias("sale_month"),
+        cutoff.alias("_from"), F.coalesce(F.col("_sales"), F.lit(0.0)).alias("_amount"),
+        F.lead(cutoff).over(by_key).alias("_until"))
+    arrive = with_next.select("sale_month", F.col("_from").alias("cutoff_month"), F.col("_amount").alias("_delta"))
+    leave = with_next.where(F.col("_until").isNotNull()).select(
+        "sale_month", F.col("_until").alias("cutoff_month"), (-F.col("_amount")).alias("_delta"))
+    changes = arrive.unionByName(leave).groupBy("sale_month", "cutoff_month").agg(F.sum("_delta").alias("_delta"))
+    running = Window.partitionBy("sale_month").orderBy("cutoff_month") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy("sale_month")
+    out = changes.select("sale_month", "cutoff_month",
+                         F.sum("_delta").over(running).alias("known_sales"),
+                         F.sum("_delta").over(everything).alias("final_sales"))
+    return out.withColumn("restatement", F.col("final_sales") - F.col("known_sales"))
+
+
+LATE_DATA_RESTATEMENT_SQL = CONFORMED_WEB + f"""
+, v AS (
+  SELECT sales_key, loaded_at, MAX(sales_amount) AS sales, MAX(date_key) AS date_key
+  FROM f WHERE sales_key IS NOT NULL GROUP BY sales_key, loaded_at),
+w AS (
+  SELECT CAST(date_trunc('month', {duck_date_from_key('date_key')}) AS DATE) AS sale_month,
+         CAST(date_trunc('month', CAST(timezone('UTC', loaded_at) AS DATE)) + INTERVAL 1 MONTH AS DATE) AS c_from,
+         COALESCE(sales, 0) AS amount,
+         LEAD(CAST(date_trunc('month', CAST(timezone('UTC', loaded_at) AS DATE)) + INTERVAL 1 MONTH AS DATE))
+           OVER (PARTITION BY sales_key ORDER BY loaded_at) AS c_until
+  FROM v),
+changes AS (
+  SELECT sale_month, cutoff_month, SUM(delta) AS delta FROM (
+    SELECT sale_month, c_from AS cutoff_month, amount AS delta FROM w
+    UNION ALL SELECT sale_month, c_until, -amount FROM w WHERE c_until IS NOT NULL)
+  GROUP BY 1, 2)
+SELECT sale_month, cutoff_month,
+       SUM(delta) OVER (PARTITION BY sale_month ORDER BY cutoff_month
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS known_sales,
+       SUM(delta) OVER (PARTITION BY sale_month) AS final_sales,
+       SUM(delta) OVER (PARTITION BY sale_month) -
+       SUM(delta) OVER (PARTITION BY sale_month ORDER BY cutoff_month
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS restatement
+FROM changes
+"""
+
+
 CORRECTION_IMPACT_SQL = CONFORMED_WEB + f"""
 , k AS (
   SELECT sales_key, arg_min_null(sales_amount, loaded_at) AS first_sales,
@@ -835,6 +899,10 @@ def approx_sales_quantiles_by_category_job(spark: SparkSession, folder: str) ->
     return approx_sales_quantiles_by_category(web_star(spark, folder))
 
 
+def late_data_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_data_restatement(web_star(spark, folder))
+
+
 def correction_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return correction_impact(web_star(spark, folder))
 

@@ -33,6 +33,7 @@ STAR_CASES = [
     ("late_arrival_profile", web.late_arrival_profile, web.LATE_ARRIVAL_PROFILE_SQL),
     ("promotion_lift", web.promotion_lift, web.PROMOTION_LIFT_SQL),
     ("correction_impact", web.correction_impact, web.CORRECTION_IMPACT_SQL),
+    ("late_data_restatement", web.late_data_restatement, web.LATE_DATA_RESTATEMENT_SQL),
 ]
 
 
@@ -96,3 +97,32 @@ def test_approx_quantiles_within_rank_error(spark, folder_name):
             ranks = [i + 1 for i, v in enumerate(values) if v == got[col]]
             assert ranks, (category, col)
             assert min(abs(r - target) for r in ranks) <= tolerance, (category, col, n)
+
+
+@pytest.mark.parametrize("folder_name", ["odd"])
+def test_late_data_restatement_matches_snapshots(spark, folder_name):
+    from starloom.plans.web_reference import CONFORMED_WEB, duck_date_from_key
+    folder = dataset(folder_name)
+    got = {(r["sale_month"], r["cutoff_month"]): r for r in
+           web.late_data_restatement(web_star(spark, folder)).collect()}
+    # Brute force: rebuild the table as of every cutoff and sum it per sale month.
+    _, rows = duck_rows(folder, CONFORMED_WEB + f"""
+        , v AS (
+          SELECT sales_key, loaded_at, MAX(sales_amount) AS sales, MAX(date_key) AS date_key,
+                 CAST(date_trunc('month', CAST(timezone('UTC', loaded_at) AS DATE)) + INTERVAL 1 MONTH AS DATE) AS c_from
+          FROM f WHERE sales_key IS NOT NULL GROUP BY sales_key, loaded_at),
+        cuts AS (SELECT DISTINCT c_from AS c FROM v),
+        as_of AS (
+          SELECT cuts.c, v.*, ROW_NUMBER() OVER (PARTITION BY cuts.c, v.sales_key ORDER BY v.loaded_at DESC) AS rn
+          FROM cuts JOIN v ON v.c_from <= cuts.c)
+        SELECT c, CAST(date_trunc('month', {duck_date_from_key('date_key')}) AS DATE) AS m,
+               SUM(COALESCE(sales, 0)) FROM as_of WHERE rn = 1 GROUP BY 1, 2""")
+    snapshot = {(m, c): s for c, m, s in rows}
+    finals = {}
+    for (m, c), s in snapshot.items():
+        if m not in finals or c > finals[m][0]:
+            finals[m] = (c, s)
+    assert got
+    for (m, c), r in got.items():
+        assert abs(r["known_sales"] - snapshot.get((m, c), 0.0)) < 1e-6, (m, c)
+        assert abs(r["final_sales"] - finals[m][1]) < 1e-6, m
