@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.parsing import date_from_key
 from starloom.operators.conform import RAW_WEB_SALES_FACT_SCHEMA, WEB_SALES_FACT, conform
@@ -50,37 +51,53 @@ def fact_stream(spark: SparkSession, folder: str, pattern: str = FACT_FILE_PATTE
     return conform(reader.parquet(folder), WEB_SALES_FACT)
 
 
-def _run_until_caught_up(stream_writer) -> None:
+def _run(stream_writer, every: str | None) -> StreamingQuery | None:
+    """Run until caught up with the files present (``every`` None), or start a
+    continuous query that triggers at that interval and return its handle."""
+    if every is not None:
+        return stream_writer.trigger(processingTime=every).start()
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming job failed: {error}")
+    return None
 
 
-def incremental_fact_load(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
-    """Merge arriving fact rows into ``table`` by its key (latest loaded_at wins) until caught up."""
+def incremental_fact_load(stream: DataFrame, table: KeyedTable, checkpoint: str,
+                          every: str | None = None) -> DataFrame | StreamingQuery:
+    """Merge arriving fact rows into ``table`` by its key (latest loaded_at wins).
+
+    By default the job runs until it has caught up with the files present and
+    returns the stored table; with ``every`` (for example ``"5 minutes"``) it
+    keeps running and returns the streaming query.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_latest(table, batch, "loaded_at", table_version=batch_id + 1)
 
-    _run_until_caught_up(stream.writeStream.foreachBatch(merge_batch)
-                         .option("checkpointLocation", checkpoint))
+    query = _run(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint),
+                 every)
+    if query is not None:
+        return query
     stored = table.read()
     if stored is None:
         raise RuntimeError("the stream delivered no rows")
     return stored
 
 
-def _complete_result_sink(aggregated: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
+def _complete_result_sink(aggregated: DataFrame, table: VersionedTable, checkpoint: str,
+                          every: str | None) -> DataFrame | StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         current = table.current_version()
         if current is not None and current >= batch_id + 1:
             return
         table.write_version(batch, batch_id + 1)
 
-    _run_until_caught_up(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch)
-                         .option("checkpointLocation", checkpoint))
+    query = _run(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint), every)
+    if query is not None:
+        return query
     stored = table.read()
     if stored is None:
         raise RuntimeError("the stream delivered no rows")
@@ -93,10 +110,14 @@ def daily_sales(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"), F.sum("sales_amount").cast("double").alias("sales"))
 
 
-def streaming_daily_sales(stream: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
-    """Keep per-sale-date totals up to date as rows arrive, late rows included; return the final totals."""
-    out = _complete_result_sink(daily_sales(stream), table, checkpoint)
-    return out.select("sale_date", "line_count", "sales")
+def streaming_daily_sales(stream: DataFrame, table: VersionedTable, checkpoint: str,
+                          every: str | None = None) -> DataFrame | StreamingQuery:
+    """Keep per-sale-date totals up to date as rows arrive, late rows included.
+
+    Returns the final totals once caught up, or the running query with ``every``.
+    """
+    out = _complete_result_sink(daily_sales(stream), table, checkpoint, every)
+    return out if isinstance(out, StreamingQuery) else out.select("sale_date", "line_count", "sales")
 
 
 DAILY_SALES_SQL = CONFORMED_WEB + f"""
@@ -113,9 +134,15 @@ def arrival_windows(stream: DataFrame) -> DataFrame:
         .select(F.col("w.start").alias("window_start"), "web_channel_key", "line_count", "sales")
 
 
-def streaming_arrival_windows(stream: DataFrame, table: VersionedTable, checkpoint: str) -> DataFrame:
-    """Hourly arrival volume and sales per channel as rows arrive; return the final totals."""
-    out = _complete_result_sink(arrival_windows(stream), table, checkpoint)
+def streaming_arrival_windows(stream: DataFrame, table: VersionedTable, checkpoint: str,
+                              every: str | None = None) -> DataFrame | StreamingQuery:
+    """Hourly arrival volume and sales per channel as rows arrive.
+
+    Returns the final totals once caught up, or the running query with ``every``.
+    """
+    out = _complete_result_sink(arrival_windows(stream), table, checkpoint, every)
+    if isinstance(out, StreamingQuery):
+        return out
     return out.select("window_start", "web_channel_key", "line_count", "sales")
 
 

@@ -64,3 +64,14 @@ def test_streaming_arrival_windows(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     out = fs.streaming_arrival_windows(fs.fact_stream(spark, folder), table, str(tmp_path / "cp"))
     assert_same_rows(out, folder, fs.ARRIVAL_WINDOWS_SQL)
+
+
+def test_continuous_mode_returns_a_running_query(spark, tmp_path):
+    folder = dataset("sf0.001")
+    query = fs.streaming_daily_sales(fs.fact_stream(spark, folder), VersionedTable(spark, str(tmp_path / "t")),
+                                     str(tmp_path / "cp"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert VersionedTable(spark, str(tmp_path / "t")).read().count() > 0
+    finally:
+        query.stop()
