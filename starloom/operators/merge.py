@@ -67,5 +67,5 @@ def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
     if current is not None:
         combined = table.with_bucket(current).select(*keyed.columns).unionByName(keyed)
     merged = latest_per_key(combined, [table.key, BUCKET_COLUMN], version)
-    table.write_buckets(merged, table_version)
+    table.write_buckets(merged, table_version, touched)
     return table_version

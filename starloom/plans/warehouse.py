@@ -161,7 +161,7 @@ def refresh_summary(web: WebStar, load: DataFrame, table: KeyedTable,
             *[F.sum(c).cast(t).alias(c) for c, t in (("row_count", "bigint"), ("qty", "double"),
                                                      ("sales", "double"), ("cost", "double"),
                                                      ("profit", "double"))])
-        table.write_buckets(merged, table_version)
+        table.write_buckets(merged, table_version, touched)
         return table_version
     finally:
         delta.unpersist()

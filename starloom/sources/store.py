@@ -162,11 +162,6 @@ def _version_folders(spark: SparkSession, path: str) -> dict[int, str]:
     return out
 
 
-def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """version number -> folder, for version folders whose write committed (``_SUCCESS``)."""
-    return {v: f for v, f in _version_folders(spark, path).items() if exists(spark, f"{f}/_SUCCESS")}
-
-
 def _latest_committed(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """The greatest committed version, checking versions from the newest down."""
     for version, folder in sorted(_version_folders(spark, path).items(), reverse=True):
@@ -233,10 +228,13 @@ def hash_buckets(count: int):
 class KeyedTable:
     """A stored table keyed by one column, rewritten bucket by bucket.
 
-    Rows are grouped into buckets of the key.  Each write creates version
-    ``n`` holding only the buckets it rewrites (``<path>/version=<n>/bucket=<b>``);
-    the current table is, for every bucket, its folder in the greatest
-    committed version that holds it.  A merge therefore costs the size of the
+    Rows are grouped into buckets of the key.  Each merge writes version ``n``
+    holding only the buckets it rewrites (``<path>/version=<n>/bucket=<b>``),
+    then a small index table ``<path>/_index/version=<n>`` mapping every bucket
+    to the version that holds its current rows.  The index write is the commit
+    point: readers open the newest committed index, so a read costs one small
+    table however many merges came before, and a merge that stopped before its
+    index leaves the previous state current.  A merge costs the size of the
     buckets it touches, not the size of the table.
     """
 
@@ -248,21 +246,26 @@ class KeyedTable:
         self.bucket_of = bucket_of or range_buckets(100_000_000)
         self.bucket_expr = bucket_expr
 
+    @property
+    def index_path(self) -> str:
+        return f"{self.path}/_index"
+
     def current_version(self) -> int | None:
-        latest = _latest_committed(self.spark, self.path)
+        latest = _latest_committed(self.spark, self.index_path)
         return latest[0] if latest else None
 
+    def bucket_versions(self) -> dict[int, int]:
+        """bucket -> version holding its current rows (one row per bucket, read from the index)."""
+        latest = _latest_committed(self.spark, self.index_path)
+        if latest is None:
+            return {}
+        rows = self.spark.read.parquet(latest[1]).collect()
+        return {int(r[BUCKET_COLUMN]): int(r[VERSION_COLUMN]) for r in rows}
+
     def bucket_folders(self) -> dict[int, str]:
         """bucket -> folder of its current contents."""
-        current: dict[int, tuple[int, str]] = {}
-        for version, folder in _committed_versions(self.spark, self.path).items():
-            for name, full, is_dir in list_names(self.spark, folder):
-                if not (is_dir and name.startswith(f"{BUCKET_COLUMN}=")):
-                    continue
-                bucket = int(name.split("=", 1)[1])
-                if bucket not in current or current[bucket][0] < version:
-                    current[bucket] = (version, full)
-        return {b: f for b, (_, f) in current.items()}
+        return {b: f"{self.path}/{VERSION_COLUMN}={v}/{BUCKET_COLUMN}={b}"
+                for b, v in self.bucket_versions().items()}
 
     def read(self, buckets: list[int] | None = None) -> DataFrame | None:
         """Current rows (optionally of some buckets only), or None when nothing is stored."""
@@ -278,7 +281,17 @@ class KeyedTable:
         expr = self.bucket_expr if self.bucket_expr is not None else self.bucket_of(F.col(self.key))
         return df.withColumn(BUCKET_COLUMN, expr.cast("bigint"))
 
-    def write_buckets(self, df: DataFrame, version: int) -> None:
-        """Write rows carrying a bucket column as version ``version`` (replacing that version)."""
+    def write_buckets(self, df: DataFrame, version: int, buckets: Sequence[int]) -> None:
+        """Write rows carrying a bucket column as version ``version``, then commit its index.
+
+        ``buckets`` are the buckets the rows hold; every other bucket keeps the
+        version the previous index gives it.  Rewriting the same version (a
+        replay) replaces it.
+        """
         (df.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
          .parquet(f"{self.path}/{VERSION_COLUMN}={version}"))
+        mapping = self.bucket_versions()
+        mapping.update({int(b): version for b in buckets})
+        index = self.spark.createDataFrame(sorted(mapping.items()),
+                                           f"{BUCKET_COLUMN} bigint, {VERSION_COLUMN} bigint")
+        index.coalesce(1).write.mode("overwrite").parquet(f"{self.index_path}/{VERSION_COLUMN}={version}")
