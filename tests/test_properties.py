@@ -91,3 +91,31 @@ def test_lenient_numbers_match_the_rule(spark, values):
         assert (r["d"] is None) == (not ok), v
         if ok:
             assert r["d"] == float(v.strip(" ")), v
+
+
+VERSIONS = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 5)), min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(VERSIONS, st.integers(1, 4), st.randoms(use_true_random=False))
+def test_merge_result_does_not_depend_on_batches(spark, tmp_path_factory, versions, parts, rnd):
+    import datetime as dt
+    from starloom.operators.merge import merge_latest
+    from starloom.sources.store import KeyedTable, range_buckets
+    # Rows equal in key and load time are copies, as in real re-sent files.
+    rows = [(k, f"v{k}-{t}", dt.datetime(2024, 1, 1, t)) for k, t in versions]
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    batches = [shuffled[i::parts] for i in range(parts)]
+    table = KeyedTable(spark, str(tmp_path_factory.mktemp("merge")), "k", range_buckets(4))
+    schema = "k bigint, v string, t timestamp"
+    for batch in batches:
+        if batch:
+            merge_latest(table, spark.createDataFrame(batch, schema), "t")
+    merge_latest(table, spark.createDataFrame(batches[0] or rows[:1], schema), "t")  # a replayed batch
+    latest = {}
+    for k, v, t in rows:
+        if k not in latest or t > latest[k][1]:
+            latest[k] = (v, t)
+    got = {r["k"]: (r["v"], r["t"]) for r in table.read().collect()}
+    assert got == latest
