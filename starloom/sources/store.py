@@ -13,7 +13,9 @@ and readers take the greatest version whose write committed (it holds
 Spark's ``_SUCCESS`` marker).  A write that dies before its commit stays
 invisible, and rerunning it rewrites the same version number.
 :class:`VersionedTable` rewrites whole tables; :class:`KeyedTable` rewrites
-only the key buckets a merge touches (see :mod:`starloom.operators.merge`).
+only the key buckets a merge touches (see :mod:`starloom.operators.merge`) and
+commits each merge with a small index of which version holds each bucket.
+Nothing here deletes earlier versions.
 """
 
 from __future__ import annotations
