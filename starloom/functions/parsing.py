@@ -95,6 +95,7 @@ def strict_integer(c: Column | str, int_type: str = "int", name: str | None = No
 
 
 def strict_int(c: Column | str, name: str | None = None) -> Column:
+    """Strict 32-bit integer: a non-NULL value that does not parse fails the job."""
     return strict_integer(c, "int", name)
 
 

@@ -786,6 +786,7 @@ def utc_date(ts: Column) -> Column:
 
 
 def lateness_band(days: Column) -> Column:
+    """Band of a lateness in days; NULL (no valid sale date) is 'unknown'."""
     return (F.when(days.isNull(), F.lit("unknown"))
              .when(days < 0, F.lit("before sale"))
              .when(days <= 3, F.lit("0-3 days"))

@@ -12,17 +12,20 @@ _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def duck_lenient_double(x: str) -> str:
+    """DuckDB expression: the lenient double rule applied to text column ``x``."""
     t = f"trim({x}, ' ')"
     return f"(CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
 def duck_lenient_int(x: str, target: str = "INTEGER") -> str:
+    """DuckDB expression: the lenient integer rule (halves away from zero, NULL out of range)."""
     t = f"trim({x}, ' ')"
     exact = f"COALESCE(TRY_CAST({t} AS DECIMAL(38,18)), TRY_CAST({t} AS DOUBLE))"
     return f"(CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN TRY_CAST(round({exact}) AS {target}) END)"
 
 
 def duck_date_from_key(x: str) -> str:
+    """DuckDB expression: a yyyyMMdd key as a date, NULL when it is not a valid day."""
     return (f"(CASE WHEN regexp_full_match(CAST({x} AS VARCHAR), '[0-9]{{8}}') "
             f"THEN CAST(try_strptime(CAST({x} AS VARCHAR), '%Y%m%d') AS DATE) END)")
 

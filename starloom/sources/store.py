@@ -197,6 +197,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def current_version(self) -> int | None:
+        """The greatest committed version number, or None before the first write."""
         latest = _latest_committed(self.spark, self.path)
         return latest[0] if latest else None
 
@@ -253,6 +254,7 @@ class KeyedTable:
         return f"{self.path}/_index"
 
     def current_version(self) -> int | None:
+        """The version of the newest committed merge, or None before the first."""
         latest = _latest_committed(self.spark, self.index_path)
         return latest[0] if latest else None
 

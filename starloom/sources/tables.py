@@ -17,6 +17,7 @@ RETAIL_TABLES = ("retail_customer", "retail_product", "retail_sale")
 
 
 def table_path(folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
