@@ -49,3 +49,23 @@ def test_result_preview(spark, folder_name):
     folder = dataset(folder_name)
     df = retail.result_preview(retail_star(spark, folder))
     assert_same_rows(df, folder, retail.RESULT_PREVIEW_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approx_distinct_customers_by_month_within_error(spark, folder_name):
+    from tests.conftest import dataset
+    from tests.duckdb_check import duck_rows
+    folder = dataset(folder_name)
+    approx = {r["month"]: r for r in retail.approx_distinct_customers_by_month(retail_star(spark, folder)).collect()}
+    _, exact = duck_rows(folder, f"""
+        SELECT CAST(date_trunc('month', {retail.ORACLE_SALE_DAY}) AS DATE), COUNT(*), COUNT(DISTINCT customer_id)
+        FROM retail_sale GROUP BY 1""")
+    assert set(approx) == {r[0] for r in exact}
+    close = 0
+    for month, count, customers in exact:
+        got = approx[month]
+        assert got["sales_count"] == count
+        err = abs(got["customers_est"] - customers)
+        assert err <= 5 if customers <= 100 else err <= 0.15 * customers
+        close += err <= max(0.05 * customers, 5 if customers <= 100 else 0)
+    assert close >= 0.95 * len(exact)
