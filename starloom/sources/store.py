@@ -213,6 +213,10 @@ class VersionedTable:
 
 BUCKET_COLUMN = "bucket"
 
+# Keys per range bucket of a keyed table: about a gigabyte of fact rows, so a merge
+# rewrites gigabyte pieces, and 10^12 keys make 10^5 buckets (a 10^5-row index).
+DEFAULT_BUCKET_WIDTH = 10_000_000
+
 
 def range_buckets(width: int):
     """Bucket numeric keys by ranges of ``width`` consecutive values.
@@ -246,7 +250,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.bucket_of = bucket_of or range_buckets(100_000_000)
+        self.bucket_of = bucket_of or range_buckets(DEFAULT_BUCKET_WIDTH)
         self.bucket_expr = bucket_expr
 
     @property
