@@ -224,7 +224,7 @@ def range_buckets(width: int):
     Keys issued in increasing order (line ids) then land in the newest
     buckets, so a load of new rows rewrites few buckets.
     """
-    return lambda key: F.floor(key / F.lit(width)).cast("bigint")
+    return lambda key: F.floor(key.cast("decimal(20,0)") / F.lit(width)).cast("bigint")
 
 
 def hash_buckets(count: int):
