@@ -699,8 +699,10 @@ def late_data_restatement(star: WebStar) -> DataFrame:
     replaces it; a running sum of these changes over the cutoffs of each sale
     month (a few dozen rows) gives the known figure.
     """
-    versions = star.fact.where(F.col("sales_key").isNotNull()).groupBy("sales_key", "loaded_at").agg(
-        F.max("sales_amount").alias("_sales"), F.max("date_key").alias("_date_key"))
+    # One shuffle by sales key serves both the copy removal and the per-key window.
+    versions = star.fact.where(F.col("sales_key").isNotNull()).repartition("sales_key") \
+        .groupBy("sales_key", "loaded_at").agg(
+            F.max("sales_amount").alias("_sales"), F.max("date_key").alias("_date_key"))
     by_key = Window.partitionBy("sales_key").orderBy("loaded_at")
     cutoff = F.add_months(F.trunc(utc_date(F.col("loaded_at")), "month"), 1)
     with_next = versions.select(
