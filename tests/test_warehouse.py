@@ -136,3 +136,22 @@ def test_store_keeps_versions_and_never_drops_managed_tables(spark, tmp_path):
     with pytest.raises(ValueError, match="managed"):
         store.save(df, "managed_one")
     assert spark.table("guarded.managed_one").count() == 1
+
+
+@pytest.mark.parametrize("split", ["by_file", "by_month_parity_reversed", "single"])
+def test_summary_refresh_any_split_equals_rebuild(spark, tmp_path, split):
+    web = conform_web(web_staging(spark, dataset("odd")))
+    fact = web.fact
+    if split == "by_file":
+        loads = [fact.where(F.pmod(F.xxhash64("source_file"), F.lit(3)) == i) for i in range(3)]
+    elif split == "by_month_parity_reversed":
+        parity = F.pmod(F.month("loaded_at"), F.lit(2))
+        loads = [fact.where(parity == 1), fact.where(parity == 0)]
+    else:
+        loads = [fact]
+    table = warehouse.summary_table(spark, str(tmp_path / "summary"))
+    for load in loads:
+        warehouse.refresh_summary(web, load, table)
+    stored = table.read()
+    assert_same_rows(stored.select("year", "month", "category", "row_count", "qty", "sales", "cost", "profit"),
+                     dataset("odd"), warehouse.MONTHLY_CATEGORY_SUMMARY_SQL)
