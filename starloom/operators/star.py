@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.fs import total_size
+
 
 @dataclass(frozen=True)
 class Dim:
@@ -30,13 +32,31 @@ class Dim:
 
     ``fact_key`` is a fact column or expression, ``dim_key`` the dimension's
     key column or expression, and ``columns`` maps output names to dimension
-    columns or expressions.
+    columns or expressions.  With ``broadcast_limit`` (bytes) the dimension is
+    broadcast when the files it reads total at most that many bytes, and joined
+    the ordinary way otherwise; without it Spark's own size threshold decides.
     """
 
     df: DataFrame
     fact_key: str | Column
     dim_key: str | Column
     columns: Mapping[str, str | Column] = field(default_factory=dict)
+    broadcast_limit: int | None = None
+
+
+def fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
+    """Whether the files ``df`` reads total at most ``limit_bytes``.
+
+    The files are an upper bound of what a projection of them holds, so a
+    dimension that passes is safe to send to every executor.  The limit counts
+    stored (compressed) bytes; held in memory a table takes several times that,
+    so choose it with room to spare.  A DataFrame that reads no files (built in
+    memory) does not pass.
+    """
+    files = df.inputFiles()
+    if not files:
+        return False
+    return total_size(df.sparkSession, list(files)) <= limit_bytes
 
 
 def _as_col(c: str | Column) -> Column:
@@ -64,5 +84,7 @@ def star_join(fact: DataFrame, dims: Sequence[Dim], how: str = "inner",
         pk = f"_pk{i}"
         side = d.df.select(_as_col(d.dim_key).alias(pk),
                            *[_as_col(src).alias(name) for name, src in d.columns.items()])
+        if d.broadcast_limit is not None and fits_broadcast(d.df, d.broadcast_limit):
+            side = F.broadcast(side)
         out = out.join(side, F.col(fk) == F.col(pk), how).drop(pk)
     return out.select(*keep, *dim_cols)

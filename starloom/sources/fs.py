@@ -38,3 +38,13 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
     if text:
         out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Total bytes of the given files (folders counted with their contents)."""
+    total = 0
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total

@@ -176,3 +176,22 @@ def test_range_partitioned_positions_match_window(spark):
     got_rank = rank_within(df, ["g"], "v", "id", "r", num_partitions=5)
     want_rank = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert sorted(map(tuple, got_rank.collect()), key=str) == sorted(map(tuple, want_rank.collect()), key=str)
+
+
+def test_checked_broadcast_follows_the_size_limit(spark, tmp_path):
+    from starloom.operators.star import fits_broadcast
+    dim_path = str(tmp_path / "dim")
+    spark.createDataFrame([(i, f"n{i}") for i in range(100)], "k int, name string").write.parquet(dim_path)
+    dim = spark.read.parquet(dim_path)
+    fact = spark.range(1000).select((F.col("id") % 100).cast("int").alias("k"))
+    assert fits_broadcast(dim, 10_000_000) and not fits_broadcast(dim, 10)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = star_join(fact, [Dim(dim, "k", "k", {"name": "name"}, broadcast_limit=10_000_000)])
+        big = star_join(fact, [Dim(dim, "k", "k", {"name": "name"}, broadcast_limit=10)])
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
+        assert small.count() == big.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
