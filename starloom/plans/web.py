@@ -53,8 +53,13 @@ def _product(star: WebStar, **columns: str | Column) -> Dim:
     return Dim(star.product, "product_key", "product_key", columns)
 
 
+# Stored size up to which the fixed dimensions (calendar, promotions, channels; they
+# do not grow with the facts) are broadcast even where automatic broadcasting is off.
+FIXED_DIMENSION_LIMIT = 64 * 1024 * 1024
+
+
 def _date(star: WebStar, **columns: str | Column) -> Dim:
-    return Dim(star.date, "date_key", "date_key", columns)
+    return Dim(star.date, "date_key", "date_key", columns, broadcast_limit=FIXED_DIMENSION_LIMIT)
 
 
 def _region_category_year(star: WebStar, fact_columns: list[str]) -> DataFrame:
@@ -328,8 +333,8 @@ def promotion_window_check(star: WebStar) -> DataFrame:
     per_key = star.fact.where(F.col("promotion_key").isNotNull()) \
         .groupBy("promotion_key", "date_key").agg(F.count(F.lit(1)).alias("_n"))
     joined = star_join(per_key, [Dim(star.promotion, "promotion_key", "promotion_key", {
-        "promo_code": "promo_code", "_start": "start_date_key", "_end": "end_date_key"})],
-        fact_columns=["promotion_key", "date_key", "_n"])
+        "promo_code": "promo_code", "_start": "start_date_key", "_end": "end_date_key"},
+        broadcast_limit=FIXED_DIMENSION_LIMIT)], fact_columns=["promotion_key", "date_key", "_n"])
     unjudged = F.col("date_key").isNull() | F.col("_start").isNull() | F.col("_end").isNull()
     inside = F.col("date_key").between(F.col("_start"), F.col("_end"))
     return joined.groupBy("promotion_key", "promo_code").agg(
@@ -420,8 +425,8 @@ FROM agg
 def channel_sales_summary(star: WebStar) -> DataFrame:
     """Lines, distinct orders, sales and mean order value per channel type and device type."""
     joined = star_join(star.fact, [Dim(star.channel, "web_channel_key", "web_channel_key", {
-        "channel_type": "channel_type", "device_type": "device_type"})],
-        fact_columns=["order_number", "sales_amount"])
+        "channel_type": "channel_type", "device_type": "device_type"},
+        broadcast_limit=FIXED_DIMENSION_LIMIT)], fact_columns=["order_number", "sales_amount"])
     out = distinct_count_by(joined, ["channel_type", "device_type"], "order_number", "order_count",
                             extra=[("line_count", "sum", F.lit(1)),
                                    ("sales", "sum", F.col("sales_amount"))])
