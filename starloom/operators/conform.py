@@ -54,12 +54,6 @@ class ConformSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
-    def rule_of(self, name: str) -> ColumnRule:
-        for c in self.columns:
-            if c.name == name:
-                return c
-        raise KeyError(name)
-
 
 def rule_expression(rule: ColumnRule, raw: Column, typed: dict[str, Column] | None = None) -> Column:
     """The typed expression for one column of a spec."""
