@@ -58,6 +58,12 @@ JOBS = [
     lambda s, f: quality.staging_quality_report(web_staging(s, f)),
     lambda s, f: quality.orphan_fact_keys(web_star(s, f), retail_star(s, f)),
     lambda s, f: warehouse.sales_wide(web_star(s, f)),
+    lambda s, f: web.promotion_lift(web_star(s, f)),
+    lambda s, f: web.correction_impact(web_star(s, f)),
+    lambda s, f: web.late_data_restatement(web_star(s, f)),
+    lambda s, f: retail.product_abc_classes(retail_star(s, f)),
+    lambda s, f: retail.customer_cohort_retention(retail_star(s, f)),
+    lambda s, f: retail.product_units_rank(retail_star(s, f)),
 ]
 
 
