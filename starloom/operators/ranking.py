@@ -34,12 +34,13 @@ def cumulative_within(df: DataFrame, group: Sequence[str], order: Sequence[Colum
 
     ``order`` must make the order total (end it with a unique key).
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     amount = value if value is not None else F.lit(1)
-    group_cols = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(n, *[c.asc() for c in group_cols], *order) \
-               .withColumn(_PART, F.spark_partition_id()).withColumn("_amount", amount)
+    sort_keys = [*[F.col(g).asc() for g in group], *order]
+    # Without an explicit count, adaptive execution sizes the range partitions and
+    # may merge neighbours; merged partitions stay contiguous, so offsets still add up.
+    ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
+              else df.repartitionByRange(*sort_keys))
+    ranged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn("_amount", amount)
     running = Window.partitionBy(_PART, *group).orderBy(*order) \
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn(_LOCAL, F.sum("_amount").over(running))

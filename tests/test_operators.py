@@ -195,3 +195,20 @@ def test_checked_broadcast_follows_the_size_limit(spark, tmp_path):
         assert small.count() == big.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_positions_with_adaptively_sized_ranges(spark):
+    from pyspark.sql import Window
+    from starloom.operators.ranking import positions_within
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        # Made-up rows: one group far larger than the others.
+        rows = [("hot", i, float(i % 11)) for i in range(2000)] + [("cold", 5000 + i, 1.0) for i in range(5)]
+        df = spark.createDataFrame(rows, "g string, id int, v double")
+        order = [F.col("v").desc(), F.col("id").asc()]
+        got = positions_within(df, ["g"], order, "pos")
+        want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
