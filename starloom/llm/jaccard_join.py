@@ -274,6 +274,19 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def keep_one_per_group(docs: DataFrame, folder: str, percent: int = 80, words: int = 5) -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest doc_id stays.
+
+    Of several rows with one id, one stays. Documents without words or without an id all stay.
+    """
+    groups = stored(near_copy_groups(docs, folder, percent, words), f"{folder}/documents").filter("doc_id is not null")
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    copies = groups.filter("doc_id <> component_id").select("doc_id")
+    single = docs.join(copies.union(repeated).distinct(), "doc_id", "left_anti")
+    merged = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.union(merged).select(docs.columns)
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among the documents of a dataset folder: three-word shingles, similarity 0.9."""
     return near_copy_groups(read_table(spark, folder, "documents"), run_folder(spark, "near_copies"), percent=90, words=3)
