@@ -19,6 +19,8 @@ from starloom.llm.words import TextBlock, byte_class, ragged_positions, span_has
 
 #: Words remembered by one Python worker; the memory is emptied when it is full.
 MAX_WORDS = 600_000
+#: Text bytes encoded together; more text shares more words.
+ENCODE_BYTES = 2 << 20
 #: Words joined into one string per call into the library.
 WORDS_PER_CALL = 64
 

@@ -4,21 +4,23 @@ Two documents link when the sets of their shingles are similar enough. The join
 links without comparing all documents:
 
 * Texts with equal sets are one class from the start.
-* Shingles are ordered from rare to frequent. Two similar sets share one of their first
-  few shingles, so only those prefixes meet.
+* Shingles are ordered from rare to frequent. Two similar sets share one of their first few
+  shingles, so only those prefixes meet.
 * Pairs that meet are dropped when their sizes, the places of the shared shingle, or the
-  sizes of their parts by hash range show that they cannot share enough.
+  sizes of their parts show that they cannot share enough.
 * What is left is compared in full, once per pair.
 
-A shingle that many classes share does not bring all their pairs together at once. First
-each is compared with one of them; only those that stay in different components are then
-compared with each other.
+A shingle that many classes share does not bring all their pairs together at once. In a few
+rounds each is compared with one of them; only those that stay in different components are
+then compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +32,21 @@ from starloom.llm.words import NOT_SPACE, TextBlock, lower_word_hashes, mix, tex
 from starloom.sources.shared import run_folder
 from starloom.sources.tables import read_table
 
-#: Shingle frequencies are counted by the first bits of their hashes: 2 ** 20 counters of 4 bytes,
-#: whatever the size of the corpus. They only decide the order, never the result.
+#: Words and shingles are each counted by the first bits of their hashes: 2 ** 20 counters of 4 bytes,
+#: whatever the size of the corpus. The smaller of a shingle's count and its rarest word's limits how
+#: many texts hold it. Counts only decide the order, never the result.
 COUNTER_BITS = 20
 #: Counters travel in this many parts, so that tasks can add them up side by side.
 COUNTER_PARTS = 16
-_LOW_BITS = np.uint64(64 - COUNTER_BITS)
+_COUNTER_SHIFT = np.uint64(64 - COUNTER_BITS)
+#: Rounds in which each set is compared with one other per shared shingle.
+LEADER_ROUNDS = 2
 _MULTIPLIERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
-#: Ranges of the suffix filter, each a byte of one long.
-_RANGES = 8
+#: Ids of documents to compare are broadcast up to this many (16 bytes each), and joined by a shuffle beyond.
+MAX_BROADCAST_ROWS = 1_000_000
+#: Parts of the suffix filter. Where the sizes of two sets' parts differ in parity, the sets differ.
+PARTS = 256
+_PARITY = [f"parity_{k}" for k in range(PARTS // 64)]
 
 
 @dataclass
@@ -53,6 +61,13 @@ class ShingleSets:
         sums = np.concatenate((np.zeros(1, np.uint64), np.add.accumulate(mix(self.hashes ^ _MULTIPLIERS[0]), dtype=np.uint64)))
         return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]]).view(np.int64)
 
+    def parity(self) -> np.ndarray:
+        """Whether each part of each set has an odd size, as bits of longs."""
+        n = len(self.bounds) - 1
+        part = np.repeat(np.arange(n), np.diff(self.bounds)) * PARTS + (self.hashes & np.uint64(PARTS - 1)).astype(np.int64)
+        odd = np.bincount(part, minlength=n * PARTS).astype(np.uint8) & 1
+        return np.packbits(odd.reshape(n, PARTS), axis=1).view(np.int64)
+
 
 def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> ShingleSets:
     for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
@@ -63,8 +78,12 @@ def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> ShingleSets:
     return ShingleSets(hashes[new], np.concatenate((np.zeros(1, np.int64), np.cumsum(new)))[bounds])
 
 
-def shingle_sets(block: TextBlock, words: int) -> ShingleSets:
-    """The shingles of so many words of each text; a text with fewer words is one shingle."""
+def shingle_sets(block: TextBlock, words: int, frequency: np.ndarray | None = None) -> ShingleSets:
+    """The shingles of so many words of each text; a text with fewer words is one shingle.
+
+    With frequencies (of words, then of shingles, by the first bits of their hashes, on a scale
+    up to 255) the first byte of a shingle's hash is its own, so rare shingles come first.
+    """
     hashes, bounds = lower_word_hashes(block, NOT_SPACE)
     counts = np.diff(bounds)
     shingles = np.zeros(len(hashes), np.uint64)
@@ -77,28 +96,40 @@ def shingle_sets(block: TextBlock, words: int) -> ShingleSets:
         keeps[first] = True
         shingles[first] = np.add.reduce(mix(hashes[first:last] * (_MULTIPLIERS[1] + np.arange(2, 2 * (last - first) + 2, 2, dtype=np.uint64))))
     kept = np.concatenate((np.zeros(1, np.int64), np.cumsum(keeps)))[bounds]
-    return _distinct(mix(shingles[keeps]), kept)
+    shingles = mix(shingles[keeps])
+    if frequency is not None:
+        of_word = frequency[(hashes >> _COUNTER_SHIFT).astype(np.int64)]
+        rarest = of_word.copy()
+        for k in range(1, words):
+            np.minimum(rarest[: len(hashes) - k], of_word[k:], out=rarest[: max(len(hashes) - k, 0)])
+        short = np.repeat(counts < words, counts)
+        rarest[short] = 0
+        own = frequency[(shingles >> _COUNTER_SHIFT).astype(np.int64) + (1 << COUNTER_BITS)]
+        shingles = (np.minimum(rarest[keeps], own).astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
+    return _distinct(shingles, kept)
 
 
 def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per document, and the task's shingle counters in a few rows at the end."""
+    """One row per document, and the task's counters in a few rows at the end."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
-        names = ["doc_id", "n_shingles", "set_id", "part", "counts"]
+        counters = np.zeros(2 << COUNTER_BITS, np.uint32)
+        names = ["doc_id", "n_shingles", "set_id", *_PARITY, "part", "counts"]
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 sets = shingle_sets(block, words)
                 sizes = np.diff(sets.bounds)
-                counters += np.bincount(sets.hashes >> _LOW_BITS, minlength=len(counters)).astype(np.uint32)
+                hashes, _ = lower_word_hashes(block, NOT_SPACE)
+                np.add.at(counters, (hashes >> _COUNTER_SHIFT).astype(np.int64), 1)
+                np.add.at(counters, (sets.hashes >> _COUNTER_SHIFT).astype(np.int64) + (1 << COUNTER_BITS), 1)
                 n = len(block)
                 doc_ids = batch.column(0).slice(block.first, n)
                 set_ids = pa.array(sets.ids(), mask=(sizes == 0) | np.asarray(doc_ids.is_null()))
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids, pa.array(sizes, pa.int64()), set_ids, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
+                    [doc_ids, pa.array(sizes, pa.int64()), set_ids, *map(pa.array, sets.parity().T), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
         if counters.any():
             n = COUNTER_PARTS
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()),
+                [*[pa.nulls(n, pa.int64())] * (3 + len(_PARITY)), pa.array(range(n), pa.int32()),
                  pa.array([part.tobytes() for part in np.split(counters, n)])], names=names)
     return describe
 
@@ -112,30 +143,24 @@ def _add_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()])], names=["part", "counts"])
 
 
-def _rare_first(described: DataFrame) -> np.ndarray:
-    """For each value of a hash's first bits the value that puts rare shingles first: an exact renaming."""
+def _frequencies(described: DataFrame) -> np.ndarray:
+    """The added counters on a logarithmic scale of 0 to 255."""
     rows = (described.filter("part is not null").select("part", "counts").repartition(COUNTER_PARTS, "part")
             .mapInArrow(_add_counters, "part int, counts binary").collect())
-    counts = np.concatenate([np.frombuffer(r.counts, np.uint64) for r in sorted(rows)]) if rows else np.zeros(1 << COUNTER_BITS)
-    rank = np.empty(len(counts), np.uint64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-    return rank
-
-
-def _renamed(sets: ShingleSets, rank: np.ndarray) -> ShingleSets:
-    low = sets.hashes & np.uint64((1 << int(_LOW_BITS)) - 1)
-    return _distinct((rank[(sets.hashes >> _LOW_BITS).astype(np.int64)] << _LOW_BITS) | low, sets.bounds)
+    if not rows:
+        return np.zeros(2 << COUNTER_BITS, np.uint8)
+    counts = np.concatenate([np.frombuffer(r.counts, np.uint64) for r in sorted(rows)])
+    return np.minimum(np.log2(counts + 1.0) * 8, 255).astype(np.uint8)
 
 
-def _prefixes(words: int, percent: int, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The first shingles of each set that is new to the task: shingle, set_id, n, place, ranges."""
+def _prefixes(words: int, percent: int, frequencies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of each set that is new to the task: shingle, set_id, n, place."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                plain = shingle_sets(block, words)
-                ids = plain.ids()
-                sets = _renamed(plain, ranks.value)
+                ids = shingle_sets(block, words).ids()
+                sets = shingle_sets(block, words, frequencies.value)
                 sizes = np.diff(sets.bounds)
                 new = np.zeros(len(ids), bool)
                 for i, key in enumerate(ids.tolist()):
@@ -145,44 +170,36 @@ def _prefixes(words: int, percent: int, ranks) -> Callable[[Iterator[pa.RecordBa
                 lengths = np.where(new & (sizes > 0), sizes - -(-percent * sizes // 100) + 1, 0)
                 owner = np.repeat(np.arange(len(ids)), lengths)
                 place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                spread = (sets.hashes >> np.uint64(20)).astype(np.int64) % _RANGES
-                counts = np.bincount(np.repeat(np.arange(len(ids)), sizes) * _RANGES + spread, minlength=len(ids) * _RANGES)
-                counts = -(-counts.reshape(-1, _RANGES) // _unit(sizes)[:, None])
-                ranges = np.minimum(counts, 255).astype(np.uint8).view("<i8")[:, 0]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(sets.hashes[sets.bounds[owner] + place].view(np.int64)), pa.array(ids[owner]),
-                     pa.array(sizes[owner].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(ranges[owner])],
-                    names=["shingle", "set_id", "n", "place", "ranges"])
+                     pa.array(sizes[owner].astype(np.int32)), pa.array(place.astype(np.int32))],
+                    names=["shingle", "set_id", "n", "place"])
     return prefixes
 
 
-def _unit(n):
-    """Range sizes are kept in multiples of this, so that an eighth of any set fits a byte."""
-    return n // 1000 + 1
-
-
 def _may_share_enough(percent: int) -> Column:
-    """Length and positional filter for rows x and y that share a shingle."""
+    """Length, positional and suffix filter for rows x and y that share a shingle.
+
+    Parts of different parity hold at least one shingle each that the sets do not share.
+    """
     both = F.col("x.n").cast("long") + F.col("y.n")
+    differing = reduce(add, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _PARITY))
     most = (F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))).cast("long")
     return ((100 * F.least("x.n", "y.n").cast("long") >= percent * F.greatest("x.n", "y.n").cast("long"))
-            & ((100 + percent) * most >= percent * both))
+            & ((100 + percent) * most >= percent * both)
+            & ((100 + percent) * differing.cast("long") <= (100 - percent) * both))
 
 
-def _ranges_allow(percent: int) -> Column:
-    """Suffix filter: sets share at most the smaller part of each hash range."""
-    part = lambda side, k: F.shiftrightunsigned(f"{side}_ranges", 8 * k).bitwiseAND(F.lit(255)) * (F.floor(F.col(f"{side}_n") / 1000) + 1)
-    most = sum((F.least(part("a", k), part("b", k)) for k in range(1, _RANGES)), F.least(part("a", 0), part("b", 0)))
-    return (100 + percent) * most >= percent * (F.col("a_n").cast("long") + F.col("b_n"))
+def _members_may_share_enough(percent: int) -> Column:
+    """The length and positional filters for the best case of any members of components p and q."""
+    most = (F.least("p.place", "q.place") + F.least("p.rest", "q.rest")).cast("long")
+    return ((100 * F.least("p.most", "q.most").cast("long") >= percent * F.greatest("p.least", "q.least").cast("long"))
+            & ((100 + percent) * most >= percent * (F.col("p.least").cast("long") + F.col("q.least"))))
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs a < b of rows x and y that met, after the suffix filter."""
-    swap = F.col("x.set_id") > F.col("y.set_id")
-    side = lambda first, second, name: [F.when(swap, F.col(f"{first}.{c}")).otherwise(F.col(f"{second}.{c}")).alias(f"{name}_{c}")
-                                        for c in ("set_id", "n", "ranges")]
-    return (met.select(*side("y", "x", "a"), *side("x", "y", "b")).distinct().filter(_ranges_allow(percent))
-            .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")))
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs a < b of rows x and y that met."""
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
 def _contents(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -213,6 +230,14 @@ def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return compare
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with their components, without the shingles that one component has to itself."""
+    placed = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return placed.join(split.select("shingle"), "shingle")
+
+
 def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int = 5,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links).
@@ -223,48 +248,64 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
     component. Intermediate tables go to the folder, which must be new and on shared storage.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    described = stored(texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id long, part int, counts binary"),
+    described = stored(texts.mapInArrow(_describe(words), f"doc_id long, n_shingles long, set_id long, {', '.join(c + ' long' for c in _PARITY)}, part int, counts binary"),
                        f"{folder}/described")
-    ranks = docs.sparkSession.sparkContext.broadcast(_rare_first(described))
+    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(described))
     documents = described.filter("part is null").select("doc_id", "n_shingles", "set_id")
 
     prefixes = stored(texts.filter("doc_id is not null").select("text").mapInArrow(
-        _prefixes(words, percent, ranks), "shingle long, set_id long, n int, place int, ranges long"), f"{folder}/prefixes")
-    shared = (prefixes.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("other"))
-              .filter("leader <> other").drop("other"))
-    members = stored(prefixes.join(shared, "shingle").distinct(), f"{folder}/members")
-
-    wanted = documents.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    contents = stored(texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        _contents(words), "set_id long, shingles binary").dropDuplicates(["set_id"]), f"{folder}/contents")
-
-    def links(pairs: DataFrame) -> DataFrame:
+        _prefixes(words, percent, frequencies), "shingle long, set_id long, n int, place int"), f"{folder}/prefixes")
+    shared = (prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+              .filter("low <> high").select("shingle"))
+    parities = described.filter("set_id is not null").select("set_id", *_PARITY).dropDuplicates(["set_id"])
+    members = stored(prefixes.join(shared, "shingle").distinct().join(parities, "set_id"), f"{folder}/members")
+
+    def links(pairs: DataFrame, step: str) -> DataFrame:
+        """The pairs whose sets, read again from the texts of just these documents, are similar enough."""
+        sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = stored(documents.join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), f"{folder}/{step}_wanted")
+        small = wanted.count() <= MAX_BROADCAST_ROWS
+        contents = stored(texts.join(F.broadcast(wanted) if small else wanted, "doc_id").select("set_id", "text").mapInArrow(
+            _contents(words), "set_id long, shingles binary"), f"{folder}/{step}_contents")
         first = contents.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_shingles"))
         second = contents.select(F.col("set_id").alias("b"), F.col("shingles").alias("b_shingles"))
-        return (pairs.join(first, "a").join(second, "b").select("a", "b", "a_shingles", "b_shingles")
-                .mapInArrow(_compare(percent), "a long, b long"))
+        compared = pairs.join(first, "a").join(second, "b").select("a", "b", "a_shingles", "b_shingles")
+        return stored(compared.mapInArrow(_compare(percent), "a long, b long"), f"{folder}/{step}_links")
 
     meet = _may_share_enough(percent)
-    leaders = members.filter("set_id = leader")
-    with_leader = members.filter("set_id <> leader").alias("x").join(
-        leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & meet)
-    tried = stored(_pairs(with_leader, percent), f"{folder}/tried")
-    edges = stored(links(tried), f"{folder}/edges")
-    groups = connected_components(edges, f"{folder}/groups")
-
-    # Sets that share a shingle but not a component: pairs of components first, then their members.
-    placed = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
-    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    apart = stored(placed.join(split.select("shingle"), "shingle"), f"{folder}/apart")
-    present = apart.select("shingle", "component").distinct()
-    across = (present.alias("p").join(present.alias("q"), (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.component") < F.col("q.component")))
+    apart = members.withColumn("component", F.col("set_id"))
+    tried = edges = None
+    for turn in range(LEADER_ROUNDS):
+        # The leaders of a round are those with the smallest hashes, so rounds have different ones.
+        apart = apart.withColumn("hash", F.xxhash64("set_id", F.lit(turn)))
+        leaders = apart.join(apart.groupBy("shingle").agg(F.min("hash").alias("hash")), ["shingle", "hash"])
+        met = apart.alias("x").join(leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                    & (F.col("x.component") != F.col("y.component")) & meet)
+        pairs = _pairs(met)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, f"{folder}/pairs_{turn}")
+        found = links(pairs, f"leader_{turn}")
+        tried, edges = (tried.union(pairs), edges.union(found)) if tried else (pairs, found)
+        groups = connected_components(edges, f"{folder}/groups_{turn}")
+        apart = stored(_apart(members, groups), f"{folder}/apart_{turn}")
+
+    # Sets that still share a shingle but not a component. Those alone in their component meet
+    # directly; of larger components, first the components meet and then their members.
+    rest = F.col("n") - F.col("place")
+    present = apart.groupBy("shingle", "component").agg(
+        F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most"), F.max("place").alias("place"), F.max(rest).alias("rest"))
+    alone = apart.join(present.filter("size = 1").select("shingle", "component"), ["shingle", "component"])
+    same = F.col("x.shingle") == F.col("y.shingle")
+    met = alone.alias("x").join(alone.alias("y"), same & (F.col("x.component") < F.col("y.component")) & meet)
+    across = (present.filter("size > 1").alias("p")
+              .join(present.alias("q"), (F.col("p.shingle") == F.col("q.shingle")) & _members_may_share_enough(percent)
+                    & ((F.col("q.size") == 1) | (F.col("p.component") < F.col("q.component"))))
               .select("p.shingle", F.col("p.component").alias("one"), F.col("q.component").alias("two")))
-    met = (across.alias("c")
-           .join(apart.alias("x"), (F.col("c.shingle") == F.col("x.shingle")) & (F.col("c.one") == F.col("x.component")))
-           .join(apart.alias("y"), (F.col("c.shingle") == F.col("y.shingle")) & (F.col("c.two") == F.col("y.component")) & meet))
-    later = links(_pairs(met, percent).join(tried, ["a", "b"], "left_anti"))
-    groups = connected_components(stored(edges.union(later), f"{folder}/all_edges"), f"{folder}/all_groups")
+    met_across = (across.alias("c")
+                  .join(apart.alias("x"), (F.col("c.shingle") == F.col("x.shingle")) & (F.col("c.one") == F.col("x.component")))
+                  .join(apart.alias("y"), (F.col("c.shingle") == F.col("y.shingle")) & (F.col("c.two") == F.col("y.component")) & meet))
+    untried = _pairs(met).union(_pairs(met_across)).distinct().join(tried, ["a", "b"], "left_anti")
+    later = links(stored(untried, f"{folder}/untried"), "other")
+    groups = connected_components(edges.union(later), f"{folder}/all_groups")
 
     classes = documents.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -55,9 +55,10 @@ def features(block: TextBlock, recorded: np.ndarray) -> Features:
     key, counts = np.unique(key, return_counts=True)
     text, value = key // WORD_COLUMNS, np.log1p(counts)
     norm = np.sqrt(np.bincount(text, value * value, minlength=n))
-    owner = np.repeat(np.arange(n), sizes)
-    per_byte = 1 / np.maximum(sizes, 1)
-    columns = [np.bincount(owner[table[block.data]], minlength=n) * per_byte * 4 for table in _SHARES]
+    columns = []
+    for table in _SHARES:
+        seen = np.concatenate((np.zeros(1, np.int32), np.cumsum(table[block.data], dtype=np.int32)))
+        columns.append(np.diff(seen[block.offsets]) / np.maximum(sizes, 1) * 4)
     distinct = np.bincount(text, minlength=n) / np.maximum(np.minimum(words, WORD_COLUMNS), 1)
     columns += [np.log1p(sizes) / 10, np.log1p(recorded) / 10, distinct, sizes / np.maximum(words, 1) / 20]
     dense = np.minimum(np.stack(columns, axis=1), 4.0)

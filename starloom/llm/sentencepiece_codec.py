@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from starloom.llm.encoder import WordEncoder
+from starloom.llm.encoder import ENCODE_BYTES, WordEncoder
 from starloom.llm.words import TextBlock, ragged_positions, text_blocks
 from starloom.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def _encoder(model: bytes, text_column: str) -> Callable[[Iterator[pa.RecordBatc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, to_check = codec_for(model), PARITY_TEXTS
         for batch in batches:
-            for block in text_blocks(batch.column(text_column)):
+            for block in text_blocks(batch.column(text_column), ENCODE_BYTES):
                 ids, bounds = codec.encode(block)
                 codec.check_parity(block, ids, bounds, to_check)
                 to_check = max(0, to_check - len(block))

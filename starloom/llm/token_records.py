@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.checksums import crc32c, masked
-from starloom.llm.encoder import encoder_for
+from starloom.llm.encoder import ENCODE_BYTES, encoder_for
 from starloom.llm.words import ragged_positions, text_blocks
 from starloom.sources.shared import run_folder
 from starloom.sources.tables import read_table
@@ -73,7 +73,7 @@ def _writer(folder: str, tokenizer: str, end_id: int | None) -> Callable[[Iterat
         name = f"part-{shard:06d}-{uuid.uuid4().hex}.tfrecord"
         try:
             for batch in batches:
-                for block in text_blocks(batch.column(1)):
+                for block in text_blocks(batch.column(1), ENCODE_BYTES):
                     if out is None:
                         files.create_dir(base, recursive=True)
                         out = files.open_output_stream(f"{base}/{name}")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in blocks of about this many bytes, whatever the batch size.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
