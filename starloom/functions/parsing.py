@@ -20,17 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal number grammar accepted by the lenient and strict parsers.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Decimal number grammar accepted by the lenient and strict parsers.  Patterns end in \\z,
+# since $ would also match before a line break at the end of the text.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Plain integer text: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Text values that mean "true" in a free-text flag, compared after lower-casing.
 TRUTHY_TOKENS = ("1", "true", "t", "y", "yes")
 
 # ISO calendar date as text.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _INT_TYPES = {"int": "int", "integer": "int", "bigint": "bigint", "long": "bigint",
               "smallint": "smallint", "tinyint": "tinyint"}
@@ -124,4 +125,4 @@ def truthy_flag(c: Column | str) -> Column:
 def date_from_key(c: Column | str) -> Column:
     """A ``yyyyMMdd`` integer date key as a date; NULL when it is not a valid calendar day."""
     t = _col(c).cast("string")
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))

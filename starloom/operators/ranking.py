@@ -11,8 +11,10 @@ and the result is offset + local running sum.  Every step is spread evenly
 over the tasks; the only grouped window runs over the slice totals, at most
 one row per partition and group.
 
-Range boundaries come from Spark's deterministic sampling, so a recomputed
-task after a lost executor rebuilds the same slices.
+The ranged rows are checkpointed to the shared folder, so both sides of the
+offset join see the same slices.  Were they planned separately, each side could
+sample boundaries of its own, and rows would miss their slice or get the offset
+of another one.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.shared import shared_dir
+
 _PART = "_range_part"
 _LOCAL = "_local_pos"
 _OFFSET = "_slice_offset"
@@ -40,7 +44,8 @@ def cumulative_within(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     # may merge neighbours; merged partitions stay contiguous, so offsets still add up.
     ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
               else df.repartitionByRange(*sort_keys))
-    ranged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn("_amount", amount)
+    shared_dir(df.sparkSession)
+    ranged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn("_amount", amount).checkpoint()
     running = Window.partitionBy(_PART, *group).orderBy(*order) \
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn(_LOCAL, F.sum("_amount").over(running))

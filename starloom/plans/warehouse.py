@@ -9,6 +9,7 @@ dataset folder and stores under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -167,19 +168,43 @@ def refresh_summary(web: WebStar, load: DataFrame, table: KeyedTable,
         delta.unpersist()
 
 
-def summary_incremental_refresh(web: WebStar, table: KeyedTable, load_column: str = "load_year") -> DataFrame:
-    """Apply the fact as a sequence of loads (one per year of ``loaded_at``) to a stored summary.
+def _arrivals(fact: DataFrame) -> DataFrame:
+    """Per load file and arrival day the latest arrival time."""
+    return (fact.groupBy("source_file", F.to_date("loaded_at").alias("day"))
+            .agg(F.max("loaded_at").alias("upto")))
 
-    Load i is written as table version i, so rerunning the sequence after a
-    stop skips the loads already applied.  The final stored summary equals a
-    full rebuild.
+
+def summary_incremental_refresh(web: WebStar, table: KeyedTable) -> DataFrame:
+    """Add the fact rows that arrived since the last refresh to the stored summary, and return it.
+
+    Beside each version of the summary stands a log of what it holds: per load file and
+    arrival day the latest arrival time.  Rows of a file and day not in the log, or later than
+    its time, are new, however old the sales year.  A log counts only once its summary version
+    has committed, so a refresh that stops midway is done again in full.  The stored summary
+    always equals a rebuild.
     """
-    fact = web.fact.withColumn(load_column, F.year("loaded_at"))
-    loads = sorted(r[0] for r in fact.select(load_column).distinct().collect() if r[0] is not None)
-    parts = [fact.where(F.col(load_column) == value) for value in loads]
-    parts.append(fact.where(F.col(load_column).isNull()))
-    for i, part in enumerate(parts, start=1):
-        refresh_summary(web, part.drop(load_column), table, table_version=i)
+    spark, current = table.spark, table.current_version()
+    log = f"{table.path}/_loads"
+    now = _arrivals(web.fact)
+    fresh = web.fact
+    if current is not None:
+        applied = spark.read.parquet(f"{log}/version={current}")
+        changed, first, undated = now.exceptAll(applied).agg(
+            F.count("*"), F.min("day"), F.count_if(F.col("day").isNull())).first()
+        if changed:
+            if not undated:
+                # A plain bound on a stored column, so the scan can skip row groups.
+                fresh = fresh.where(F.col("loaded_at") >= F.lit(first))
+            known = applied.select(F.col("source_file").alias("_file"), F.col("day").alias("_day"), "upto",
+                                   F.lit(True).alias("_known"))
+            fresh = fresh.join(known, F.col("source_file").eqNullSafe(F.col("_file"))
+                               & F.to_date("loaded_at").eqNullSafe(F.col("_day")), "left") \
+                .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("upto"))) \
+                .drop("_file", "_day", "upto", "_known")
+    if current is None or changed:
+        version = (current or 0) + 1
+        now.write.mode("overwrite").parquet(f"{log}/version={version}")
+        refresh_summary(web, fresh, table, table_version=version)
     stored = table.read()
     out = stored if stored is not None else summarize_month_category(web).limit(0)
     return out.select(*SUMMARY_KEYS, "row_count", "qty", "sales", "cost", "profit").orderBy(*SUMMARY_KEYS)
@@ -314,7 +339,8 @@ def fact_upsert_latest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    import uuid
     web = conform_web(web_staging(spark, folder))
-    path = f"{shared_dir(spark)}/summaries/monthly_category_{uuid.uuid4().hex}"
+    # One summary per dataset folder, so the next run adds only what arrived since.
+    dataset = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark)}/summaries/monthly_category_{dataset}"
     return summary_incremental_refresh(web, summary_table(spark, path))

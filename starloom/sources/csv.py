@@ -21,6 +21,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,7 +127,10 @@ def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool, multi_line:
         if not text.columns:
             return None, None
         types, rows = scan_text(text)
-    except Exception:
+    except (PySparkException, Py4JJavaError) as error:
+        # Only a file whose rows do not parse is reported; any other error fails the load.
+        if "MALFORMED_RECORD" not in str(error):
+            raise
         return None, None
     return (apply_types(text, types) if typed else text), rows
 
@@ -166,10 +171,17 @@ def plain_number_text(c: Column) -> Column:
     a floating-point column.  NaN and infinities keep Spark's spelling.
     """
     s = c.cast("string")
-    fine = s.try_cast("decimal(38,18)").cast("string")
-    coarse = F.concat(s.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
-    exact = F.regexp_replace(F.coalesce(fine, coarse), r"(\.[0-9]*?[0-9])0+$", "$1")
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(exact, s))
+    # Text with an exponent is one digit, a point, more digits and a power of ten; the
+    # digits are kept and only the point moves.
+    pattern = r"^-?([0-9])\.([0-9]+)E(-?[0-9]+)\z"
+    more = F.regexp_replace(F.regexp_extract(s, pattern, 2), "0+\\z", "")
+    digits = F.concat(F.regexp_extract(s, pattern, 1), more)
+    power = F.regexp_extract(s, pattern, 3).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), power - F.length(more)), F.lit(".0"))
+    mixed = F.concat(digits.substr(F.lit(1), power + 1), F.lit("."), digits.substr(power + 2, F.length(digits)))
+    moved = F.when(power < 0, small).when(power >= F.length(more), whole).otherwise(mixed)
+    return F.when(s.rlike(pattern), F.concat(F.when(s.startswith("-"), "-").otherwise(""), moved)).otherwise(s)
 
 
 def to_csv_text(df: DataFrame) -> DataFrame:
@@ -185,8 +197,15 @@ def to_csv_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV at ``path``, replacing earlier output."""
-    to_csv_text(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as headered CSV at ``path``, replacing earlier output.
+
+    A NULL is an empty field.  In a one-column result that would be an empty line, which
+    readers skip, so there a NULL is written as the reader's NULL marker.
+    """
+    options = dict(WRITE_OPTIONS)
+    if len(df.columns) == 1:
+        options["nullValue"] = READ_OPTIONS["nullValue"]
+    to_csv_text(df).write.mode("overwrite").options(**options).csv(path)
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
