@@ -22,6 +22,8 @@ from starloom.sources.fs import exists
 from starloom.sources.shared import run_folder
 from starloom.sources.tables import read_table
 
+_CACHE = "digest binary, n_tokens long, tokenizer string"
+
 
 @lru_cache(maxsize=2)
 def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
@@ -57,12 +59,12 @@ def count_tokens(docs: DataFrame, cache: str, model_file: str, max_tokens: int =
     keyed = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     misses = keyed.groupBy("digest").agg(F.first("text").alias("text"))
     if exists(spark, cache):
-        known = spark.read.parquet(cache).filter(F.col("tokenizer") == version)
+        known = spark.read.schema(_CACHE).parquet(cache).filter(F.col("tokenizer") == version)
         misses = misses.join(known, "digest", "left_anti")
     (misses.mapInArrow(_counter(model), "digest binary, n_tokens long")
      .withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache))
     # A run that was stopped after its append may have left a count twice.
-    counts = spark.read.parquet(cache).filter(F.col("tokenizer") == version) \
+    counts = spark.read.schema(_CACHE).parquet(cache).filter(F.col("tokenizer") == version) \
         .groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
     return (keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")).join(counts, "digest")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit")))
