@@ -35,7 +35,8 @@ class WordEncoder:
     non-empty text is encoded as if one more space stood before it.
     """
 
-    def __init__(self, tokenizer: Tokenizer, space_mark: str, lead_space: bool = False):
+    def __init__(self, tokenizer: Tokenizer, space_mark: str, lead_space: bool = False, max_words: int = MAX_WORDS):
+        self.max_words = max_words
         self.tokenizer = tokenizer
         self.lead_space = lead_space
         size = tokenizer.get_vocab_size(with_added_tokens=True)
@@ -88,7 +89,7 @@ class WordEncoder:
 
     def _rows(self, hashes: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where each word's ids are kept, after encoding those not known yet."""
-        if len(self.known) + len(hashes) > MAX_WORDS:
+        if len(self.known) + len(hashes) > self.max_words:
             self._forget()
         rows = np.array([self.known.get(h, -1) for h in hashes], dtype=np.int64)
         new = np.flatnonzero(rows < 0)

@@ -27,6 +27,8 @@ SPACE = "▁"
 #: Piece types of the model format that stand for text: normal, user-defined, unused.
 _TEXT_TYPES = (1, 4, 5)
 _UNIGRAM, _BPE, _BYTE = 1, 2, 6
+#: Words remembered by one Python worker, which also holds the model itself.
+MAX_WORDS = 250_000
 #: Texts of each task that are also encoded by SentencePiece itself.
 PARITY_TEXTS = 8
 
@@ -81,7 +83,7 @@ class Codec:
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             raise ValueError("the model changes texts before it splits them, so they could not be decoded exactly")
         self.lead_space = rules.add_dummy_prefix
-        self.encoder = WordEncoder(build_tokenizer(proto), SPACE, self.lead_space)
+        self.encoder = WordEncoder(build_tokenizer(proto), SPACE, self.lead_space, MAX_WORDS)
         spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else
                    p.piece.replace(SPACE, " ").encode() if p.type in _TEXT_TYPES else b"" for p in proto.pieces]
         self.lengths = np.array([len(s) for s in spelled], np.int64)
