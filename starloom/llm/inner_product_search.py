@@ -25,6 +25,10 @@ HEAD_VECTORS = 1_000
 #: Queries per pass over the candidates, and candidates per step.
 QUERIES_PER_PASS = 50_000
 STEP = 2_048
+#: Queries that meet a step's candidates together, which bounds the score matrix.
+QUERY_STEP = 1_024
+#: Share of pairs left by the bounds from which one matrix product is cheaper than single scores.
+DENSE_SHARE = 1 / 32
 _ROUNDING = 1e-6
 
 
@@ -78,12 +82,20 @@ class Queries:
             return False
         turned = candidates.codes @ self.rotation
         rest = np.sqrt((turned[:, self.partial :] ** 2).sum(axis=1))
+        for first in range(0, len(live), QUERY_STEP):
+            self._meet_some(live[first : first + QUERY_STEP], worst, candidates, turned, rest)
+        return True
+
+    def _meet_some(self, live: np.ndarray, worst: np.ndarray, candidates: Vectors, turned: np.ndarray, rest: np.ndarray) -> None:
         bound = self.head[live] @ turned[:, : self.partial].T + self.rest[live, None] * rest * (1 + _ROUNDING)
         query, row = np.nonzero(bound >= worst[live, None])
+        if len(query) > DENSE_SHARE * bound.size:
+            scores = (self.vectors.codes[live] @ candidates.codes.T)[query, row]
+        else:
+            scores = np.einsum("ij,ij->i", self.vectors.codes[live[query]], candidates.codes[row])
         query = live[query]
         other = self.vectors.ids[query] != candidates.ids[row]
-        query, row = query[other], row[other]
-        scores = np.einsum("ij,ij->i", self.vectors.codes[query], candidates.codes[row])
+        query, row, scores = query[other], row[other], scores[other]
         touched = np.unique(query)
         every = np.concatenate((np.repeat(touched, self.k), query))
         scores = np.concatenate((self.scores[touched].ravel(), scores))
@@ -92,7 +104,6 @@ class Queries:
         first = np.searchsorted(every[order], touched)
         best = order[first[:, None] + np.arange(self.k)]
         self.scores[touched], self.found[touched] = scores[best], ids[best]
-        return True
 
 
 def _search(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
