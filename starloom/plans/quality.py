@@ -166,20 +166,19 @@ QUARANTINE_COLUMNS = ["sales_key", "order_number", "source_file", "loaded_at", "
 def fact_quarantine(web: WebStar, store: TableStore) -> DataFrame:
     """Store loadable and quarantined fact rows as two tables; return the quarantined rows.
 
-    Screening runs once: the screened fact is written a single time,
-    partitioned by status, and ``web_sales_fact_clean`` and
-    ``web_sales_fact_quarantine`` are views over one status partition each.
-    The quarantine keeps every fact column, so rejected rows can be repaired.
+    Screening runs once: the screened fact is written a single time, partitioned by
+    status, and ``web_sales_fact_clean`` and ``web_sales_fact_quarantine`` are tables over
+    the files of one status each.  The quarantine keeps every fact column, so rejected
+    rows can be repaired.
     """
     screened = screen_fact(web).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
     # Two status values: each task writes at most two files, so no rebalancing shuffle.
     stored = store.save(screened, "web_sales_fact_screened", partition_by=["status"], rebalance=False)
-    source = store.qualified("web_sales_fact_screened")
-    spark = web.fact.sparkSession
-    for view, status in (("web_sales_fact_clean", "clean"), ("web_sales_fact_quarantine", "quarantined")):
-        spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(view)} AS "
-                  f"SELECT * FROM {source} WHERE status = '{status}'")
+    folder = store.current_path("web_sales_fact_screened")
+    columns = stored.drop("status").schema
+    store.register("web_sales_fact_clean", f"{folder}/status=clean", schema=columns)
+    store.register("web_sales_fact_quarantine", f"{folder}/status=quarantined", schema=columns)
     return stored.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 

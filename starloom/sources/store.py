@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.sources.fs import exists, list_names
 
@@ -67,9 +68,12 @@ class TableStore:
         latest = _latest_committed(self.spark, self.path(name))
         return latest[1] if latest else None
 
-    def register(self, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Point catalog table ``namespace.name`` at stored files (schema read from the files).
+    def register(self, name: str, path: str | None = None, partition_by: Sequence[str] = (),
+                 schema: StructType | None = None) -> None:
+        """Point catalog table ``namespace.name`` at stored files.
 
+        The schema is read from the files unless given, as it must be for a folder that
+        may hold none.
         An existing catalog entry is replaced only if it is an external table,
         whose files a drop leaves in place; a managed table is never dropped.
         """
@@ -81,7 +85,8 @@ class TableStore:
                 raise ValueError(f"{qualified} is a managed table; it is not replaced")
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         location = (path or self.current_path(name) or self.path(name)).replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+        columns = f"({schema.toDDL()}) " if schema else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns}USING parquet LOCATION '{location}'")
         if partition_by:
             # Partition folders written by the job are added to the catalog.
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")

@@ -52,4 +52,8 @@ def test_fact_quarantine_partitions_every_row(spark, folder_name, tmp_path):
     assert_same_rows(bad, folder, quality.FACT_QUARANTINE_SQL)
     clean = spark.table("quarantine_test.web_sales_fact_clean")
     assert clean.count() + bad.count() == web.fact.count()
-    assert spark.table("quarantine_test.web_sales_fact_quarantine").count() == bad.count()
+    rejected = spark.table("quarantine_test.web_sales_fact_quarantine")
+    assert rejected.count() == bad.count() and rejected.where("reason IS NULL").count() == 0
+    assert clean.where("reason IS NOT NULL").count() == 0
+    tables = {t.name: t.tableType for t in spark.catalog.listTables("quarantine_test")}
+    assert tables["web_sales_fact_clean"] == tables["web_sales_fact_quarantine"] == "EXTERNAL"
