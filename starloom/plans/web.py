@@ -160,11 +160,11 @@ SELECT c.region, p.category, d.year, CAST(GROUPING(c.region, p.category, d.year)
 def approx_customer_count_cube(star: WebStar, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers (HLL sketches) and exact line counts per cube cell.
 
-    Sketches are built per (region, year, product) before the product join,
-    unioned per finest cell and then up the cube, so the estimate costs one
-    pass over the facts and no distinct shuffle.
+    There is one sketch per region, category and year, and the sketches are unioned
+    up the cube, so no distinct shuffle is needed.  Products are joined before: a
+    sketch per product would outweigh the few rows it stands for.
     """
-    return _cube_region_category_year(star, ["customer_key"], [
+    return olap.cube(_region_category_year(star, ["customer_key"]), CUBE_DIMS, [
         Measure("customers_est", olap.APPROX_DISTINCT, "customer_key", cast="bigint", lg_k=lg_k),
         Measure("line_count", olap.COUNT_ROWS, cast="bigint"),
     ])
