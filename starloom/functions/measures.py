@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Type in which money is added up: currency amounts have two decimals, unit prices up to four.
+MONEY = "decimal(28,4)"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,6 +23,15 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of money as a double, the same in any order of the rows.
+
+    Adding doubles makes 0.1 + 0.2 differ from 0.3, which splits ties in a ranking and
+    lifts groups over a threshold they only reach.
+    """
+    return F.sum(_col(amount).try_cast(MONEY)).cast("double")
+
+
 def growth(current: Column | str, previous: Column | str) -> Column:
     """current / previous - 1; NULL when previous is NULL or zero."""
     return safe_ratio(current, previous) - F.lit(1.0)

@@ -18,11 +18,12 @@ compares the Spark results with them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import growth, line_profit, month_start, percent, safe_ratio
+from starloom.functions.measures import MONEY, exact_sum, growth, line_profit, month_start, percent, safe_ratio
 from starloom.operators import olap
 from starloom.operators.distinct import distinct_count_by
 from starloom.operators.olap import Measure
@@ -39,6 +40,9 @@ from starloom.operators.windows import (
 )
 from starloom.plans.stars import RetailStar, retail_star
 
+# DuckDB expression adding up the amounts of sales f exactly.
+ORACLE_REVENUE = "CAST(SUM(CAST(f.total_amount AS DECIMAL(28, 4))) AS DOUBLE)"
+
 # DuckDB expression reading retail sale_date text as a date (NULL unless ISO yyyy-MM-dd).
 ORACLE_SALE_DAY = ("CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
                    "THEN try_cast(sale_date AS DATE) END")
@@ -148,33 +152,56 @@ ORDER BY sale_date DESC, f.total_amount DESC
 DEFAULT_KPI_THRESHOLD = 500.0
 
 
-def sales_kpis(star: RetailStar, threshold: float = DEFAULT_KPI_THRESHOLD) -> DataFrame:
-    """Thirteen measures by customer region, product category and segment.
+KPI_DIMENSIONS = ("region", "category", "segment")
+
+
+def sales_kpis(star: RetailStar, threshold: float = DEFAULT_KPI_THRESHOLD,
+               dimensions: Sequence[str] = KPI_DIMENSIONS) -> DataFrame:
+    """Thirteen measures per combination of customer and product attributes.
 
-    Only groups whose revenue is strictly above ``threshold`` are kept,
-    highest revenue first.
+    ``dimensions`` names columns of the customers or, where they have no such
+    column, of the products.  Only groups whose revenue is strictly above
+    ``threshold`` are kept, highest revenue first.
+
+    Sales are first summed per group and customer.  A sale has one customer, so
+    the groups' numbers of orders add up, and only sale ids need a distinct count.
     """
+    of_customer = {d: d for d in dimensions if d in star.customers.columns}
+    of_product = {d: d for d in dimensions if d not in of_customer}
     joined = star_join(star.sales, [
-        _customer_dim(star.customers, region="region", segment="segment"),
-        _product_dim(star.products, category="category", _unit_cost="cost"),
+        _customer_dim(star.customers, **of_customer),
+        _product_dim(star.products, **of_product, _unit_cost="cost"),
     ], fact_columns=["sale_id", "customer_id", "quantity", "total_amount", "discount_percent",
                      "sale_day"])
     profit = line_profit("total_amount", "_unit_cost", "quantity")
-    out = joined.groupBy("region", "category", "segment").agg(
-        F.count_distinct("sale_id").alias("number_of_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("quantity").cast("bigint").alias("total_units_sold"),
-        F.sum("total_amount").cast("double").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_order_value"),
-        F.min("total_amount").cast("double").alias("min_order_value"),
-        F.max("total_amount").cast("double").alias("max_order_value"),
-        F.avg("discount_percent").alias("avg_discount_pct"),
-        F.count_if(F.col("discount_percent") > 0).alias("discounted_orders"),
-        F.sum(profit).cast("double").alias("estimated_profit"),
-        F.avg(profit).alias("avg_profit_per_order"),
-        F.min("sale_day").alias("first_sale_date"),
-        F.max("sale_day").alias("last_sale_date"),
-    )
+    per_customer = joined.groupBy(*dimensions, "customer_id").agg(
+        F.count_distinct("sale_id").alias("_orders"),
+        F.sum("quantity").alias("_units"),
+        F.sum(F.col("total_amount").try_cast(MONEY)).alias("_revenue"),
+        F.count("total_amount").alias("_amounts"),
+        F.min("total_amount").alias("_least"),
+        F.max("total_amount").alias("_most"),
+        F.sum("discount_percent").alias("_discount"),
+        F.count("discount_percent").alias("_discounts"),
+        F.count_if(F.col("discount_percent") > 0).alias("_discounted"),
+        F.sum(profit).alias("_profit"),
+        F.count(profit).alias("_profits"),
+        F.min("sale_day").alias("_first"),
+        F.max("sale_day").alias("_last"))
+    out = per_customer.groupBy(*dimensions).agg(
+        F.sum("_orders").alias("number_of_orders"),
+        F.count("customer_id").alias("unique_customers"),
+        F.sum("_units").cast("bigint").alias("total_units_sold"),
+        F.sum("_revenue").cast("double").alias("total_revenue"),
+        safe_ratio(F.sum("_revenue"), F.sum("_amounts")).alias("avg_order_value"),
+        F.min("_least").cast("double").alias("min_order_value"),
+        F.max("_most").cast("double").alias("max_order_value"),
+        safe_ratio(F.sum("_discount"), F.sum("_discounts")).alias("avg_discount_pct"),
+        F.sum("_discounted").alias("discounted_orders"),
+        F.sum("_profit").cast("double").alias("estimated_profit"),
+        safe_ratio(F.sum("_profit"), F.sum("_profits")).alias("avg_profit_per_order"),
+        F.min("_first").alias("first_sale_date"),
+        F.max("_last").alias("last_sale_date"))
     return out.where(F.col("total_revenue") > F.lit(threshold)).orderBy(F.col("total_revenue").desc())
 
 
@@ -183,7 +210,7 @@ SELECT c.region, p.category, c.segment,
        COUNT(DISTINCT f.sale_id) AS number_of_orders,
        COUNT(DISTINCT f.customer_id) AS unique_customers,
        CAST(SUM(f.quantity) AS BIGINT) AS total_units_sold,
-       SUM(f.total_amount) AS total_revenue,
+       {ORACLE_REVENUE} AS total_revenue,
        AVG(f.total_amount) AS avg_order_value,
        MIN(f.total_amount) AS min_order_value,
        MAX(f.total_amount) AS max_order_value,
@@ -197,7 +224,7 @@ FROM retail_sale f
 JOIN retail_customer c ON f.customer_id = c.customer_id
 JOIN retail_product p ON f.product_id = p.product_id
 GROUP BY c.region, p.category, c.segment
-HAVING SUM(f.total_amount) > 500
+HAVING {ORACLE_REVENUE} > 500
 ORDER BY total_revenue DESC
 """
 
@@ -210,12 +237,12 @@ def revenue_by_region(star: RetailStar) -> DataFrame:
                        fact_columns=["total_amount"])
     return (joined.groupBy("region")
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_amount").cast("double").alias("revenue"))
+                 exact_sum("total_amount").alias("revenue"))
             .orderBy(F.col("revenue").desc()))
 
 
-REVENUE_BY_REGION_SQL = """
-SELECT c.region, COUNT(*) AS total_orders, SUM(f.total_amount) AS revenue
+REVENUE_BY_REGION_SQL = f"""
+SELECT c.region, COUNT(*) AS total_orders, {ORACLE_REVENUE} AS revenue
 FROM retail_sale f JOIN retail_customer c ON f.customer_id = c.customer_id
 GROUP BY c.region ORDER BY revenue DESC
 """
@@ -226,7 +253,7 @@ def sales_by_month(star: RetailStar) -> DataFrame:
     return (star.sales.groupBy(month_start("sale_day").alias("month"))
             .agg(F.count(F.lit(1)).alias("sales_count"),
                  F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("total_amount").cast("double").alias("revenue"))
+                 exact_sum("total_amount").alias("revenue"))
             .orderBy(F.col("month").asc_nulls_last()))
 
 
@@ -246,16 +273,16 @@ def sales_rep_performance(star: RetailStar) -> DataFrame:
     """
     per_rep = star.sales.groupBy("sales_rep").agg(
         F.count(F.lit(1)).alias("sales_count"),
-        F.sum("total_amount").cast("double").alias("revenue"),
+        exact_sum("total_amount").alias("revenue"),
         F.avg("discount_percent").alias("avg_discount_pct"))
     return rank_within(per_rep, [], "revenue", "sales_rep", "revenue_rank")
 
 
-SALES_REP_PERFORMANCE_SQL = """
-SELECT sales_rep, COUNT(*) AS sales_count, SUM(total_amount) AS revenue,
+SALES_REP_PERFORMANCE_SQL = f"""
+SELECT sales_rep, COUNT(*) AS sales_count, {ORACLE_REVENUE} AS revenue,
        AVG(discount_percent) AS avg_discount_pct,
-       CAST(RANK() OVER (ORDER BY SUM(total_amount) DESC) AS INTEGER) AS revenue_rank
-FROM retail_sale GROUP BY sales_rep
+       CAST(RANK() OVER (ORDER BY {ORACLE_REVENUE} DESC) AS INTEGER) AS revenue_rank
+FROM retail_sale f GROUP BY sales_rep
 """
 
 
@@ -264,7 +291,7 @@ def discount_band_summary(star: RetailStar) -> DataFrame:
     return (star.sales.groupBy("discount_percent")
             .agg(F.count(F.lit(1)).alias("sales_count"),
                  F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("total_amount").cast("double").alias("revenue"),
+                 exact_sum("total_amount").alias("revenue"),
                  F.avg("unit_price").alias("avg_unit_price"))
             .orderBy(F.col("discount_percent").asc_nulls_last()))
 
@@ -282,7 +309,7 @@ def sales_region_mismatch(star: RetailStar) -> DataFrame:
                        fact_columns=["region", "total_amount"])
     out = (joined.groupBy(F.col("region").alias("sale_region"), "customer_region")
            .agg(F.count(F.lit(1)).alias("sales_count"),
-                F.sum("total_amount").cast("double").alias("revenue")))
+                exact_sum("total_amount").alias("revenue")))
     same = F.coalesce(F.col("sale_region") == F.col("customer_region"), F.lit(False))
     return out.select("sale_region", "customer_region", same.alias("same_region"),
                       "sales_count", "revenue")
@@ -302,7 +329,7 @@ GROUP BY f.region, c.region
 def _product_totals(star: RetailStar) -> DataFrame:
     """Per sold product id: revenue, units and number of sales (before the product join)."""
     return star.sales.groupBy("product_id").agg(
-        F.sum("total_amount").alias("revenue"),
+        exact_sum("total_amount").alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("sales_count"))
 
@@ -323,10 +350,10 @@ def top_products(star: RetailStar, k: int = DEFAULT_TOP_K) -> DataFrame:
                          F.col("units").cast("bigint").alias("units")).orderBy("rank_no")
 
 
-TOP_PRODUCTS_SQL = """
+TOP_PRODUCTS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank_no,
        product_id, product_name, revenue, units
-FROM (SELECT p.product_id, p.product_name, SUM(f.total_amount) AS revenue,
+FROM (SELECT p.product_id, p.product_name, {ORACLE_REVENUE} AS revenue,
              CAST(SUM(f.quantity) AS BIGINT) AS units
       FROM retail_sale f JOIN retail_product p ON f.product_id = p.product_id
       GROUP BY p.product_id, p.product_name)
@@ -348,11 +375,11 @@ def product_revenue_rank(star: RetailStar) -> DataFrame:
                          "row_num")
 
 
-PRODUCT_REVENUE_RANK_SQL = """
+PRODUCT_REVENUE_RANK_SQL = f"""
 SELECT category, product_id, revenue,
        CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)
             AS INTEGER) AS row_num
-FROM (SELECT p.category, p.product_id, SUM(f.total_amount) AS revenue
+FROM (SELECT p.category, p.product_id, {ORACLE_REVENUE} AS revenue
       FROM retail_sale f JOIN retail_product p ON f.product_id = p.product_id
       GROUP BY p.category, p.product_id)
 """
@@ -472,9 +499,9 @@ def sales_dashboard(star: RetailStar) -> DataFrame:
     joined = joined.withColumn("year", F.year("sale_day").cast("int")) \
                    .withColumn("_profit", line_profit("total_amount", "_unit_cost", "quantity"))
     yearly = distinct_count_by(joined, ["region", "year"], "customer_id", "customers", extra=[
-        ("revenue", "sum", F.col("total_amount")),
+        ("revenue", "sum", F.col("total_amount").try_cast(MONEY)),
         ("profit", "sum", F.col("_profit")),
-    ])
+    ]).withColumn("revenue", F.col("revenue").cast("double"))
     out = share_of_total(yearly, ["year"], "revenue", "revenue_share")
     out = number_within(out, ["year"], [F.col("revenue").desc()], "revenue_rank", "rank")
     out = previous_period(out, ["region"], "year", "revenue", "_prev")
@@ -493,9 +520,9 @@ WITH j AS (
   JOIN retail_product p ON f.product_id = p.product_id
   WHERE {ORACLE_SALE_DAY.replace('sale_date', 'f.sale_date')} IS NOT NULL),
 y AS (
-  SELECT region, year, SUM(total_amount) AS revenue, SUM(profit) AS profit,
+  SELECT region, year, {ORACLE_REVENUE} AS revenue, SUM(profit) AS profit,
          COUNT(DISTINCT customer_id) AS customers
-  FROM j GROUP BY region, year)
+  FROM j f GROUP BY region, year)
 SELECT a.region, a.year, a.revenue, a.profit, a.customers,
        a.revenue / SUM(a.revenue) OVER (PARTITION BY a.year) AS revenue_share,
        CAST(RANK() OVER (PARTITION BY a.year ORDER BY a.revenue DESC) AS INTEGER) AS revenue_rank,
@@ -607,9 +634,9 @@ def product_abc_classes(star: RetailStar) -> DataFrame:
         abc.alias("abc_class"))
 
 
-PRODUCT_ABC_CLASSES_SQL = """
+PRODUCT_ABC_CLASSES_SQL = f"""
 WITH t AS (
-  SELECT p.product_id, p.product_name, p.category, SUM(f.total_amount) AS revenue
+  SELECT p.product_id, p.product_name, p.category, {ORACLE_REVENUE} AS revenue
   FROM retail_sale f JOIN retail_product p ON f.product_id = p.product_id
   GROUP BY 1, 2, 3),
 c AS (

@@ -61,3 +61,15 @@ def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False) ->
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
         assert all(_close(x, y) for x, y in zip(a, e)), (a, e)
+
+
+def assert_sorted(spark_df, *keys: str) -> None:
+    """The rows come in the order of the keys, NULL last; "-name" is descending."""
+    rows = spark_df.collect()
+    assert len(rows) > 1
+    for above, below in zip(rows, rows[1:]):
+        for key in keys:
+            a, b = above[key.lstrip("-")], below[key.lstrip("-")]
+            if a != b:
+                assert b is None or (a is not None and (a > b if key.startswith("-") else a < b)), (key, above, below)
+                break

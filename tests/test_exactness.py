@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import parsing
 from starloom.operators.ranking import cumulative_within, positions_within
-from starloom.plans import warehouse
-from starloom.plans.stars import WebStar, conform_web, web_staging
+from starloom.plans import retail, warehouse
+from starloom.plans.stars import RetailStar, WebStar, conform_web, retail_star, web_staging
 from starloom.sources import csv
 from tests.conftest import dataset
 
@@ -79,3 +79,37 @@ def test_other_errors_fail_a_csv_load(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv, "scan_text", lost)
     with pytest.raises(RuntimeError):
         csv.load_folder(spark, str(tmp_path))
+
+
+def _split_amounts(spark) -> RetailStar:
+    """Products 1 and 2 both sell 0.3 by representatives x and y, product 1 in two sales of 0.1 and 0.2."""
+    sales = spark.sql("""
+        SELECT * FROM VALUES (1, 1, 1, 0.1D, 'x'), (2, 1, 1, 0.2D, 'x'), (3, 2, 2, 0.3D, 'y')
+        AS t(sale_id, customer_id, product_id, total_amount, sales_rep)""").selectExpr(
+        "*", "1L AS quantity", "total_amount AS unit_price", "0D AS discount_percent", "DATE'2024-01-01' AS sale_day")
+    customers = spark.sql("SELECT * FROM VALUES (1, 'R1', 'S', 'c1'), (2, 'R2', 'S', 'c2') AS t(customer_id, region, segment, city)")
+    products = spark.sql("SELECT * FROM VALUES (1, 'p1', 'A', 'b', 0D), (2, 'p2', 'A', 'b', 0D) "
+                         "AS t(product_id, product_name, category, brand, cost)")
+    return RetailStar(sales, customers, products)
+
+
+def test_equal_revenues_tie_however_they_are_split_into_sales(spark):
+    star = _split_amounts(spark)
+    assert [r.revenue_rank for r in retail.sales_rep_performance(star).collect()] == [1, 1]
+    assert [r.revenue_rank for r in retail.sales_dashboard(star).collect()] == [1, 1]
+    assert [r.product_id for r in retail.top_products(star).collect()] == [1, 2]
+    assert {r.product_id: r.row_num for r in retail.product_revenue_rank(star).collect()} == {1: 1, 2: 2}
+
+
+def test_a_group_exactly_at_the_threshold_is_left_out(spark):
+    star = _split_amounts(spark)
+    assert retail.sales_kpis(star, threshold=0.3).count() == 0
+    assert retail.sales_kpis(star, threshold=0.29).count() == 2
+
+
+def test_kpis_by_other_dimensions(spark):
+    star = retail_star(spark, dataset("sf0.001"))
+    by_brand = retail.sales_kpis(star, threshold=0.0, dimensions=["city", "brand"])
+    assert by_brand.columns[:2] == ["city", "brand"]
+    total = retail.sales_kpis(star, threshold=0.0).agg(F.sum("number_of_orders"), F.sum("total_units_sold")).first()
+    assert by_brand.agg(F.sum("number_of_orders"), F.sum("total_units_sold")).first() == total

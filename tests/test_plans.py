@@ -87,3 +87,7 @@ def test_cube_joins_products_after_aggregating(spark):
     # customer-joined facts, not the fact rows themselves.
     first_join = next(i for i, l in enumerate(lines) if "HashJoin" in l)
     assert "HashAggregate" in lines[first_join + 1]
+
+
+def test_kpis_do_not_copy_rows_for_distinct_counts(spark):
+    assert "Expand" not in _plan(retail.sales_kpis(retail_star(spark, dataset("sf0.01"))))

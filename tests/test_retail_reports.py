@@ -6,7 +6,7 @@ import pytest
 
 from starloom.plans import retail
 from starloom.plans.stars import retail_star
-from tests.duckdb_check import assert_same_rows
+from tests.duckdb_check import assert_same_rows, assert_sorted
 
 CASES = [
     ("sales_cube", retail.sales_cube, retail.SALES_CUBE_SQL, True),
@@ -69,3 +69,15 @@ def test_approx_distinct_customers_by_month_within_error(spark, folder_name):
         assert err <= 5 if customers <= 100 else err <= 0.15 * customers
         close += err <= max(0.05 * customers, 5 if customers <= 100 else 0)
     assert close >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("fn,keys", [
+    (retail.sales_cube, ["region", "category", "age_group"]),
+    (retail.sales_detail, ["-sale_date", "-total_amount"]),
+    (retail.sales_kpis, ["-total_revenue"]),
+    (retail.revenue_by_region, ["-revenue"]),
+    (retail.sales_dashboard, ["year", "revenue_rank"]),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_reports_come_sorted(spark, fn, keys):
+    from tests.conftest import dataset
+    assert_sorted(fn(retail_star(spark, dataset("sf0.01"))), *keys)

@@ -7,7 +7,7 @@ import pytest
 from starloom.plans import web
 from starloom.plans.stars import web_staging, web_star
 from tests.conftest import dataset
-from tests.duckdb_check import assert_same_rows, duck_rows
+from tests.duckdb_check import assert_same_rows, assert_sorted, duck_rows
 
 STAR_CASES = [
     ("profit_cube", web.profit_cube, web.PROFIT_CUBE_SQL),
@@ -49,10 +49,9 @@ def test_labeled_profit_cube_order_and_values(spark, folder_name):
     folder = dataset(folder_name)
     df = web.labeled_profit_cube(web_staging(spark, folder))
     assert_same_rows(df, folder, web.LABELED_PROFIT_CUBE_SQL, ordered=False)
-    rows = df.collect()
     # Totals sort after the detail rows of the same prefix.
-    assert rows[-1]["region"] == "ALL Regions" and rows[-1]["category"] == "ALL Categories"
-    assert rows[-1]["year"] == "ALL Years"
+    totals = {"region": "ALL Regions", "category": "ALL Categories", "year": "ALL Years"}
+    assert_sorted(df.replace(list(totals.values()), None), *totals)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -126,3 +125,12 @@ def test_late_data_restatement_matches_snapshots(spark, folder_name):
     for (m, c), r in got.items():
         assert abs(r["known_sales"] - snapshot.get((m, c), 0.0)) < 1e-6, (m, c)
         assert abs(r["final_sales"] - finals[m][1]) < 1e-6, m
+
+
+@pytest.mark.parametrize("fn,keys", [
+    (web.customer_spend, ["-total_spent"]),
+    (web.sales_by_weekday, ["day_of_week"]),
+    (web.sales_rollup_year_quarter_month, ["year", "quarter", "month"]),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_reports_come_sorted(spark, fn, keys):
+    assert_sorted(fn(web_star(spark, dataset("sf0.01"))), *keys)
