@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Makes Spark free the shuffle files of a query when it ends, not when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(table: DataFrame, path: str) -> DataFrame:
-    """The table written to shared storage and read back, so that later steps start from files."""
-    table.write.parquet(path)
+    """The table written to shared storage and read back, so that later steps start from files.
+
+    Nothing needs the shuffle files of a written table, so they are freed at once.
+    """
+    settings = table.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
     return table.sparkSession.read.parquet(path)
 
 

@@ -180,11 +180,12 @@ def _prefixes(words: int, percent: int, frequencies) -> Callable[[Iterator[pa.Re
 def _may_share_enough(percent: int) -> Column:
     """Length, positional and suffix filter for rows x and y that share a shingle.
 
-    Parts of different parity hold at least one shingle each that the sets do not share.
+    Similar sets are found by the first shingle that they share, so what they share lies from
+    there on. Parts of different parity hold at least one shingle each that they do not share.
     """
     both = F.col("x.n").cast("long") + F.col("y.n")
     differing = reduce(add, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _PARITY))
-    most = (F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))).cast("long")
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")).cast("long")
     return ((100 * F.least("x.n", "y.n").cast("long") >= percent * F.greatest("x.n", "y.n").cast("long"))
             & ((100 + percent) * most >= percent * both)
             & ((100 + percent) * differing.cast("long") <= (100 - percent) * both))
@@ -192,7 +193,7 @@ def _may_share_enough(percent: int) -> Column:
 
 def _members_may_share_enough(percent: int) -> Column:
     """The length and positional filters for the best case of any members of components p and q."""
-    most = (F.least("p.place", "q.place") + F.least("p.rest", "q.rest")).cast("long")
+    most = F.least("p.rest", "q.rest").cast("long")
     return ((100 * F.least("p.most", "q.most").cast("long") >= percent * F.greatest("p.least", "q.least").cast("long"))
             & ((100 + percent) * most >= percent * (F.col("p.least").cast("long") + F.col("q.least"))))
 
@@ -238,6 +239,20 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(split.select("shingle"), "shingle")
 
 
+def _ranked(apart: DataFrame, edges: DataFrame | None, turn: int) -> DataFrame:
+    """Members with a rank; the highest of a shingle leads it.
+
+    Sets with most links so far rank first: the text that others were copied from is closer to
+    each copy than the copies are to each other. Hashes that change with each turn break ties.
+    """
+    low_bits = F.shiftrightunsigned(F.xxhash64("set_id", F.lit(turn)), 24)
+    if edges is None:
+        return apart.withColumn("rank", low_bits)
+    links = edges.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("links"))
+    high_bits = F.shiftleft(F.least(F.coalesce("links", F.lit(0)), F.lit((1 << 22) - 1)), 40)
+    return apart.join(links, "set_id", "left").withColumn("rank", high_bits + low_bits).drop("links")
+
+
 def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int = 5,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links).
@@ -276,9 +291,8 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
     apart = members.withColumn("component", F.col("set_id"))
     tried = edges = None
     for turn in range(LEADER_ROUNDS):
-        # The leaders of a round are those with the smallest hashes, so rounds have different ones.
-        apart = apart.withColumn("hash", F.xxhash64("set_id", F.lit(turn)))
-        leaders = apart.join(apart.groupBy("shingle").agg(F.min("hash").alias("hash")), ["shingle", "hash"])
+        apart = _ranked(apart, edges, turn)
+        leaders = apart.join(apart.groupBy("shingle").agg(F.max("rank").alias("rank")), ["shingle", "rank"])
         met = apart.alias("x").join(leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
                                     & (F.col("x.component") != F.col("y.component")) & meet)
         pairs = _pairs(met)
@@ -292,7 +306,7 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
     # directly; of larger components, first the components meet and then their members.
     rest = F.col("n") - F.col("place")
     present = apart.groupBy("shingle", "component").agg(
-        F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most"), F.max("place").alias("place"), F.max(rest).alias("rest"))
+        F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most"), F.max(rest).alias("rest"))
     alone = apart.join(present.filter("size = 1").select("shingle", "component"), ["shingle", "component"])
     same = F.col("x.shingle") == F.col("y.shingle")
     met = alone.alias("x").join(alone.alias("y"), same & (F.col("x.component") < F.col("y.component")) & meet)
