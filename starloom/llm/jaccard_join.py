@@ -177,15 +177,17 @@ def _prefixes(words: int, percent: int, frequencies) -> Callable[[Iterator[pa.Re
     return prefixes
 
 
-def _may_share_enough(percent: int) -> Column:
+def _may_share_enough(percent: int, first: bool) -> Column:
     """Length, positional and suffix filter for rows x and y that share a shingle.
 
-    Similar sets are found by the first shingle that they share, so what they share lies from
-    there on. Parts of different parity hold at least one shingle each that they do not share.
+    With first, rows pass only if the shingle may be the first that the sets share, so that what
+    they share lies from there on; similar sets have such a shingle. Parts of different parity
+    hold at least one shingle each that the sets do not share.
     """
     both = F.col("x.n").cast("long") + F.col("y.n")
     differing = reduce(add, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _PARITY))
-    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")).cast("long")
+    before = F.lit(0) if first else F.least("x.place", "y.place")
+    most = (before + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))).cast("long")
     return ((100 * F.least("x.n", "y.n").cast("long") >= percent * F.greatest("x.n", "y.n").cast("long"))
             & ((100 + percent) * most >= percent * both)
             & ((100 + percent) * differing.cast("long") <= (100 - percent) * both))
@@ -287,14 +289,15 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
         compared = pairs.join(first, "a").join(second, "b").select("a", "b", "a_shingles", "b_shingles")
         return stored(compared.mapInArrow(_compare(percent), "a long, b long"), f"{folder}/{step}_links")
 
-    meet = _may_share_enough(percent)
+    # A leader may be met by any shared shingle; later, one row for each pair is enough.
+    meets_leader, meet = _may_share_enough(percent, first=False), _may_share_enough(percent, first=True)
     apart = members.withColumn("component", F.col("set_id"))
     tried = edges = None
     for turn in range(LEADER_ROUNDS):
         apart = _ranked(apart, edges, turn)
         leaders = apart.join(apart.groupBy("shingle").agg(F.max("rank").alias("rank")), ["shingle", "rank"])
         met = apart.alias("x").join(leaders.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                    & (F.col("x.component") != F.col("y.component")) & meet)
+                                    & (F.col("x.component") != F.col("y.component")) & meets_leader)
         pairs = _pairs(met)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, f"{folder}/pairs_{turn}")
         found = links(pairs, f"leader_{turn}")
@@ -303,16 +306,18 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
         apart = stored(_apart(members, groups), f"{folder}/apart_{turn}")
 
     # Sets that still share a shingle but not a component. Those alone in their component meet
-    # directly; of larger components, first the components meet and then their members.
+    # all others directly; of two larger components, first the components meet and then their members.
     rest = F.col("n") - F.col("place")
     present = apart.groupBy("shingle", "component").agg(
         F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most"), F.max(rest).alias("rest"))
-    alone = apart.join(present.filter("size = 1").select("shingle", "component"), ["shingle", "component"])
+    sized = apart.join(present.select("shingle", "component", "size"), ["shingle", "component"])
     same = F.col("x.shingle") == F.col("y.shingle")
-    met = alone.alias("x").join(alone.alias("y"), same & (F.col("x.component") < F.col("y.component")) & meet)
-    across = (present.filter("size > 1").alias("p")
-              .join(present.alias("q"), (F.col("p.shingle") == F.col("q.shingle")) & _members_may_share_enough(percent)
-                    & ((F.col("q.size") == 1) | (F.col("p.component") < F.col("q.component"))))
+    met = sized.alias("x").join(sized.filter("size = 1").alias("y"), same & meet & (F.col("x.component") != F.col("y.component"))
+                                & ((F.col("x.size") > 1) | (F.col("x.component") < F.col("y.component"))))
+    large = present.filter("size > 1")
+    across = (large.alias("p")
+              .join(large.alias("q"), (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.component") < F.col("q.component"))
+                    & _members_may_share_enough(percent))
               .select("p.shingle", F.col("p.component").alias("one"), F.col("q.component").alias("two")))
     met_across = (across.alias("c")
                   .join(apart.alias("x"), (F.col("c.shingle") == F.col("x.shingle")) & (F.col("c.one") == F.col("x.component")))
