@@ -10,6 +10,8 @@ encoded whole.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -32,11 +34,17 @@ class WordEncoder:
     """Encodes text blocks with a tokenizer whose words start at spaces.
 
     space_mark is how the vocabulary writes a leading space. With lead_space every
-    non-empty text is encoded as if one more space stood before it.
+    non-empty text is encoded as if one more space stood before it. With keep_runs pieces
+    may hold several spaces, so a run of them stays with the word after it; the mark itself
+    then counts as a space too. check gets the words of every encoding with their ids and
+    numbers of ids.
     """
 
-    def __init__(self, tokenizer: Tokenizer, space_mark: str, lead_space: bool = False, max_words: int = MAX_WORDS):
+    def __init__(self, tokenizer: Tokenizer, space_mark: str, lead_space: bool = False, max_words: int = MAX_WORDS,
+                 keep_runs: bool = False, check: Callable[[list[str], np.ndarray, np.ndarray], None] | None = None):
         self.max_words = max_words
+        self.written_mark = space_mark.encode() if keep_runs else b""
+        self.check = check
         self.tokenizer = tokenizer
         self.lead_space = lead_space
         size = tokenizer.get_vocab_size(with_added_tokens=True)
@@ -60,21 +68,32 @@ class WordEncoder:
             data = np.insert(data, filled, 0x20)
             offsets = offsets + np.searchsorted(filled, offsets)
             filled = offsets[:-1][np.diff(offsets) > 0]
-        cuts = data == 0x20
-        cuts[:-1] &= _VISIBLE[data[1:]]
-        cuts[-1] = False
+        cuts, gaps = data == 0x20, self._gaps(data)
+        if self.written_mark:
+            cuts[1:] &= ~gaps[:-1]
+        else:
+            cuts[:-1] &= _VISIBLE[data[1:]]
+            cuts[-1] = False
         cuts[filled[1:] - 1] = False
         self._keep_whole(data, offsets, cuts)
         cuts[filled] = True
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], len(data))
         hashes, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        rows = self._rows(hashes.tolist(), data, starts[first], ends[first])[word]
+        rows = self._rows(hashes.tolist(), data, gaps, starts[first], ends[first])[word]
         lengths = self.lengths[rows]
         ids = self.ids[ragged_positions(self.starts[rows], lengths)]
         before = np.concatenate((np.zeros(1, np.int64), np.cumsum(lengths)))
         return ids, before[np.searchsorted(starts, offsets)]
 
+    def _gaps(self, data: np.ndarray) -> np.ndarray:
+        """The bytes that the tokenizer sees as spaces."""
+        gaps = data == 0x20
+        if self.written_mark and self.written_mark in (raw := data.tobytes()):
+            for found in re.finditer(re.escape(self.written_mark), raw):
+                gaps[found.start() : found.end()] = True
+        return gaps
+
     def _keep_whole(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> None:
         """Take back the cuts inside texts that hold a special string."""
         if not self.special:
@@ -87,7 +106,7 @@ class WordEncoder:
                 cuts[offsets[text] : offsets[text + 1]] = False
                 at = raw.find(mark, int(offsets[text + 1]))
 
-    def _rows(self, hashes: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _rows(self, hashes: list[int], data: np.ndarray, gaps: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where each word's ids are kept, after encoding those not known yet."""
         if len(self.known) + len(hashes) > self.max_words:
             self._forget()
@@ -95,7 +114,7 @@ class WordEncoder:
         new = np.flatnonzero(rows < 0)
         if len(new):
             first, last = starts[new], ends[new]
-            spaces = np.concatenate((np.zeros(1, np.int64), np.cumsum(data == 0x20)))
+            spaces = np.concatenate((np.zeros(1, np.int64), np.cumsum(gaps)))
             plain = (data[first] == 0x20) & (spaces[last] - spaces[first] == 1)
             plain[plain] &= _VISIBLE[data[np.minimum(first[plain] + 1, len(data) - 1)]]
             raw = data.tobytes()
@@ -104,11 +123,13 @@ class WordEncoder:
             joined = int(plain.sum())
             ids, lengths = self._encode_words(words[:joined])
             rest, rest_lengths = self._encode_each(words[joined:])
-            lengths = np.concatenate((lengths, rest_lengths))
+            ids, lengths = np.concatenate((ids, rest)), np.concatenate((lengths, rest_lengths))
+            if self.check:
+                self.check(words, ids, lengths)
             at = len(self.lengths)
             self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
             self.lengths = np.concatenate((self.lengths, lengths))
-            self.ids = np.concatenate((self.ids, ids, rest))
+            self.ids = np.concatenate((self.ids, ids))
             rows[new[order]] = np.arange(at, at + len(order))
             self.known.update((hashes[n], at + i) for i, n in enumerate(new[order].tolist()))
         return rows

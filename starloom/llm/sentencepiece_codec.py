@@ -29,7 +29,7 @@ _TEXT_TYPES = (1, 4, 5)
 _UNIGRAM, _BPE, _BYTE = 1, 2, 6
 #: Words remembered by one Python worker, which also holds the model itself.
 MAX_WORDS = 250_000
-#: Texts of each task that are also encoded by SentencePiece itself.
+#: Texts of each task that SentencePiece itself also encodes whole; it encodes every distinct word.
 PARITY_TEXTS = 8
 
 
@@ -83,7 +83,10 @@ class Codec:
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             raise ValueError("the model changes texts before it splits them, so they could not be decoded exactly")
         self.lead_space = rules.add_dummy_prefix
-        self.encoder = WordEncoder(build_tokenizer(proto), SPACE, self.lead_space, MAX_WORDS)
+        self.encoder = WordEncoder(build_tokenizer(proto), SPACE, self.lead_space, MAX_WORDS, keep_runs=True,
+                                   check=self.check_words)
+        rules.add_dummy_prefix = False
+        self.word_reference = SentencePieceProcessor(model_proto=proto.SerializeToString())
         spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else
                    p.piece.replace(SPACE, " ").encode() if p.type in _TEXT_TYPES else b"" for p in proto.pieces]
         self.lengths = np.array([len(s) for s in spelled], np.int64)
@@ -105,6 +108,15 @@ class Codec:
             offsets = offsets - np.concatenate((np.zeros(1, np.int64), np.cumsum(filled)))
         return TextBlock(0, data, offsets)
 
+    def check_words(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Fail if SentencePiece itself gives other ids for one of the words, which bring their own leading spaces."""
+        expected = self.word_reference.encode(words, num_threads=1)
+        if ids.tolist() == [i for word in expected for i in word] and lengths.tolist() == [len(word) for word in expected]:
+            return
+        ends = np.cumsum(lengths).tolist()
+        word = next(w for w, want, start, end in zip(words, expected, [0, *ends], ends) if ids[start:end].tolist() != want)
+        raise ValueError(f"the rebuilt tokenizer and SentencePiece differ on {word[:200]!r}")
+
     def check_parity(self, block: TextBlock, ids: np.ndarray, bounds: np.ndarray, texts: int) -> None:
         """Fail if SentencePiece itself gives other ids for one of the first texts."""
         for i in range(min(texts, len(block))):

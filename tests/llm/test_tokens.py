@@ -16,7 +16,7 @@ from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_records import read_token_records, write_token_records
 
 TEXTS = ["", None, "a", "  a  b ", "a\n b", "<|endoftext|> a b", "one two two one", "one two two one", "\t\t a", "don't  do 's",
-         "é à 日本 語", "a　b  c", " ", "\n", "word " * 5000, "x" * 3000]
+         "é à 日本 語", "a　b  c", " ", "\n", "word " * 5000, "x" * 3000, "a  1", "  1", "a   日本  b", "x  "]
 
 
 def tokenizer_file(name: str) -> str:
@@ -71,6 +71,12 @@ def test_sentencepiece_ids_equal_the_library_and_decode(docs):
     assert all(r.token_ids == reference.encode(r.text or "") and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_the_space_mark_in_a_text_gives_the_ids_of_the_library(spark):
+    reference = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    marked = spark.createDataFrame([("▁ 1",), ("a ▁ b▁  c",)], "text string")
+    assert all(r.token_ids == reference.encode(r.text) and not r.decodes for r in encode_documents(marked).collect())
+
+
 def test_counts_are_cached_by_content(spark, docs, tmp_path):
     model, cache = tokenizer_file("piece_bpe_32k.model"), str(tmp_path / "cache")
     reference = sentencepiece.SentencePieceProcessor(model_file=model)
