@@ -79,23 +79,28 @@ ORDER BY table_name
 # ---------------------------------------------------------------- monthly summary
 
 SUMMARY_KEYS = ["year", "month", "category"]
+CHECKSUM_TYPE = "decimal(38,0)"
 
 
-def summarize_month_category(web: WebStar, fact: DataFrame | None = None) -> DataFrame:
+def summarize_month_category(web: WebStar, fact: DataFrame | None = None, checksum: bool = False) -> DataFrame:
     """(year, month, category) summary of fact rows that loses no row.
 
     Facts are left-joined to dates and products; unmatched rows fall under
     year and month -1 and category '(Unknown)'.  NULL measures count as 0.
-    Facts are aggregated per (date_key, product_key) before the joins.
+    Facts are aggregated per (date_key, product_key) before the joins.  With
+    ``checksum`` a column of that name is added: an exact sum of row hashes, equal
+    for equal measures in any order, that adds up over loads like the measures.
     """
     f = web.fact if fact is None else fact
     zero = F.lit(0.0)
     qty = F.coalesce(F.col("quantity").cast("double"), zero)
     sales = F.coalesce(F.col("sales_amount"), zero)
     cost = F.coalesce(F.col("cost_amount"), zero)
+    # Wide enough for sums over any number of rows; sums of longs would overflow.
+    hashes = [F.sum(F.xxhash64(qty, sales, cost).cast("decimal(28,0)")).alias("_hash")] if checksum else []
     per_key = f.groupBy("date_key", "product_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(qty).alias("_qty"), F.sum(sales).alias("_sales"),
-        F.sum(cost).alias("_cost"), F.sum(sales - cost).alias("_profit"))
+        F.sum(cost).alias("_cost"), F.sum(sales - cost).alias("_profit"), *hashes)
     joined = star_join(per_key, [
         Dim(web.date, "date_key", "date_key", {"_year": "year", "_month": "month"}),
         Dim(web.product, "product_key", "product_key", {"_category": "category"}),
@@ -108,7 +113,8 @@ def summarize_month_category(web: WebStar, fact: DataFrame | None = None) -> Dat
           F.sum("_qty").cast("double").alias("qty"),
           F.sum("_sales").cast("double").alias("sales"),
           F.sum("_cost").cast("double").alias("cost"),
-          F.sum("_profit").cast("double").alias("profit"))
+          F.sum("_profit").cast("double").alias("profit"),
+          *([F.sum("_hash").cast(CHECKSUM_TYPE).alias("checksum")] if checksum else []))
 
 
 def monthly_category_summary(web: WebStar, store: TableStore) -> DataFrame:
@@ -149,7 +155,7 @@ def refresh_summary(web: WebStar, load: DataFrame, table: KeyedTable,
         table_version = 1 if stored_version is None else stored_version + 1
     # The load's summary feeds two actions (its months, then the merge); it is
     # kept after the first rather than recomputed.
-    delta = table.with_bucket(summarize_month_category(web, load)).persist(StorageLevel.MEMORY_AND_DISK)
+    delta = table.with_bucket(summarize_month_category(web, load, checksum=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = sorted(r[0] for r in delta.select(BUCKET_COLUMN).distinct().collect())
         if not touched:
@@ -157,55 +163,42 @@ def refresh_summary(web: WebStar, load: DataFrame, table: KeyedTable,
         old = table.read(touched)
         combined = delta
         if old is not None:
-            combined = table.with_bucket(old).select(*delta.columns).unionByName(delta)
+            combined = delta.unionByName(table.with_bucket(old), allowMissingColumns=True)
         merged = combined.groupBy(*SUMMARY_KEYS, BUCKET_COLUMN).agg(
             *[F.sum(c).cast(t).alias(c) for c, t in (("row_count", "bigint"), ("qty", "double"),
                                                      ("sales", "double"), ("cost", "double"),
-                                                     ("profit", "double"))])
+                                                     ("profit", "double"), ("checksum", CHECKSUM_TYPE))])
         table.write_buckets(merged, table_version, touched)
         return table_version
     finally:
         delta.unpersist()
 
 
-def _arrivals(fact: DataFrame) -> DataFrame:
-    """Per load file and arrival day the latest arrival time."""
-    return (fact.groupBy("source_file", F.to_date("loaded_at").alias("day"))
-            .agg(F.max("loaded_at").alias("upto")))
-
-
 def summary_incremental_refresh(web: WebStar, table: KeyedTable) -> DataFrame:
-    """Add the fact rows that arrived since the last refresh to the stored summary, and return it.
+    """Bring the stored summary up to date with the fact and its dimensions, and return it.
 
-    Beside each version of the summary stands a log of what it holds: per load file and
-    arrival day the latest arrival time.  Rows of a file and day not in the log, or later than
-    its time, are new, however old the sales year.  A log counts only once its summary version
-    has committed, so a refresh that stops midway is done again in full.  The stored summary
-    always equals a rebuild.
+    The fact is summarised in one pass, and only the months whose row counts or checksums
+    differ from the stored ones are written; months without rows any more are dropped.
+    Load files and arrival times play no part, so rows count however late, early or undated
+    they arrive, and the stored summary always equals a rebuild.
     """
-    spark, current = table.spark, table.current_version()
-    log = f"{table.path}/_loads"
-    now = _arrivals(web.fact)
-    fresh = web.fact
-    if current is not None:
-        applied = spark.read.parquet(f"{log}/version={current}")
-        changed, first, undated = now.exceptAll(applied).agg(
-            F.count("*"), F.min("day"), F.count_if(F.col("day").isNull())).first()
+    fresh = table.with_bucket(summarize_month_category(web, checksum=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        both, stored = fresh.withColumn("_fresh", F.lit(True)), table.read()
+        if stored is not None:
+            both = both.unionByName(table.with_bucket(stored), allowMissingColumns=True)
+        # A row that is the same on both sides makes a pair.
+        pairs = both.groupBy(BUCKET_COLUMN, *SUMMARY_KEYS, "row_count", "checksum").agg(
+            F.count(F.lit(1)).alias("_sides"), F.max("_fresh").alias("_fresh"))
+        changed = pairs.groupBy(BUCKET_COLUMN).agg(F.min("_sides").alias("_sides"), F.max("_fresh").alias("_fresh")) \
+            .where("_sides = 1").collect()
         if changed:
-            if not undated:
-                # A plain bound on a stored column, so the scan can skip row groups.
-                fresh = fresh.where(F.col("loaded_at") >= F.lit(first))
-            known = applied.select(F.col("source_file").alias("_file"), F.col("day").alias("_day"), "upto",
-                                   F.lit(True).alias("_known"))
-            fresh = fresh.join(known, F.col("source_file").eqNullSafe(F.col("_file"))
-                               & F.to_date("loaded_at").eqNullSafe(F.col("_day")), "left") \
-                .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("upto"))) \
-                .drop("_file", "_day", "upto", "_known")
-    if current is None or changed:
-        version = (current or 0) + 1
-        now.write.mode("overwrite").parquet(f"{log}/version={version}")
-        refresh_summary(web, fresh, table, table_version=version)
-    stored = table.read()
+            filled = sorted(r[BUCKET_COLUMN] for r in changed if r["_fresh"])
+            table.write_buckets(fresh.where(F.col(BUCKET_COLUMN).isin(filled)), (table.current_version() or 0) + 1, filled,
+                                dropped=[r[BUCKET_COLUMN] for r in changed if not r["_fresh"]])
+            stored = table.read()
+    finally:
+        fresh.unpersist()
     out = stored if stored is not None else summarize_month_category(web).limit(0)
     return out.select(*SUMMARY_KEYS, "row_count", "qty", "sales", "cost", "profit").orderBy(*SUMMARY_KEYS)
 
@@ -340,7 +333,7 @@ def fact_upsert_latest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     web = conform_web(web_staging(spark, folder))
-    # One summary per dataset folder, so the next run adds only what arrived since.
+    # One summary per dataset folder, so the next run writes only the months that changed since.
     dataset = hashlib.sha256(folder.encode()).hexdigest()[:16]
     path = f"{shared_dir(spark)}/summaries/monthly_category_{dataset}"
     return summary_incremental_refresh(web, summary_table(spark, path))

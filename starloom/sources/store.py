@@ -294,17 +294,19 @@ class KeyedTable:
         expr = self.bucket_expr if self.bucket_expr is not None else self.bucket_of(F.col(self.key))
         return df.withColumn(BUCKET_COLUMN, expr.cast("bigint"))
 
-    def write_buckets(self, df: DataFrame, version: int, buckets: Sequence[int]) -> None:
+    def write_buckets(self, df: DataFrame, version: int, buckets: Sequence[int], dropped: Sequence[int] = ()) -> None:
         """Write rows carrying a bucket column as version ``version``, then commit its index.
 
-        ``buckets`` are the buckets the rows hold; every other bucket keeps the
-        version the previous index gives it.  Rewriting the same version (a
+        ``buckets`` are the buckets the rows hold, and ``dropped`` those that have no
+        rows any more; every other bucket keeps the version the previous index gives it.  Rewriting the same version (a
         replay) replaces it.
         """
         (df.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
          .parquet(f"{self.path}/{VERSION_COLUMN}={version}"))
         mapping = self.bucket_versions()
         mapping.update({int(b): version for b in buckets})
+        for bucket in dropped:
+            mapping.pop(int(bucket), None)
         index = self.spark.createDataFrame(sorted(mapping.items()),
                                            f"{BUCKET_COLUMN} bigint, {VERSION_COLUMN} bigint")
         index.coalesce(1).write.mode("overwrite").parquet(f"{self.index_path}/{VERSION_COLUMN}={version}")

@@ -49,6 +49,32 @@ def test_refresh_adds_rows_that_arrive_later_in_an_applied_year(spark, tmp_path)
     assert table.current_version() == version
 
 
+def test_refresh_equals_a_rebuild_whatever_arrives_or_goes(spark, tmp_path):
+    web = conform_web(web_staging(spark, dataset("sf0.001")))
+    table = warehouse.summary_table(spark, str(tmp_path / "summary"))
+    same_time = web.fact.withColumn("loaded_at", F.lit("2025-01-01").cast(web.fact.schema["loaded_at"].dataType))
+    undated = web.fact.withColumn("loaded_at", F.lit(None).cast(web.fact.schema["loaded_at"].dataType))
+    half = F.col("sales_key") % 2 == 0
+    columns = ["year", "month", "category", "row_count", "checksum"]
+    for fact in (same_time.where(half), same_time, undated.where(half), undated, web.fact.where("date_key < 20240000"),
+                 web.fact.withColumn("cost_amount", F.col("cost_amount") + 1), web.fact.limit(0), web.fact):
+        star = WebStar({"date_dim": web.date, "product_dim": web.product, "web_sales_fact": fact})
+        got = warehouse.summary_incremental_refresh(star, table)
+        want = warehouse.summarize_month_category(star, checksum=True)
+        assert sorted(map(tuple, got.select(columns[:4]).collect())) == sorted(map(tuple, want.select(columns[:4]).collect()))
+        if stored := table.read():
+            assert stored.select(columns).exceptAll(want.select(columns)).count() == 0
+
+
+def test_refresh_writes_only_changed_months(spark, tmp_path):
+    web = conform_web(web_staging(spark, dataset("sf0.001")))
+    table = warehouse.summary_table(spark, str(tmp_path / "summary"))
+    without = web.fact.where("date_key is null or date_key not between 20230110 and 20230131")
+    warehouse.summary_incremental_refresh(WebStar({"date_dim": web.date, "product_dim": web.product, "web_sales_fact": without}), table)
+    warehouse.summary_incremental_refresh(web, table)
+    assert [b for b, version in table.bucket_versions().items() if version == 2] == [202301]
+
+
 def test_number_text_that_ends_in_a_line_break_is_not_a_number(spark):
     texts = spark.createDataFrame([("41\n",), ("5\r",), ("1.5\n",), ("41",)], "t string")
     got = texts.select(parsing.lenient_int("t"), parsing.lenient_double("t")).collect()
