@@ -38,10 +38,16 @@ _VOID = frozenset(("hr",))
 _OPEN_ENDED = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ARTICLE = frozenset(("article", "main"))
 _APART = frozenset(("nav", "footer", "aside", "form", "menu", "dialog"))
-#: Words of class, id and role attributes that mark what surrounds an article.
-_APART_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
+#: Elements that hold the text itself: their names say what the page has, as in "has-sidebar" or "comments-open".
+_HOLDERS = frozenset(("html", "body", "main", "article"))
+#: Names in class, id and role attributes that mark what surrounds an article.
+_APART_NAMES = """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
 disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo related respond share sharing sidebar
-signup social sponsor sponsored subscribe widget""".split())
+signup social sponsor sponsored subscribe widget""".split()
+#: Words that such a name may have before and after it and still name the same thing, as in "site-footer".
+_BEFORE = "bottom entry global main page post primary secondary site top".split()
+_AFTER = "area bar block box buttons container form inner items links list posts section slot unit wrap wrapper".split()
+_APART_NAME = re.compile(rf"""(?:(?:{"|".join(_BEFORE)})[^a-z]+)*(?:{"|".join(_APART_NAMES)})(?:[^a-z]+(?:{"|".join(_APART_NAMES + _AFTER)}))*[^a-z]*""")
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -106,10 +112,11 @@ def page_blocks(html: str) -> list[Block]:
             if name in _VOID:
                 continue
             _, apart, place = stack[-1] if stack else ("", False, 0)
-            names = {word for found in _NAMES.findall(tag[3]) for word in re.split(r"[^a-z]+", "".join(found).lower())}
-            apart = apart or name in _APART or (name == "header" and not place) or bool(names & _APART_NAMES) \
-                or bool(_HIDDEN.search(tag[3]))
-            if not place and not apart and (name in _ARTICLE or "main" in names and "role" in tag[3].lower()):
+            names = [word for found in _NAMES.findall(tag[3]) for word in "".join(found).lower().split()]
+            apart = apart or name in _APART or (name == "header" and not place) or bool(_HIDDEN.search(tag[3])) \
+                or name not in _HOLDERS and any(_APART_NAME.fullmatch(word) for word in names)
+            words = {part for word in names for part in re.split(r"[^a-z]+", word)}
+            if not place and not apart and (name in _ARTICLE or "main" in words and "role" in tag[3].lower()):
                 articles += 1
                 place = articles
             stack.append((name, apart, place))

@@ -23,6 +23,14 @@ def test_page_without_marks_uses_neighbours():
     assert main_text(page) == f"Heading\n{LONG}\nShort.\n{LONG}"
 
 
+def test_names_that_only_mention_a_sidebar_or_comments_keep_the_text():
+    for page in (f'<body class="no-sidebar"><p>{LONG}</body>', f'<html class="has-navbar"><body class="has-sidebar"><p>{LONG}',
+                 f'<article class="post comments-open"><p>{LONG}</article>', f'<div class="layout with-sidebar"><p>{LONG}</div>'):
+        assert main_text(page) == LONG
+    for name in ("sidebar", "site-footer", "cookie-notice", "related-posts", "x comments-area", "widget_2"):
+        assert main_text(f'<body class="no-sidebar"><div class="{name}"><p>{LONG}</div><p>{LONG}') == LONG
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, "u", "", 1), (2, "u", "<p>", 1), (3, "u", "<article>a <!-- x", 1)],
                                   "page_id long, url string, html string, text int")
