@@ -124,14 +124,33 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _first_pass(block: Block) -> bool | None:
-    """Whether the block is text; None if that is unclear."""
+def _stop_share(block: Block) -> float:
+    words = block.text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+
+
+def _other_script(text: str) -> bool:
+    """Whether most letters are not Latin ones, which take little over a byte each."""
+    return len(text.encode("utf-8", "replace")) > 1.5 * len(text)
+
+
+def _known_language(blocks: list[Block]) -> bool:
+    """Whether the stop words fit the page: its long Latin blocks have at least half the share that one of them needs."""
+    long = [b for b in blocks if not b.apart and len(b.text) >= LONG_CHARS and b.link_chars <= LINK_SHARE * len(b.text)
+            and not _other_script(b.text)]
+    return sum(len(b.text) * _stop_share(b) for b in long) >= STOP_SHARE / 2 * sum(len(b.text) for b in long)
+
+
+def _first_pass(block: Block, known_language: bool) -> bool | None:
+    """Whether the block is text; None if that is unclear.
+
+    Where the stop words don't fit the language or script, every long block with few links is text.
+    """
     if block.apart or block.link_chars > LINK_SHARE * len(block.text):
         return False
     if len(block.text) < LONG_CHARS:
         return None
-    words = block.text.lower().split()
-    if sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) >= STOP_SHARE * len(words):
+    if not known_language or _stop_share(block) >= STOP_SHARE or _other_script(block.text):
         return True
     return None if block.place else False
 
@@ -142,7 +161,8 @@ def classify(blocks: list[Block]) -> list[bool]:
     An unclear block takes the label of the nearest decided block on either side, text if
     they are equally near and differ. In a marked article the search ends at its edges.
     """
-    labels = [_first_pass(block) for block in blocks]
+    known_language = _known_language(blocks)
+    labels = [_first_pass(block, known_language) for block in blocks]
     marked = any(block.place and label is not False for block, label in zip(blocks, labels))
     before: list[tuple[int, bool]] = []
     after: list[tuple[int, bool]] = []

@@ -31,6 +31,16 @@ def test_names_that_only_mention_a_sidebar_or_comments_keep_the_text():
         assert main_text(f'<body class="no-sidebar"><div class="{name}"><p>{LONG}</div><p>{LONG}') == LONG
 
 
+def test_page_in_a_language_without_known_stop_words_keeps_its_paragraphs():
+    russian = "Это длинный абзац статьи, в котором достаточно слов, чтобы его можно было принять за связный текст."
+    chinese = "这是文章中的一个很长的段落，" * 8
+    for text in (russian, chinese):
+        assert main_text(f"<ul><li><a>{text}</a></ul><p>{text}<p>{text}<p>{LONG}") == f"{text}\n{text}\n{LONG}"
+    polish = "To jest długi akapit artykułu, który ma dość słów, żeby można go było uznać za zwykły tekst strony."
+    assert main_text(f"<p>{polish}<p>{polish}") == f"{polish}\n{polish}"
+    assert main_text(f"<p>{LONG}<p>{LONG}<p>{'Keyword ' * 12}") == f"{LONG}\n{LONG}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (1, "u", "", 1), (2, "u", "<p>", 1), (3, "u", "<article>a <!-- x", 1)],
                                   "page_id long, url string, html string, text int")
