@@ -4,7 +4,8 @@ Patterns find assigned passwords and keys, access key ids and long hex strings.
 tokens go through a battery of tests in the alphabet of their likely encoding. A token
 counts as random when its symbols pass tests for even use, runs and serial correlation,
 and are too even for written language. That last test is stricter for short tokens, which
-say little, and its p-values are held to a false-discovery rate over each text's tokens.
+say little, and its p-values are held to a false-discovery rate over a few neighbouring
+tokens, so that a key is found as well in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ RANGES = 8
 LANGUAGE_EXCESS = 1.2
 RANDOM_REJECT = 0.001
 FALSE_DISCOVERIES = 0.01
+#: Neighbouring long tokens that are held to the false-discovery rate together.
+STRETCH_TOKENS = 5
 
 
 def _below(z: float) -> float:
@@ -94,9 +97,11 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         if end - start >= 32:
             spans += [("hex", *m.span()) for m in _HEX.finditer(text, start, end)]
     free = [(s, e) for s, e in tokens if not any(s < end and start < e for _, start, end in spans)]
-    tested = sorted((language_p_value(text[s:e]), s, e) for s, e in free)
-    passed = max((i for i, (p, *_) in enumerate(tested, 1) if p <= FALSE_DISCOVERIES * i / len(tested)), default=0)
-    spans += [("random", s, e) for _, s, e in tested[:passed]]
+    for first in range(0, len(free), STRETCH_TOKENS):
+        scored = [(language_p_value(text[s:e]), s, e) for s, e in free[first : first + STRETCH_TOKENS]]
+        tested = sorted(token for token in scored if token[0] < 1)
+        passed = max((i for i, (p, *_) in enumerate(tested, 1) if p <= FALSE_DISCOVERIES * i / len(tested)), default=0)
+        spans += [("random", s, e) for _, s, e in tested[:passed]]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
