@@ -165,15 +165,16 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_for(tokenizer_json: str) -> WordEncoder | TextEncoder:
+def encoder_for(tokenizer_json: str, plain_marks: bool = False) -> WordEncoder | TextEncoder:
     """The worker's encoder for a tokenizer file's content.
 
-    Byte-level BPE without a normaliser splits before a space that a visible character
+    With plain_marks special strings inside texts are ordinary text. Byte-level BPE without a normaliser splits before a space that a visible character
     follows; any other tokenizer gets whole texts.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain_marks
     split = json.loads(tokenizer_json)
     by_word = split["pre_tokenizer"] == {**(split["pre_tokenizer"] or {}), "type": "ByteLevel",
                                          "add_prefix_space": False, "use_regex": True}
