@@ -31,9 +31,9 @@ LENGTH = 50
 #: Bytes of an anchor.
 _ANCHOR = 20
 #: Text bytes per block; blocks hold whole texts.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Text bytes per group of anchors, and per group of texts around anchors.
-ANCHOR_TEXT, CONTEXT_TEXT = 64 << 20, 8 << 20
+ANCHOR_TEXT, CONTEXT_TEXT = 16 << 20, 4 << 20
 #: Anchors in more blocks than this have the suffixes around them dealt out one by one.
 FREQUENT_BLOCKS = 1000
 #: Suffixes whose anchors are found together.

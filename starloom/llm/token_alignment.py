@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.components import stored
-from starloom.llm.encoder import ENCODE_BYTES, encoder_for
+from starloom.llm.encoder import encoder_for
 from starloom.llm.sentencepiece_codec import SPACE, parse_model
 from starloom.llm.words import TextBlock, byte_class, ragged_positions, text_blocks
 from starloom.sources.shared import run_folder
 from starloom.sources.tables import read_table
 
+#: Text bytes aligned together, and words remembered by one Python worker.
+BLOCK_BYTES, MAX_WORDS = 1 << 20, 250_000
 #: Texts of more bytes are encoded in pieces of about this size.
 PIECE_BYTES = 64 << 10
 #: Fragments composed by one step of the tree.
@@ -84,7 +86,7 @@ class _Side:
 
 def _byte_side(tokenizer_json: str) -> _Side:
     encoder, letters = encoder_for(tokenizer_json, True), _byte_letters()
-    tokenizer = encoder.tokenizer
+    encoder.max_words, tokenizer = MAX_WORDS, encoder.tokenizer
     added = tokenizer.get_added_tokens_decoder()
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
     spelled = [name.encode() if i in added else bytes(letters[c] for c in name) for i, name in enumerate(names)]
@@ -265,7 +267,7 @@ def _aligner(tokenizer: str, model: bytes) -> Callable[[_Batches], _Batches]:
     def align(batches: _Batches) -> _Batches:
         a, b = _sides(tokenizer, model)
         for batch in batches:
-            for texts in text_blocks(batch.column(1), ENCODE_BYTES):
+            for texts in text_blocks(batch.column(1), BLOCK_BYTES):
                 block = _with_spaces(texts)
                 (ids_a, bounds_a), (ids_b, bounds_b) = a.encode(block), b.encode(block)
                 usable = a.rebuilds(block, ids_a, bounds_a) & b.rebuilds(block, ids_b, bounds_b) & (np.diff(block.offsets) > 0)
@@ -349,8 +351,8 @@ def _piece_aligner(tokenizer: str, model: bytes) -> Callable[[_Batches], _Batche
     return align
 
 
-def _composer(tokenizer: str, model: bytes) -> Callable[[pa.Table], pa.Table]:
-    """Composes the neighbouring fragments of one branch of a text's tree."""
+def _composer(tokenizer: str, model: bytes, last: bool) -> Callable[[pa.Table], pa.Table]:
+    """Composes the neighbouring fragments of one branch of a text's tree; the last step gives the document's row."""
     def reduce(rows: pa.Table) -> pa.Table:
         a, b = _sides(tokenizer, model)
         parts = sorted(rows.to_pylist(), key=lambda row: row["piece"])
@@ -359,18 +361,14 @@ def _composer(tokenizer: str, model: bytes) -> Callable[[pa.Table], pa.Table]:
             whole = _from_row(parts[0])
             for row in parts[1:]:
                 whole = compose(whole, _from_row(row), a, b)
+        if last:
+            return pa.Table.from_batches([_documents(rows["doc_id"].combine_chunks()[:1], [whole.groups or Groups()])])
         first = parts[0]
         return pa.Table.from_batches([_table([_to_row(first["doc_id"], first["text_no"], first["piece"] // FAN, usable, whole)],
                                              rows.schema.field("doc_id").type)])
     return reduce
 
 
-def _finish(batches: _Batches) -> _Batches:
-    for batch in batches:
-        rows = batch.to_pylist()
-        yield _documents(batch.column(0), [_from_row(row).groups or Groups() if row["usable"] else Groups() for row in rows])
-
-
 def align_documents(docs: DataFrame, folder: str, tokenizer_file: str, model_file: str, id_column: str = "doc_id",
                     text_column: str = "text", piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Align a byte-level BPE tokenizer (a) with a SentencePiece model (b) on every text.
@@ -394,9 +392,11 @@ def align_documents(docs: DataFrame, folder: str, tokenizer_file: str, model_fil
         return short
     parts = pieces.repartition("text_no", "piece").mapInArrow(_piece_aligner(tokenizer, model), _FRAGMENT.format(id=kind))
     while most > 1:
-        parts = parts.groupBy("text_no", F.floor(F.col("piece") / FAN)).applyInArrow(_composer(tokenizer, model), _FRAGMENT.format(id=kind))
+        last = most <= FAN
+        parts = parts.groupBy("text_no", F.floor(F.col("piece") / FAN)).applyInArrow(
+            _composer(tokenizer, model, last), (_DOCUMENT if last else _FRAGMENT).format(id=kind))
         most = -(-most // FAN)
-    return short.union(parts.mapInArrow(_finish, _DOCUMENT.format(id=kind)))
+    return short.union(parts)
 
 
 def _unpack_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
