@@ -126,3 +126,8 @@ def date_from_key(c: Column | str) -> Column:
     """A ``yyyyMMdd`` integer date key as a date; NULL when it is not a valid calendar day."""
     t = _col(c).cast("string")
     return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

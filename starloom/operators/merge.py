@@ -15,7 +15,7 @@ which order they came.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +40,16 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
-                 table_version: int | None = None) -> int:
-    """Merge ``batch`` into ``table`` keeping the latest row per key; return the version written.
+def merge_buckets(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame],
+                  table_version: int | None = None) -> int:
+    """Rewrite the buckets of ``table`` that ``batch`` touches; return the version written.
 
-    Only the buckets holding the batch's keys are read and rewritten.  Their
-    numbers are collected on the driver (one small integer per touched
-    bucket).  ``table_version`` names the version to write, for example a
-    stream's batch id plus one, so that a replayed batch rewrites the same
-    version; a batch whose version is already committed changes nothing.
-    By default the version is the current one plus one.
+    ``combine`` gets the buckets' stored rows together with the batch and returns their new
+    rows; columns that only one side has are NULL on the other. Rows with a NULL key are left
+    out. The touched bucket numbers are collected on the driver (one small integer each).
+    ``table_version`` names the version to write, for example a stream's batch id plus one,
+    so that a replayed batch rewrites the same version; a batch whose version is already
+    committed changes nothing. By default the version is the current one plus one.
     """
     stored_version = table.current_version()
     if table_version is not None and stored_version is not None and table_version <= stored_version:
@@ -63,9 +63,17 @@ def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
     if not touched:
         return stored_version if stored_version is not None else 0
     current = table.read(touched)
-    combined = keyed
+    combined = batch.where(F.col(table.key).isNotNull())
     if current is not None:
-        combined = table.with_bucket(current).select(*keyed.columns).unionByName(keyed)
-    merged = latest_per_key(combined, [table.key, BUCKET_COLUMN], version)
-    table.write_buckets(merged, table_version, touched)
+        combined = current.unionByName(combined, allowMissingColumns=True)
+    table.write_buckets(table.with_bucket(combine(combined)), table_version, touched)
     return table_version
+
+
+def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
+                 table_version: int | None = None) -> int:
+    """Merge ``batch`` into ``table`` keeping the latest row per key; return the version written.
+
+    See :func:`merge_buckets` for ``table_version``.
+    """
+    return merge_buckets(table, batch, lambda rows: latest_per_key(rows, table.key, version), table_version)

@@ -144,9 +144,9 @@ QUARANTINE_RULES = ("bad_date_key", "bad_customer_key", "bad_product_key", "bad_
                     "bad_unit_price", "bad_sales_amount")
 
 
-def screen_fact(web: WebStar) -> DataFrame:
-    """The conformed fact with ``reason``: the first quarantine rule a row breaks, NULL if clean."""
-    f = key_exists(web.fact, "date_key", web.date, "date_key", "_date_ok")
+def screen_fact(web: WebStar, fact: DataFrame | None = None) -> DataFrame:
+    """The conformed fact, or some rows of it, with ``reason``: the first quarantine rule a row breaks, NULL if clean."""
+    f = key_exists(web.fact if fact is None else fact, "date_key", web.date, "date_key", "_date_ok")
     f = key_exists(f, "customer_key", web.customer, "customer_key", "_customer_ok")
     f = key_exists(f, "product_key", web.product, "product_key", "_product_ok")
     reason = first_broken_rule([

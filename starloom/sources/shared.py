@@ -8,6 +8,7 @@ a fresh private folder, so that tests and laptop runs work unconfigured.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,3 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def dataset_folder(spark: SparkSession, purpose: str, folder: str) -> str:
+    """The folder under the shared folder that every run of a job over one dataset folder comes back to."""
+    return f"{shared_dir(spark)}/{purpose}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("date_dim", "customer_dim", "product_dim", "promotion_dim", "web_channel_dim",
+TABLES = ("date_dim", "customer_dim", "customer_extract", "product_dim", "promotion_dim", "web_channel_dim",
           "web_sales_fact", "retail_customer", "retail_product", "retail_sale")
 
 
