@@ -39,6 +39,8 @@ FREQUENT_BLOCKS = 1000
 #: Suffixes whose anchors are found together.
 _SLICE = 1 << 19
 _POSITION_BITS = 20
+#: Turns in which a group's strings are compared.
+_TURNS = 16
 _NULL_ID = np.iinfo(np.int64).min
 _Batches = Iterator[pa.RecordBatch]
 
@@ -191,6 +193,23 @@ def _repeated_runs(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, own
     return found
 
 
+def _repeated_strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, owners: np.ndarray,
+                      length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, run) of the single strings in runs that a smaller owner has.
+
+    Strings are dealt by their first eight bytes and compared in turns, which bounds the memory.
+    """
+    strings = ragged_positions(starts, counts).astype(np.int32)
+    of = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+    turn = (mix(_eight_bytes(data)[strings].astype(np.uint64)) % np.uint64(_TURNS)).astype(np.uint8)
+    found = []
+    for i in range(_TURNS):
+        some = np.flatnonzero(turn == i)
+        found.append(some[earlier_equals(data, strings[some], owners[of[some]], length)])
+    found = np.concatenate(found)
+    return strings[found].astype(np.int64), of[found]
+
+
 def _send(length: int, buckets: int) -> Callable[[_Batches], _Batches]:
     """Every block sends the texts around shared anchors to the groups that compare them.
 
@@ -259,10 +278,8 @@ def _compare(length: int) -> Callable[[pa.Table], pa.Table]:
             starts = np.cumsum(sizes) - sizes
             whole = _repeated_runs(data, starts, counts, owners, length)
             rest = np.flatnonzero(~whole)
-            strings = ragged_positions(starts[rest], counts[rest])
-            of = np.repeat(rest, counts[rest])
-            single = earlier_equals(data, strings, owners[of], length)
-            strings, of = strings[single], of[single]
+            strings, of = _repeated_strings(data, starts[rest], counts[rest], owners[rest], length)
+            of = rest[of]
             at = np.concatenate((places[whole], places[of] + strings - starts[of]))
             run = np.concatenate((counts[whole], np.ones(len(of), np.int64)))
             source = np.concatenate((source[whole], source[of]))
