@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import MONEY, exact_sum, growth, line_profit, month_start, percent, safe_ratio
@@ -154,6 +154,45 @@ DEFAULT_KPI_THRESHOLD = 500.0
 
 KPI_DIMENSIONS = ("region", "category", "segment")
 
+# Partial measures that add up, and those of which the least or the greatest counts.
+KPI_SUMS = ("_orders", "_units", "_revenue", "_amounts", "_discount", "_discounts", "_discounted", "_profit", "_profits")
+KPI_LEAST, KPI_MOST = ("_least", "_first"), ("_most", "_last")
+
+
+def kpi_parts() -> list[Column]:
+    """Partial measures of joined sales, for groups that hold one customer each."""
+    profit = line_profit("total_amount", "_unit_cost", "quantity")
+    return [F.count_distinct("sale_id").alias("_orders"),
+            F.sum("quantity").alias("_units"),
+            F.sum(F.col("total_amount").try_cast(MONEY)).alias("_revenue"),
+            F.count("total_amount").alias("_amounts"),
+            F.min("total_amount").alias("_least"),
+            F.max("total_amount").alias("_most"),
+            F.sum("discount_percent").alias("_discount"),
+            F.count("discount_percent").alias("_discounts"),
+            F.count_if(F.col("discount_percent") > 0).alias("_discounted"),
+            F.sum(profit).alias("_profit"),
+            F.count(profit).alias("_profits"),
+            F.min("sale_day").alias("_first"),
+            F.max("sale_day").alias("_last")]
+
+
+def kpi_measures() -> list[Column]:
+    """The thirteen measures, from partial ones with one row per customer."""
+    return [F.sum("_orders").alias("number_of_orders"),
+            F.count("customer_id").alias("unique_customers"),
+            F.sum("_units").cast("bigint").alias("total_units_sold"),
+            F.sum("_revenue").cast("double").alias("total_revenue"),
+            safe_ratio(F.sum("_revenue"), F.sum("_amounts")).alias("avg_order_value"),
+            F.min("_least").cast("double").alias("min_order_value"),
+            F.max("_most").cast("double").alias("max_order_value"),
+            safe_ratio(F.sum("_discount"), F.sum("_discounts")).alias("avg_discount_pct"),
+            F.sum("_discounted").alias("discounted_orders"),
+            F.sum("_profit").cast("double").alias("estimated_profit"),
+            safe_ratio(F.sum("_profit"), F.sum("_profits")).alias("avg_profit_per_order"),
+            F.min("_first").alias("first_sale_date"),
+            F.max("_last").alias("last_sale_date")]
+
 
 def sales_kpis(star: RetailStar, threshold: float = DEFAULT_KPI_THRESHOLD,
                dimensions: Sequence[str] = KPI_DIMENSIONS) -> DataFrame:
@@ -173,35 +212,8 @@ def sales_kpis(star: RetailStar, threshold: float = DEFAULT_KPI_THRESHOLD,
         _product_dim(star.products, **of_product, _unit_cost="cost"),
     ], fact_columns=["sale_id", "customer_id", "quantity", "total_amount", "discount_percent",
                      "sale_day"])
-    profit = line_profit("total_amount", "_unit_cost", "quantity")
-    per_customer = joined.groupBy(*dimensions, "customer_id").agg(
-        F.count_distinct("sale_id").alias("_orders"),
-        F.sum("quantity").alias("_units"),
-        F.sum(F.col("total_amount").try_cast(MONEY)).alias("_revenue"),
-        F.count("total_amount").alias("_amounts"),
-        F.min("total_amount").alias("_least"),
-        F.max("total_amount").alias("_most"),
-        F.sum("discount_percent").alias("_discount"),
-        F.count("discount_percent").alias("_discounts"),
-        F.count_if(F.col("discount_percent") > 0).alias("_discounted"),
-        F.sum(profit).alias("_profit"),
-        F.count(profit).alias("_profits"),
-        F.min("sale_day").alias("_first"),
-        F.max("sale_day").alias("_last"))
-    out = per_customer.groupBy(*dimensions).agg(
-        F.sum("_orders").alias("number_of_orders"),
-        F.count("customer_id").alias("unique_customers"),
-        F.sum("_units").cast("bigint").alias("total_units_sold"),
-        F.sum("_revenue").cast("double").alias("total_revenue"),
-        safe_ratio(F.sum("_revenue"), F.sum("_amounts")).alias("avg_order_value"),
-        F.min("_least").cast("double").alias("min_order_value"),
-        F.max("_most").cast("double").alias("max_order_value"),
-        safe_ratio(F.sum("_discount"), F.sum("_discounts")).alias("avg_discount_pct"),
-        F.sum("_discounted").alias("discounted_orders"),
-        F.sum("_profit").cast("double").alias("estimated_profit"),
-        safe_ratio(F.sum("_profit"), F.sum("_profits")).alias("avg_profit_per_order"),
-        F.min("_first").alias("first_sale_date"),
-        F.max("_last").alias("last_sale_date"))
+    per_customer = joined.groupBy(*dimensions, "customer_id").agg(*kpi_parts())
+    out = per_customer.groupBy(*dimensions).agg(*kpi_measures())
     return out.where(F.col("total_revenue") > F.lit(threshold)).orderBy(F.col("total_revenue").desc())
 
 

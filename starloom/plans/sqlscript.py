@@ -15,9 +15,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.fs import read_small_text
+
 
 def split_statements(script: str) -> list[str]:
-    """Statements of a script: split at ``;`` outside quotes, identifiers and comments."""
+    """Statements of a script: split at ``;`` outside quotes, identifiers and comments.
+
+    Comments are left out, except for ``/*+ hints */``.
+    """
     statements: list[str] = []
     current: list[str] = []
     i, n = 0, len(script)
@@ -46,7 +51,7 @@ def split_statements(script: str) -> list[str]:
             end = script.find("\n", i)
             i = n if end < 0 else end
             continue
-        elif ch == "/" and nxt == "*":
+        elif ch == "/" and nxt == "*" and script[i + 2 : i + 3] != "+":
             end = script.find("*/", i + 2)
             i = n if end < 0 else end + 2
             current.append(" ")
@@ -72,10 +77,9 @@ def run_script(spark: SparkSession, script: str) -> DataFrame:
     return result
 
 
-def read_sql_file(path: str) -> str:
-    """The text of a UTF-8 SQL file; an empty file is an error."""
-    with open(path, encoding="utf-8") as fh:
-        text = fh.read()
+def read_sql_file(spark: SparkSession, path: str) -> str:
+    """The text of a UTF-8 SQL file on any storage Spark reaches; an empty file is an error."""
+    text = read_small_text(spark, path)
     if not text.strip():
         raise ValueError(f"SQL file {path} is empty")
     return text
@@ -83,7 +87,7 @@ def read_sql_file(path: str) -> str:
 
 def run_sql_file(spark: SparkSession, path: str) -> DataFrame:
     """Run a SQL file (one or more statements) and return the last result."""
-    return run_script(spark, read_sql_file(path))
+    return run_script(spark, read_sql_file(spark, path))
 
 
 def bundled_sql(name: str) -> str:

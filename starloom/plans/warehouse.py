@@ -9,7 +9,6 @@ dataset folder and stores under the session's shared folder.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -21,7 +20,7 @@ from starloom.operators.merge import merge_latest
 from starloom.operators.star import Dim, star_join
 from starloom.plans.stars import WebStar, conform_web, web_staging
 from starloom.plans.web_reference import CONFORMED_WEB
-from starloom.sources.shared import shared_dir
+from starloom.sources.shared import dataset_folder, shared_dir
 from starloom.sources.store import BUCKET_COLUMN, KeyedTable, TableStore
 from starloom.sources.tables import RETAIL_TABLES, WEB_STAGING_TABLES, read_tables
 
@@ -274,9 +273,14 @@ def fact_upsert_latest(fact: DataFrame, table: KeyedTable,
                        batches: Sequence[DataFrame] | None = None) -> DataFrame:
     """Merge fact batches into a stored table keyed by sales_key, keeping the latest loaded_at.
 
-    Each merge rewrites only the sales-key buckets its batch touches.
+    Each merge rewrites only the sales-key buckets that hold new or newer lines of its batch; a
+    batch that brings none, such as one merged before, writes nothing.
     """
     for batch in (batches if batches is not None else [fact]):
+        stored = table.read()
+        if stored is not None:
+            known = stored.select("sales_key", F.col("loaded_at").alias("_stored_at"))
+            batch = batch.join(known, "sales_key", "left").where("_stored_at IS NULL OR loaded_at > _stored_at").select(*batch.columns)
         merge_latest(table, batch, "loaded_at")
     stored = table.read()
     return stored if stored is not None else fact.limit(0)
@@ -324,16 +328,12 @@ def partitioned_fact_store_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_upsert_latest_job(spark: SparkSession, folder: str) -> DataFrame:
-    import uuid
-    fact = conform_web(web_staging(spark, folder)).fact
-    table = KeyedTable(spark, f"{shared_dir(spark)}/merges/web_sales_fact_latest_{uuid.uuid4().hex}",
-                       "sales_key")
-    return fact_upsert_latest(fact, table)
+    """Merge what the dataset's fact holds into its stored fact table, which every run comes back to."""
+    table = KeyedTable(spark, dataset_folder(spark, "merges/web_sales_fact_latest", folder), "sales_key")
+    return fact_upsert_latest(conform_web(web_staging(spark, folder)).fact, table)
 
 
 def summary_incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     web = conform_web(web_staging(spark, folder))
     # One summary per dataset folder, so the next run writes only the months that changed since.
-    dataset = hashlib.sha256(folder.encode()).hexdigest()[:16]
-    path = f"{shared_dir(spark)}/summaries/monthly_category_{dataset}"
-    return summary_incremental_refresh(web, summary_table(spark, path))
+    return summary_incremental_refresh(web, summary_table(spark, dataset_folder(spark, "summaries/monthly_category", folder)))

@@ -170,15 +170,8 @@ def approx_customer_count_cube(star: WebStar, lg_k: int = 14) -> DataFrame:
     ])
 
 
-def labeled_profit_cube(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Profit cube straight from the raw staging tables, with labelled totals sorted last.
-
-    Keys are compared as lenient integers on both sides of each left join.
-    Grouping is on the raw region and category text; labels show them with
-    spaces trimmed, and a rolled-up or NULL value as 'ALL Regions',
-    'ALL Categories' or 'ALL Years'.  Measures use the lenient amounts without
-    defaults or imputation.
-    """
+def _staged_profit(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, list[Measure]]:
+    """Partial profit rows per raw region, category and year from the staging tables, and the measures that finish them."""
     fact = raw["web_sales_fact"].select(
         lenient_int("customer_key").alias("_ck"), lenient_int("product_key").alias("_pk"),
         lenient_int("date_key").alias("_dk"),
@@ -196,6 +189,19 @@ def labeled_profit_cube(raw: Mapping[str, DataFrame]) -> DataFrame:
     joined = star_join(partial, [
         Dim(raw["product_dim"], "_pk", lenient_int("product_key"), {"category": "category"}),
     ], how="left")
+    return joined, finish
+
+
+def labeled_profit_cube(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Profit cube straight from the raw staging tables, with labelled totals sorted last.
+
+    Keys are compared as lenient integers on both sides of each left join.
+    Grouping is on the raw region and category text; labels show them with
+    spaces trimmed, and a rolled-up or NULL value as 'ALL Regions',
+    'ALL Categories' or 'ALL Years'.  Measures use the lenient amounts without
+    defaults or imputation.
+    """
+    joined, finish = _staged_profit(raw)
     cubed = olap.cube(joined, CUBE_DIMS, finish, grouping_id=None)
     region_label = olap.label_totals(space_trim("region"), "ALL Regions")
     category_label = olap.label_totals(space_trim("category"), "ALL Categories")
@@ -229,6 +235,43 @@ ORDER BY (c.region IS NULL), COALESCE(trim(c.region, ' '), 'ALL Regions'),
 """
 
 
+UNKNOWN_MEMBER = "(Unknown)"
+TOTAL_LABELS = {"region": "ALL Regions", "category": "ALL Categories", "year": "ALL Years"}
+
+
+def profit_cube_unknown_members(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Profit cube from the raw staging tables in which unknown members and totals stay apart.
+
+    Rows are grouped by what they show: region and category without outer spaces, and
+    ``(Unknown)`` for a missing value or dimension row. So every cell comes once, and each level
+    adds up to the grand total. ``grouping_id`` marks the rolled-up columns. Totals come last.
+    """
+    joined, finish = _staged_profit(raw)
+    known = lambda value: F.coalesce(value.cast("string"), F.lit(UNKNOWN_MEMBER))
+    members = joined.withColumns({"region": known(space_trim("region")), "category": known(space_trim("category")), "year": known(F.col("year"))})
+    # Members are never NULL here, so a NULL is a rolled-up column.
+    cubed = olap.cube(members, CUBE_DIMS, finish)
+    order = [column for d in CUBE_DIMS for column in (F.col(d).isNull(), F.col(d))]
+    return cubed.orderBy(*order).select(*[olap.label_totals(d, TOTAL_LABELS[d]).alias(d) for d in CUBE_DIMS],
+                                        "grouping_id", "revenue", "cost", "profit")
+
+
+PROFIT_CUBE_UNKNOWN_MEMBERS_SQL = f"""
+WITH labelled AS (
+  SELECT COALESCE(trim(c.region, ' '), '{UNKNOWN_MEMBER}') AS region, COALESCE(trim(p.category, ' '), '{UNKNOWN_MEMBER}') AS category,
+         COALESCE(CAST({_raw_key('d', 'year')} AS VARCHAR), '{UNKNOWN_MEMBER}') AS year,
+         {duck_lenient_double('f.sales_amount')} AS sales, {duck_lenient_double('f.cost_amount')} AS spent
+  FROM web_sales_fact f
+  LEFT JOIN customer_dim c ON {_raw_key('f', 'customer_key')} = {_raw_key('c', 'customer_key')}
+  LEFT JOIN product_dim p ON {_raw_key('f', 'product_key')} = {_raw_key('p', 'product_key')}
+  LEFT JOIN date_dim d ON {_raw_key('f', 'date_key')} = {_raw_key('d', 'date_key')})
+SELECT COALESCE(region, 'ALL Regions') AS region, COALESCE(category, 'ALL Categories') AS category, COALESCE(year, 'ALL Years') AS year,
+       CAST(GROUPING(region, category, year) AS INTEGER) AS grouping_id, SUM(sales) AS revenue, SUM(spent) AS cost, SUM(sales - spent) AS profit
+FROM labelled GROUP BY CUBE (region, category, year)
+ORDER BY labelled.region NULLS LAST, labelled.category NULLS LAST, labelled.year NULLS LAST
+"""
+
+
 # ---------------------------------------------------------------- rollups and calendars
 
 def sales_rollup_year_quarter_month(star: WebStar) -> DataFrame:
@@ -839,6 +882,10 @@ def approx_customer_count_cube_job(spark: SparkSession, folder: str) -> DataFram
     return approx_customer_count_cube(web_star(spark, folder))
 
 
+def profit_cube_unknown_members_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profit_cube_unknown_members(web_staging(spark, folder))
+
+
 def labeled_profit_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     return labeled_profit_cube(web_staging(spark, folder))
 

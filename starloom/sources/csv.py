@@ -13,11 +13,14 @@
   notation; :func:`export_result` places it under
   ``outputs/<schema>/<query>_output.csv`` and replaces earlier output.
 
-Files are read with ``multiLine`` so quoted line breaks stay inside a field.
+Quoted line breaks stay inside a field. Spark reads a file that may hold some in one task,
+so a file too large for one task is first looked through for lines that end inside quotes; without
+any it is split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
-from starloom.sources.fs import list_names
+from starloom.sources.fs import list_names, total_size
 
 # Unquoted empty fields are NULL and quoted empty fields ("") are empty text.  Spark's
 # reader would turn both into NULL when nullValue is the empty string, so the reader's
@@ -59,13 +62,29 @@ def list_csv_entries(spark: SparkSession, folder: str) -> list[FolderEntry]:
     return sorted(entries, key=lambda e: e.name)
 
 
-def read_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def ends_inside_quotes(line: str) -> Column:
+    """Whether a line holds an odd number of quotes, so that a quoted field goes on in the next."""
+    return (F.length(line) - F.length(F.replace(F.col(line), F.lit('"'), F.lit("")))) % 2 == 1
+
+
+def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(ends_inside_quotes("value")).isEmpty()
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")))
+
+
+def read_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """A headered CSV with every column as text; empty unquoted fields are NULL.
 
-    ``multi_line`` keeps quoted line breaks inside a field, but makes each file
-    one task; extracts known to hold no line breaks can turn it off so that
-    large files are split.
+    ``multi_line`` says whether quoted fields may hold line breaks, which makes each file one
+    task. By default files small enough for one task are read that way, and larger ones only if
+    they do hold such breaks.
     """
+    if multi_line is None:
+        multi_line = total_size(spark, [path]) <= _split_bytes(spark) or _has_quoted_breaks(spark, path)
     return spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
@@ -114,13 +133,13 @@ def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
     return text.select(*cols)
 
 
-def read_typed(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """A headered CSV with types inferred from its values (see the module notes)."""
     text = read_text(spark, path, multi_line)
     return apply_types(text, infer_types(text))
 
 
-def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool, multi_line: bool
+def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool, multi_line: bool | None
               ) -> tuple[DataFrame | None, int | None]:
     try:
         text = read_text(spark, entry.path, multi_line)
@@ -135,7 +154,7 @@ def _load_one(spark: SparkSession, entry: FolderEntry, typed: bool, multi_line:
     return (apply_types(text, types) if typed else text), rows
 
 
-def load_folder(spark: SparkSession, folder: str, typed: bool = True, multi_line: bool = True,
+def load_folder(spark: SparkSession, folder: str, typed: bool = True, multi_line: bool | None = None,
                 parallel: int = 4) -> tuple[dict[str, DataFrame], DataFrame]:
     """Register every CSV table of ``folder`` as a temporary view; return the tables and a load report.
 
@@ -199,20 +218,25 @@ def to_csv_text(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV at ``path``, replacing earlier output.
 
-    A NULL is an empty field.  In a one-column result that would be an empty line, which
-    readers skip, so there a NULL is written as the reader's NULL marker.
+    A NULL is an empty field. In a one-column result that would be an empty line, which readers
+    skip, so there it is a quoted empty field, as other writers have it.
     """
-    options = dict(WRITE_OPTIONS)
+    text = to_csv_text(df)
     if len(df.columns) == 1:
-        options["nullValue"] = READ_OPTIONS["nullValue"]
-    to_csv_text(df).write.mode("overwrite").options(**options).csv(path)
+        text = text.select(F.coalesce(F.col(f"`{df.columns[0]}`").cast("string"), F.lit("")).alias(df.columns[0]))
+    text.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with the given column types."""
+    """Read CSV written by :func:`write_csv` back with the given column types.
+
+    In a one-column result an empty text comes back as NULL, since both are written alike.
+    """
     opts = dict(READ_OPTIONS)
     opts.update({"dateFormat": WRITE_OPTIONS["dateFormat"],
                  "timestampFormat": WRITE_OPTIONS["timestampFormat"]})
+    if len(schema) == 1:
+        opts["nullValue"] = ""
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
@@ -221,8 +245,36 @@ def output_path(root: str, schema_name: str, query_name: str) -> str:
     return f"{root.rstrip('/')}/outputs/{schema_name}/{query_name}_output.csv"
 
 
-def export_result(df: DataFrame, root: str, schema_name: str, query_name: str) -> DataFrame:
-    """Save a result as CSV under ``root`` and return it read back with the result's types."""
-    path = output_path(root, schema_name, query_name)
+def save_result(df: DataFrame, path: str) -> DataFrame:
+    """Save a result as CSV and return it read back with the result's types."""
     write_csv(df, path)
     return read_csv_with_schema(df.sparkSession, path, df.schema)
+
+
+def export_result(df: DataFrame, root: str, schema_name: str, query_name: str) -> DataFrame:
+    """Save a result as CSV under ``root`` and return it read back with the result's types."""
+    return save_result(df, output_path(root, schema_name, query_name))
+
+
+# Texts that spreadsheets and statistics tools write for a missing value.
+MISSING_MARKERS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                   "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def blank_missing(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """The table with NULL for every empty field and every field that equals a marker exactly."""
+    missing = ["", *markers]
+    return text.select(*[F.when(~F.col(f"`{c}`").isin(missing), F.col(f"`{c}`")).alias(c) for c in text.columns])
+
+
+def completeness(text: DataFrame, table_name: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Per column of a text table: rows, empty fields, fields that equal a marker, and all others. One pass."""
+    counts = [F.count(F.lit(1)).alias("_rows")]
+    for i, name in enumerate(text.columns):
+        c = F.col(f"`{name}`")
+        counts += [F.count_if(_is_blank(c)).alias(f"_e{i}"), F.count_if(c.isin(list(markers)) if markers else F.lit(False)).alias(f"_m{i}")]
+    columns = [F.struct(F.lit(name).alias("column_name"), F.col(f"_e{i}").alias("empty_count"), F.col(f"_m{i}").alias("marker_count"))
+               for i, name in enumerate(text.columns)]
+    return text.agg(*counts).select("_rows", F.explode(F.array(*columns)).alias("_c")).select(
+        F.lit(table_name).alias("table_name"), "_c.column_name", F.col("_rows").alias("row_count"), "_c.empty_count", "_c.marker_count",
+        (F.col("_rows") - F.col("_c.empty_count") - F.col("_c.marker_count")).alias("filled_count"))

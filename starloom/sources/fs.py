@@ -31,6 +31,27 @@ def list_names(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
             for s in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[tuple[str, str]]:
+    """(path below the folder, full path) of all files under ``folder`` whose name ends so, sorted."""
+    found = []
+    for name, full, is_folder in list_names(spark, folder):
+        if is_folder:
+            found += [(f"{name}/{below}", path) for below, path in list_files(spark, full, suffix)]
+        elif name.endswith(suffix):
+            found.append((name, full))
+    return sorted(found)
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a query."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small file holding ``text``."""
     fs, p = _fs_and_path(spark, path)

@@ -31,6 +31,7 @@ from starloom.functions.parsing import date_from_key
 from starloom.operators.conform import RAW_WEB_SALES_FACT_SCHEMA, WEB_SALES_FACT, conform
 from starloom.operators.merge import merge_latest
 from starloom.plans.web_reference import CONFORMED_WEB, duck_date_from_key
+from starloom.sources.shared import dataset_folder
 from starloom.sources.store import KeyedTable, VersionedTable
 
 FACT_FILE_PATTERN = "web_sales_fact*.parquet"
@@ -153,27 +154,30 @@ FROM f GROUP BY 1, 2
 """
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from starloom.sources.shared import run_folder
-    base = run_folder(spark, f"streams/{name}")
-    return f"{base}/table", f"{base}/checkpoint"
-
-
-def landing_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The conformed fact stream of a landing folder that holds arriving files in sub-folders."""
     return fact_stream(spark, landing, "*.parquet", files_per_batch, recursive=True)
 
 
-def incremental_fact_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    path, checkpoint = _paths(spark, "web_sales_fact_latest")
-    return incremental_fact_load(fact_stream(spark, folder), KeyedTable(spark, path, "sales_key"), checkpoint)
+# ---------------------------------------------------------------- jobs
+
+def _progress(spark: SparkSession, name: str, landing: str) -> tuple[str, str]:
+    """Table and checkpoint of a job over one landing folder: every run of it comes back to them."""
+    base = dataset_folder(spark, f"streams/{name}", landing)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def incremental_fact_stream_load_job(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Load the files that have landed since the last run, also when that run was stopped midway."""
+    path, checkpoint = _progress(spark, "web_sales_fact_latest", landing)
+    return incremental_fact_load(landing_stream(spark, landing, files_per_batch), KeyedTable(spark, path, "sales_key"), checkpoint)
 
 
-def streaming_daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
-    path, checkpoint = _paths(spark, "daily_sales")
-    return streaming_daily_sales(fact_stream(spark, folder), VersionedTable(spark, path), checkpoint)
+def streaming_daily_sales_job(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    path, checkpoint = _progress(spark, "daily_sales", landing)
+    return streaming_daily_sales(landing_stream(spark, landing, files_per_batch), VersionedTable(spark, path), checkpoint)
 
 
-def streaming_arrival_windows_job(spark: SparkSession, folder: str) -> DataFrame:
-    path, checkpoint = _paths(spark, "arrival_windows")
-    return streaming_arrival_windows(fact_stream(spark, folder), VersionedTable(spark, path), checkpoint)
+def streaming_arrival_windows_job(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    path, checkpoint = _progress(spark, "arrival_windows", landing)
+    return streaming_arrival_windows(landing_stream(spark, landing, files_per_batch), VersionedTable(spark, path), checkpoint)

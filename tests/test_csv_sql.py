@@ -9,7 +9,7 @@ import pytest
 from starloom.plans import csvflow, retail
 from starloom.plans.sqlscript import bundled_sql, run_script, split_statements, sql_script_run
 from starloom.plans.stars import retail_star, web_staging
-from starloom.sources.csv import WRITE_OPTIONS, infer_types, load_folder, write_csv
+from starloom.sources.csv import WRITE_OPTIONS, infer_types, load_folder, read_typed, write_csv
 from starloom.sources.tables import RETAIL_TABLES, WEB_STAGING_TABLES, read_tables
 from tests.conftest import dataset
 
@@ -170,3 +170,71 @@ def test_hand_written_csv_edge_cases(spark, tmp_path):
     assert rows["short_row"]["status"] == "failed" and rows["short_row"]["row_count"] is None
     _, text_report = load_folder(spark, str(tmp_path), typed=False)
     assert {r["table_name"]: r["status"] for r in text_report.collect()}["short_row"] == "failed"
+
+
+def test_report_folder_run(spark, tmp_path):
+    folder, sql = tmp_path / "csv", tmp_path / "sql"
+    raw = read_tables(spark, dataset("odd"), RETAIL_TABLES)
+    for name in RETAIL_TABLES:
+        write_csv(raw[name], str(folder / f"{name}.csv"))
+    names = ["queries/retail/sales_cube", "queries/retail/sales_kpis", "queries/retail/deep/sales_detail", "adhoc/revenue_by_region"]
+    for name in names:
+        (sql / name).parent.mkdir(parents=True, exist_ok=True)
+        with open(bundled_sql(f"retail/{os.path.basename(name)}.sql"), encoding="utf-8") as source:
+            (sql / f"{name}.sql").write_text(source.read(), "utf-8")
+    (sql / "queries/none.sql").write_text("SELECT sale_id FROM retail_sale WHERE false")
+    (sql / "queries/blank.sql").write_text("\n")
+    (sql / "queries/broken.sql").write_text("SELECT * FROM no_such_table")
+    (sql / "queries/at_run_time.sql").write_text("SELECT raise_error('made up for this test') FROM retail_sale")
+    star = retail_star(spark, dataset("odd"))
+    counts = {"sales_cube": retail.sales_cube(star).count(), "sales_kpis": retail.sales_kpis(star).count(),
+              "sales_detail": retail.sales_detail(star).count(), "revenue_by_region": retail.revenue_by_region(star).count()}
+    for _ in range(2):
+        rows = {r.sql_file: r for r in csvflow.report_folder_run(spark, str(folder), str(sql), str(tmp_path)).collect()}
+        assert len(rows) == 8
+        for name in names:
+            row = rows[f"{name}.sql"]
+            below = name.removeprefix("queries/").removeprefix("adhoc/")
+            assert (row.status, row.output_path) == ("saved", f"outputs/{below}_output.csv")
+            assert row.row_count == counts[os.path.basename(name)] and os.path.isdir(tmp_path / row.output_path)
+        assert rows["queries/none.sql"].row_count == 0
+        for name in ("blank", "broken", "at_run_time"):
+            assert tuple(rows[f"queries/{name}.sql"])[1:] == ("failed", None, None)
+    header = [open(p).read() for p in (tmp_path / "outputs" / "none_output.csv").glob("*.csv")]
+    assert header == ["sale_id\n"]
+
+
+def test_missing_markers(spark, tmp_path):
+    # A small file made up for the test.
+    (tmp_path / "t.csv").write_text('a,b\nNA,"n/a"\n na,x\n"",null\nNULL ,\nNaN,Nan\n', "utf-8")
+    report = {r.column_name: tuple(r)[2:] for r in csvflow.csv_missing_marker_load(spark, str(tmp_path)).collect()}
+    assert report == {"a": (5, 1, 2, 2), "b": (5, 1, 2, 2)}
+    assert sorted(map(tuple, spark.table("t").collect()), key=str) == sorted(
+        [(None, None), (" na", "x"), (None, None), ("NULL ", None), (None, "Nan")], key=str)
+    none = {r.column_name: tuple(r)[2:] for r in csvflow.csv_missing_marker_load(spark, str(tmp_path), markers=()).collect()}
+    assert none == {"a": (5, 1, 0, 4), "b": (5, 1, 0, 4)}
+
+
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    # Two files made up for the test, larger than one split.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    (tmp_path / "flat.csv").write_text("a,b\n" + '1,"x ""y"", z"\n' * 2000, "utf-8")
+    (tmp_path / "broken_lines.csv").write_text("a,b\n" + '1,"x\ny"\n' * 2000, "utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        flat, broken = (read_typed(spark, str(tmp_path / f"{name}.csv")) for name in ("flat", "broken_lines"))
+        assert flat.rdd.getNumPartitions() > 3 and broken.rdd.getNumPartitions() == 1
+        assert flat.where("b = 'x \"y\", z'").count() == 2000 and broken.where("b = 'x\\ny'").count() == 2000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_one_column_nulls_are_quoted_empty_fields(spark, tmp_path):
+    write_csv(spark.createDataFrame([("a",), (None,)], "v string").coalesce(1), str(tmp_path / "one"))
+    assert sorted("".join(p.read_text() for p in (tmp_path / "one").glob("*.csv")).split()) == ['""', "a", "v"]
+
+
+def test_hints_stay_in_scripts(spark):
+    script = "/* note */ SELECT /*+ COALESCE(1) */ id FROM range(10); -- end"
+    assert split_statements(script) == ["SELECT /*+ COALESCE(1) */ id FROM range(10)"]
+    assert run_script(spark, script).rdd.getNumPartitions() == 1

@@ -134,3 +134,15 @@ def test_late_data_restatement_matches_snapshots(spark, folder_name):
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_reports_come_sorted(spark, fn, keys):
     assert_sorted(fn(web_star(spark, dataset("sf0.01"))), *keys)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_profit_cube_keeps_unknown_members_and_totals_apart(spark, folder_name):
+    folder = dataset(folder_name)
+    cube = web.profit_cube_unknown_members(web_staging(spark, folder))
+    assert_same_rows(cube, folder, web.PROFIT_CUBE_UNKNOWN_MEMBERS_SQL, ordered=True)
+    rows = cube.collect()
+    assert len({r[:4] for r in rows}) == len(rows)
+    total = next(r for r in rows if r.grouping_id == 7)
+    for level in range(7):
+        assert sum(r.revenue or 0 for r in rows if r.grouping_id == level) == pytest.approx(total.revenue)
