@@ -131,7 +131,8 @@ class _Block:
         first = np.flatnonzero(new)
         self.starts = starts[first]
         self.counts = np.diff(np.append(first, len(starts)))
-        self.hashes = hashes[anchor[first]]
+        # Anchors have small hashes by choice; mixed again, they spread evenly over groups.
+        self.hashes = mix(hashes[anchor[first]])
         self.texts = np.searchsorted(self.offsets, self.starts, side="right") - 1
         self.owners = self.ids[self.texts]
 
