@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,26 @@ def stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Tables that one run stores in its own new folder, and removes once no later step reads them."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.made: set[str] = set()
+
+    def store(self, table: DataFrame, name: str) -> DataFrame:
+        result = stored(table, f"{self.folder}/{name}")
+        self.made.add(name)
+        return result
+
+    def remove(self, spark: SparkSession, *names: str) -> None:
+        """Remove tables that this object has stored; it knows no others."""
+        for name in self.made.intersection(names):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.made.remove(name)
+
+
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """(node, component) for every node of the edges a, b; component is the smallest node reachable.
 

@@ -177,7 +177,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     A word is hit when it lies in any occurrence of a phrase; an item shorter than the
     window is one phrase. NULL and empty texts have no words. An item without an id hits
-    words but is not listed. An empty benchmark hits nothing.
+    words but is not listed, and one that stands in several rows is listed once. An empty
+    benchmark hits nothing.
     """
     def report(rows: list[pa.RecordBatch], blocks: list[TextBlock], shard: Shard) -> Iterator[pa.RecordBatch]:
         covered = shard.covered()
@@ -195,7 +196,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     kind = chosen.schema["doc_id"].dataType.simpleString()
     return chosen.mapInArrow(
         _each_shard(_broadcast(docs.sparkSession, benchmark, window), "text", report),
-        f"doc_id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<first: long, last: long>>")
+        f"doc_id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<first: long, last: long>>",
+    ).withColumn("items", F.array_distinct("items"))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_column: str = "text") -> DataFrame:

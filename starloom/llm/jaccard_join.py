@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components, stored
+from starloom.llm.components import Scratch, connected_components, stored
 from starloom.llm.words import NOT_SPACE, TextBlock, lower_word_hashes, mix, text_blocks
 from starloom.sources.shared import run_folder
 from starloom.sources.tables import read_table
@@ -270,24 +270,28 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(described))
     documents = described.filter("part is null").select("doc_id", "n_shingles", "set_id")
 
-    prefixes = stored(texts.filter("doc_id is not null").select("text").mapInArrow(
-        _prefixes(words, percent, frequencies), "shingle long, set_id long, n int, place int"), f"{folder}/prefixes")
+    spark, scratch = docs.sparkSession, Scratch(folder)
+    prefixes = scratch.store(texts.filter("doc_id is not null").select("text").mapInArrow(
+        _prefixes(words, percent, frequencies), "shingle long, set_id long, n int, place int"), "prefixes")
     shared = (prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
               .filter("low <> high").select("shingle"))
     parities = described.filter("set_id is not null").select("set_id", *_PARITY).dropDuplicates(["set_id"])
-    members = stored(prefixes.join(shared, "shingle").distinct().join(parities, "set_id"), f"{folder}/members")
+    members = scratch.store(prefixes.join(shared, "shingle").distinct().join(parities, "set_id"), "members")
+    scratch.remove(spark, "prefixes")
 
     def links(pairs: DataFrame, step: str) -> DataFrame:
         """The pairs whose sets, read again from the texts of just these documents, are similar enough."""
         sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        wanted = stored(documents.join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), f"{folder}/{step}_wanted")
+        wanted = scratch.store(documents.join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), f"{step}_wanted")
         small = wanted.count() <= MAX_BROADCAST_ROWS
-        contents = stored(texts.join(F.broadcast(wanted) if small else wanted, "doc_id").select("set_id", "text").mapInArrow(
-            _contents(words), "set_id long, shingles binary"), f"{folder}/{step}_contents")
+        contents = scratch.store(texts.join(F.broadcast(wanted) if small else wanted, "doc_id").select("set_id", "text").mapInArrow(
+            _contents(words), "set_id long, shingles binary"), f"{step}_contents")
         first = contents.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_shingles"))
         second = contents.select(F.col("set_id").alias("b"), F.col("shingles").alias("b_shingles"))
         compared = pairs.join(first, "a").join(second, "b").select("a", "b", "a_shingles", "b_shingles")
-        return stored(compared.mapInArrow(_compare(percent), "a long, b long"), f"{folder}/{step}_links")
+        found = stored(compared.mapInArrow(_compare(percent), "a long, b long"), f"{folder}/{step}_links")
+        scratch.remove(spark, f"{step}_wanted", f"{step}_contents")
+        return found
 
     # A leader may be met by any shared shingle; later, one row for each pair is enough.
     meets_leader, meet = _may_share_enough(percent, first=False), _may_share_enough(percent, first=True)
@@ -303,7 +307,9 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
         found = links(pairs, f"leader_{turn}")
         tried, edges = (tried.union(pairs), edges.union(found)) if tried else (pairs, found)
         groups = connected_components(edges, f"{folder}/groups_{turn}")
-        apart = stored(_apart(members, groups), f"{folder}/apart_{turn}")
+        apart = scratch.store(_apart(members, groups), f"apart_{turn}")
+        scratch.remove(spark, f"apart_{turn - 1}")
+    scratch.remove(spark, "members")
 
     # Sets that still share a shingle but not a component. Those alone in their component meet
     # all others directly; of two larger components, first the components meet and then their members.
@@ -323,7 +329,9 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
                   .join(apart.alias("x"), (F.col("c.shingle") == F.col("x.shingle")) & (F.col("c.one") == F.col("x.component")))
                   .join(apart.alias("y"), (F.col("c.shingle") == F.col("y.shingle")) & (F.col("c.two") == F.col("y.component")) & meet))
     untried = _pairs(met).union(_pairs(met_across)).distinct().join(tried, ["a", "b"], "left_anti")
-    later = links(stored(untried, f"{folder}/untried"), "other")
+    untried = stored(untried, f"{folder}/untried")
+    scratch.remove(spark, f"apart_{LEADER_ROUNDS - 1}")
+    later = links(untried, "other")
     groups = connected_components(edges.union(later), f"{folder}/all_groups")
 
     classes = documents.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))

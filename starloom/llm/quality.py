@@ -110,7 +110,8 @@ def train(x: np.ndarray, y: np.ndarray) -> FactorisationMachine:
 
 
 def _recorded(batch: pa.RecordBatch, block: TextBlock) -> np.ndarray:
-    lengths = batch.column("recorded").slice(block.first, len(block)).fill_null(0)
+    """The recorded lengths, which travel in the last column."""
+    lengths = batch.column(batch.num_columns - 1).slice(block.first, len(block)).fill_null(0)
     return np.maximum(np.asarray(lengths, dtype=np.float64), 0)
 
 
@@ -149,13 +150,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
     return train(x, np.asarray(rows.column("label"), dtype=np.float32))
 
 
-def _scorer(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _with_recorded(docs: DataFrame) -> DataFrame:
+    """The documents with their recorded lengths in a last column whose name no other has."""
+    name = "_" * (1 + max(map(len, docs.columns), default=0))
+    return docs.withColumn(name, F.col("n_chars").cast("long"))
+
+
+def _each_scored(model, result: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.value.scores(features(block, _recorded(batch, block)), len(block)) for block in text_blocks(batch.column("text"))]
-            kept = batch.drop_columns(["recorded"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(np.concatenate(scores) if scores else np.zeros(0))],
-                                             names=[*kept.schema.names, "score"])
+            yield result(batch.select(range(batch.num_columns - 1)), np.concatenate(scores) if scores else np.zeros(0))
     return score
 
 
@@ -163,17 +168,19 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Add score, from 0 to 1: the higher, the likelier a text is of good quality.
 
     docs has text and n_chars. NULL texts count as empty and get the score of an empty text.
-    Columns named score or recorded are replaced. Nothing is shuffled.
+    A column named score is replaced. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.drop("score", "recorded").withColumn("recorded", F.col("n_chars").cast("long"))
-    schema = rows.drop("recorded").withColumn("score", F.lit(0.0)).schema
-    return rows.mapInArrow(_scorer(shared), schema)
+    rows = docs.drop("score")
+    add = lambda batch, scores: pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
+    return _with_recorded(rows).mapInArrow(_each_scored(shared, add), rows.withColumn("score", F.lit(0.0)).schema)
 
 
 def keep_good(docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose score reaches the threshold, with their columns as they were."""
-    return score_quality(docs, model).filter(F.col("score") >= threshold).select(docs.columns)
+    """The documents whose score reaches the threshold, with all their columns as they were."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    good = lambda batch, scores: batch.filter(pa.array(scores >= threshold))
+    return _with_recorded(docs).mapInArrow(_each_scored(shared, good), docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

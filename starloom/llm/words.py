@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ import pyarrow as pa
 #: Texts are worked on in blocks of about this many bytes, whatever the batch size.
 BLOCK_BYTES = 1 << 20
 
+#: Bytes up to which a span's hash is a polynomial of its bytes.
+LONG_SPAN = 64
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -94,11 +98,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of data[start:end] for each span, equal for equal bytes.
 
     One running polynomial sum serves all spans: the sum between start and end, divided by
-    the power at start, depends on the bytes alone.
+    the power at start, depends on the bytes alone. Long texts of two letters can be written that
+    agree in every such sum, so spans of more than LONG_SPAN bytes get a cryptographic hash.
     """
     terms = powers(_BASE, len(data)) * (data.astype(np.uint64) + np.uint64(1))
     sums = np.concatenate((np.zeros(1, np.uint64), np.add.accumulate(terms, dtype=np.uint64)))
-    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
+    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def word_spans(block: TextBlock, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,8 +15,15 @@ from starloom.llm.sentencepiece_codec import encode_documents
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_records import read_token_records, write_token_records
 
+
+def thue_morse(first: str, second: str, length: int = 2048) -> str:
+    """Two such words with swapped letters agree in every polynomial hash modulo a power of two."""
+    return "".join((first, second)[i.bit_count() % 2] for i in range(length))
+
+
 TEXTS = ["", None, "a", "  a  b ", "a\n b", "<|endoftext|> a b", "one two two one", "one two two one", "\t\t a", "don't  do 's",
-         "é à 日本 語", "a　b  c", " ", "\n", "word " * 5000, "x" * 3000, "a  1", "  1", "a   日本  b", "x  "]
+         "é à 日本 語", "a　b  c", " ", "\n", "word " * 5000, "x" * 3000, "a  1", "  1", "a   日本  b", "x  ",
+         thue_morse("a", "b"), thue_morse("b", "a")]
 
 
 def tokenizer_file(name: str) -> str:
