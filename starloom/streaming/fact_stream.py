@@ -52,16 +52,21 @@ def fact_stream(spark: SparkSession, folder: str, pattern: str = FACT_FILE_PATTE
     return conform(reader.parquet(folder), WEB_SALES_FACT)
 
 
-def _run(stream_writer, every: str | None) -> StreamingQuery | None:
-    """Run until caught up with the files present (``every`` None), or start a
-    continuous query that triggers at that interval and return its handle."""
-    if every is not None:
-        return stream_writer.trigger(processingTime=every).start()
+def run_until_caught_up(stream_writer) -> None:
+    """Process the files present in micro-batches, then stop. A failed batch raises."""
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming job failed: {error}")
+
+
+def _run(stream_writer, every: str | None) -> StreamingQuery | None:
+    """Run until caught up with the files present (``every`` None), or start a
+    continuous query that triggers at that interval and return its handle."""
+    if every is not None:
+        return stream_writer.trigger(processingTime=every).start()
+    run_until_caught_up(stream_writer)
     return None
 
 
