@@ -23,13 +23,20 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def money(amount: Column | str) -> Column:
+    """An amount rounded to four decimals; one of 10^24 or more, or one that is no number, fails the job."""
+    exact = _col(amount).try_cast(MONEY)
+    return F.when(exact.isNotNull() | _col(amount).isNull(), exact).otherwise(
+        F.raise_error(F.concat(F.lit("no amount of money: "), _col(amount).cast("string"))).cast(MONEY))
+
+
 def exact_sum(amount: Column | str) -> Column:
     """Sum of money as a double, the same in any order of the rows.
 
     Adding doubles makes 0.1 + 0.2 differ from 0.3, which splits ties in a ranking and
-    lifts groups over a threshold they only reach.
+    lifts groups over a threshold they only reach. See :func:`money` for the limits.
     """
-    return F.sum(_col(amount).try_cast(MONEY)).cast("double")
+    return F.sum(money(amount)).cast("double")
 
 
 def growth(current: Column | str, previous: Column | str) -> Column:

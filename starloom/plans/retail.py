@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import MONEY, exact_sum, growth, line_profit, month_start, percent, safe_ratio
+from starloom.functions.measures import exact_sum, growth, line_profit, money, month_start, percent, safe_ratio
 from starloom.operators import olap
 from starloom.operators.distinct import distinct_count_by
 from starloom.operators.olap import Measure
@@ -164,7 +164,7 @@ def kpi_parts() -> list[Column]:
     profit = line_profit("total_amount", "_unit_cost", "quantity")
     return [F.count_distinct("sale_id").alias("_orders"),
             F.sum("quantity").alias("_units"),
-            F.sum(F.col("total_amount").try_cast(MONEY)).alias("_revenue"),
+            F.sum(money("total_amount")).alias("_revenue"),
             F.count("total_amount").alias("_amounts"),
             F.min("total_amount").alias("_least"),
             F.max("total_amount").alias("_most"),
@@ -511,7 +511,7 @@ def sales_dashboard(star: RetailStar) -> DataFrame:
     joined = joined.withColumn("year", F.year("sale_day").cast("int")) \
                    .withColumn("_profit", line_profit("total_amount", "_unit_cost", "quantity"))
     yearly = distinct_count_by(joined, ["region", "year"], "customer_id", "customers", extra=[
-        ("revenue", "sum", F.col("total_amount").try_cast(MONEY)),
+        ("revenue", "sum", money("total_amount")),
         ("profit", "sum", F.col("_profit")),
     ]).withColumn("revenue", F.col("revenue").cast("double"))
     out = share_of_total(yearly, ["year"], "revenue", "revenue_share")

@@ -61,6 +61,12 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its contents. For folders that the calling code has written itself in the same run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def total_size(spark: SparkSession, paths: list[str]) -> int:
     """Total bytes of the given files (folders counted with their contents)."""
     total = 0

@@ -15,7 +15,7 @@ invisible, and rerunning it rewrites the same version number.
 :class:`VersionedTable` rewrites whole tables; :class:`KeyedTable` rewrites
 only the key buckets a merge touches (see :mod:`starloom.operators.merge`) and
 commits each merge with a small index of which version holds each bucket.
-Nothing here deletes earlier versions.
+Earlier versions stay, unless a job asks a store to remove those that it wrote itself.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.fs import exists, list_names
+from starloom.sources.fs import exists, list_names, remove_folder
 
 VERSION_COLUMN = "version"
 
@@ -49,6 +49,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._written: dict[str, set[int]] = {}
 
     def ensure_namespace(self) -> None:
         """Create the namespace if it is absent (idempotent)."""
@@ -104,7 +105,7 @@ class TableStore:
         """
         if partition_by and rebalance:
             df = df.hint("rebalance", *partition_by)
-        version = _next_version(self.spark, self.path(name))
+        version = self._new_version(name)
         folder = f"{self.path(name)}/{VERSION_COLUMN}={version}"
         writer = df.write.format("parquet")
         if partition_by:
@@ -132,8 +133,25 @@ class TableStore:
             self.register(name)
 
     def _write_version(self, df: DataFrame, name: str) -> None:
+        df.write.format("parquet").save(f"{self.path(name)}/{VERSION_COLUMN}={self._new_version(name)}")
+
+    def _new_version(self, name: str) -> int:
         version = _next_version(self.spark, self.path(name))
-        df.write.format("parquet").save(f"{self.path(name)}/{VERSION_COLUMN}={version}")
+        self._written.setdefault(name, set()).add(version)
+        return version
+
+    def remove_superseded(self, name: str) -> list[int]:
+        """Remove the versions of ``name`` that this object has written and since replaced.
+
+        Returns the older versions that are left: those of other runs, which are not this one's to remove.
+        """
+        latest = _latest_committed(self.spark, self.path(name))
+        if latest is None:
+            return []
+        for version in sorted(self._written.get(name, set()) - {latest[0]}):
+            remove_folder(self.spark, f"{self.path(name)}/{VERSION_COLUMN}={version}")
+            self._written[name].remove(version)
+        return sorted(v for v in _version_folders(self.spark, self.path(name)) if v != latest[0])
 
     def table(self, name: str) -> DataFrame:
         """The current version of a stored table, read from its files."""
