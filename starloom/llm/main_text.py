@@ -10,6 +10,7 @@ and its edges count as text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -49,7 +50,9 @@ _BEFORE = "bottom entry global main page post primary secondary site top".split(
 _AFTER = "area bar block box buttons container form inner items links list posts section slot unit wrap wrapper".split()
 _APART_NAME = re.compile(rf"""(?:(?:{"|".join(_BEFORE)})[^a-z]+)*(?:{"|".join(_APART_NAMES)})(?:[^a-z]+(?:{"|".join(_APART_NAMES + _AFTER)}))*[^a-z]*""")
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
+#: Attributes of a tag. Quotes count only where a value starts, so an apostrophe inside an unquoted value is a letter.
+_ATTRIBUTES = r"""(?>[\s/]+|[^\s/>=]+(?:\s*=\s*(?>"[^"]*"|'[^']*'|[^\s>]*))?|=)*+"""
+_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 
@@ -74,6 +77,7 @@ def page_blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     links: list[str] = []
     stack: list[tuple[str, bool, int]] = []
+    still_open: Counter[str] = Counter()
     articles, in_link, at = 0, False, 0
 
     def close_block() -> None:
@@ -83,6 +87,11 @@ def page_blocks(html: str) -> list[Block]:
         pieces.clear()
         links.clear()
 
+    def leave() -> str:
+        name = stack.pop()[0]
+        still_open[name] -= 1
+        return name
+
     while at < len(html):
         tag = _TAG.search(html, at)
         text = unescape(html[at : tag.start() if tag else len(html)])
@@ -103,12 +112,12 @@ def page_blocks(html: str) -> list[Block]:
         elif name in _BLOCKS:
             close_block()
             if tag[1]:
-                if any(entry[0] == name for entry in stack):
-                    while stack.pop()[0] != name:
+                if still_open[name]:
+                    while leave() != name:
                         pass
                 continue
             while stack and name in _OPEN_ENDED.get(stack[-1][0], ()):
-                stack.pop()
+                leave()
             if name in _VOID:
                 continue
             _, apart, place = stack[-1] if stack else ("", False, 0)
@@ -120,6 +129,7 @@ def page_blocks(html: str) -> list[Block]:
                 articles += 1
                 place = articles
             stack.append((name, apart, place))
+            still_open[name] += 1
     close_block()
     return blocks
 
@@ -146,8 +156,10 @@ def _first_pass(block: Block, known_language: bool) -> bool | None:
 
     Where the stop words don't fit the language or script, every long block with few links is text.
     """
-    if block.apart or block.link_chars > LINK_SHARE * len(block.text):
+    if block.apart:
         return False
+    if block.link_chars > LINK_SHARE * len(block.text):
+        return None if block.place else False
     if len(block.text) < LONG_CHARS:
         return None
     if not known_language or _stop_share(block) >= STOP_SHARE or _other_script(block.text):

@@ -13,7 +13,9 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +98,10 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     for start, end in tokens:
         if end - start >= 32:
             spans += [("hex", *m.span()) for m in _HEX.finditer(text, start, end)]
-    free = [(s, e) for s, e in tokens if not any(s < end and start < e for _, start, end in spans)]
+    # A token meets a span if one of those that start before its end reaches past its start.
+    taken = sorted((start, end) for _, start, end in spans)
+    reach = [0, *accumulate((end for _, end in taken), max)]
+    free = [(s, e) for s, e in tokens if reach[bisect_left(taken, (e,))] <= s]
     for first in range(0, len(free), STRETCH_TOKENS):
         scored = [(language_p_value(text[s:e]), s, e) for s, e in free[first : first + STRETCH_TOKENS]]
         tested = sorted(token for token in scored if token[0] < 1)

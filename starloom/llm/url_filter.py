@@ -33,8 +33,7 @@ LISTED_RULES = (
     Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
     Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
-#: Path segments that templates tell apart, and different segments under one parent before all become a wildcard.
-MAX_DEPTH = 4
+#: Different segments under one parent before all become a wildcard.
 MAX_BRANCHES = 20
 #: Labelled URLs that the parent's share counts for; the share from which a template is rejected; the z value of a clear difference.
 PRIOR_URLS = 5.0
@@ -63,25 +62,33 @@ def _first_fitting(rules: Sequence[Rule], value) -> Column:
     return result
 
 
-def path_templates(urls: DataFrame, folder: str, max_depth: int = MAX_DEPTH, max_branches: int = MAX_BRANCHES) -> DataFrame:
+def path_templates(urls: DataFrame, folder: str, max_branches: int = MAX_BRANCHES) -> DataFrame:
     """Share of blocked URLs per template: host, segments, share.
 
-    urls has host, segments (array) and label (1 blocked, 0 allowed, NULL unknown). Each step
-    works on counts per template, so a host with many URLs is no larger than its tree. Steps
-    are written to the folder.
+    urls has host, segments (array) and label (1 blocked, 0 allowed, NULL unknown). A template grows by a
+    segment as long as it holds both blocked and allowed URLs and any of them goes on: below others
+    there is nothing to tell apart. Each step works on counts per template, so a host with many URLs is no larger
+    than its tree. Steps are written to the folder.
     """
     tree = urls.groupBy("host", "segments").agg(F.count("label").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked"))
     tree = stored(tree.withColumn("template", F.array().cast("array<string>")), f"{folder}/depth=0")
-    for depth in range(1, max_depth + 1):
-        segment = F.try_element_at("segments", F.lit(depth))
-        parents = tree.groupBy("host", "template").agg((F.approx_count_distinct(segment) > max_branches).alias("varies"))
+    depth = 0
+    while True:
+        segment = F.try_element_at("segments", F.lit(depth + 1))
+        mixed = (F.sum("blocked") > 0) & (F.sum("blocked") < F.sum("n")) & F.bool_or(segment.isNotNull())
+        parents = tree.groupBy("host", "template").agg(
+            (F.approx_count_distinct(segment) > max_branches).alias("varies"), mixed.alias("grows")).filter("grows")
+        if parents.isEmpty():
+            break
+        depth += 1
         longer = F.concat("template", F.array(F.when(F.col("varies"), "*").otherwise(segment)))
-        tree = stored(tree.join(parents, ["host", "template"]).withColumn(
-            "template", F.when(segment.isNull(), F.col("template")).otherwise(longer)).drop("varies"), f"{folder}/depth={depth}")
+        tree = stored(tree.join(parents, ["host", "template"], "left").withColumn(
+            "template", F.when(segment.isNull() | F.col("grows").isNull(), F.col("template")).otherwise(longer)).drop("varies", "grows"),
+            f"{folder}/depth={depth}")
 
     blocked, labelled = tree.agg(F.sum("blocked"), F.sum("n")).first()
     level = tree.select("host", "segments", "template", F.lit((blocked or 0) / (labelled or 1)).alias("above"))
-    for depth in range(max_depth + 1):
+    for depth in range(depth + 1):
         counted = tree.groupBy("host", F.slice("template", 1, depth).alias("branch")).agg(
             F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
         level = level.withColumn("branch", F.slice("template", 1, depth)).join(counted, ["host", "branch"])
@@ -102,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = LISTED_RULES, id_column
     parsed = pages.select(F.col(id_column).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
     parsed = parsed.withColumn("rule", _first_fitting(rules, lambda r: r.host + r.path)) \
         .withColumn("ruled", _first_fitting(rules, lambda r: r.verdict))
-    segments = F.transform(F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, MAX_DEPTH),
+    segments = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
                            lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
     parsed = parsed.withColumn("segments", segments)
     shares = path_templates(parsed.select("host", "segments", (F.col("ruled") == "block").cast("int").alias("label")),

@@ -6,7 +6,7 @@ import random
 
 from starloom.llm.inner_product_search import integer_vectors, top_inner_products
 from starloom.llm.main_text import extract_main_text, main_text
-from starloom.llm.url_filter import judge_urls
+from starloom.llm.url_filter import Rule, judge_urls
 
 LONG = "This is a long paragraph of the article, and it has many of the words that are in all texts."
 
@@ -59,6 +59,19 @@ def test_url_rules_and_templates(spark):
     assert rows[len(urls) - 2] == ("shop.com", "/it/1", None, "block")
 
 
+def test_url_templates_look_at_the_whole_path(spark):
+    deep = "http://a.com/a/b/c/d/e/f"
+    urls = [f"{deep}/bad/x{i}" for i in range(30)] + [f"{deep}/good/x{i}" for i in range(30)] + [f"{deep}/good/y", f"{deep}/bad/y"]
+    rules = [Rule("block", "a.com", "/a/b/c/d/e/f/bad/x"), Rule("allow", "a.com", "/a/b/c/d/e/f/good/x")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {r.path.split("/")[-2]: r.verdict for r in rows if r.rule is None} == {"good": "allow", "bad": "block"}
+
+
+def test_quotes_inside_unquoted_attributes_and_linked_paragraphs():
+    page = "<article><p title=it's>Hello there</p><p>Don't go</p><p><a href=x>A linked line</a></p><p>end</p></article>"
+    assert main_text(page) == "Hello there\nDon't go\nA linked line\nend"
+
+
 def test_search_equals_a_comparison_of_all_pairs(spark):
     chance = random.Random(1)
     rows = [(i, [chance.choice([-1.0, -0.5, 0.25, 1.0]) * (i % 7) for _ in range(6)]) for i in range(300)]
