@@ -273,11 +273,12 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
     spark, scratch = docs.sparkSession, Scratch(folder)
     prefixes = scratch.store(texts.filter("doc_id is not null").select("text").mapInArrow(
         _prefixes(words, percent, frequencies), "shingle long, set_id long, n int, place int"), "prefixes")
-    shared = (prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .filter("low <> high").select("shingle"))
+    # Stored before the join, so that the shuffle files of the two steps do not add up.
+    shared = scratch.store(prefixes.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+                           .filter("low <> high").select("shingle"), "shared")
     parities = described.filter("set_id is not null").select("set_id", *_PARITY).dropDuplicates(["set_id"])
     members = scratch.store(prefixes.join(shared, "shingle").distinct().join(parities, "set_id"), "members")
-    scratch.remove(spark, "prefixes")
+    scratch.remove(spark, "prefixes", "shared")
 
     def links(pairs: DataFrame, step: str) -> DataFrame:
         """The pairs whose sets, read again from the texts of just these documents, are similar enough."""
