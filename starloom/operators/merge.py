@@ -6,38 +6,30 @@ aggregate with map-side partial aggregation, so no key's versions are ever
 sorted or gathered; each task keeps only the best row per key it has seen.
 
 ``merge_latest`` applies a batch to a :class:`~starloom.sources.store.KeyedTable`:
-the stored rows of the buckets the batch touches are combined with the batch,
-the latest version of each key is kept, and those buckets are written as the
-next table version.  Merging the same batch again yields the same rows, and
+the latest version of each key in the batch is written as a new layer of the
+buckets the batch touches, and readers keep the latest row over all layers.  Once
+a bucket has many layers, the newest are joined with the batch, so its older
+rows are written again only rarely: the cost of all merges grows with the rows that
+arrive, even if every batch touches every bucket.  Merging the same batch again yields the same rows, and
 the final table does not depend on how rows were split into batches or in
 which order they came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.store import BUCKET_COLUMN, KeyedTable
+from starloom.operators.latest import latest_per_key
+from starloom.sources.store import BUCKET_COLUMN, KeyedTable, Layer
 
+# Layers that a bucket may have before a merge joins some of them.
+MOST_LAYERS = 16
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
-    """One row per non-NULL key: the row with the greatest ``version``.
-
-    Rows with equal key and version are expected to be identical; any one of
-    them is kept.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    keyed = df.where(present)
-    best = keyed.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_row"))
-    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+# Tasks among which a merge spreads the rows of one bucket.
+BUCKET_PIECES = 16
 
 
 def merge_buckets(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame],
@@ -70,10 +62,48 @@ def merge_buckets(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFr
     return table_version
 
 
+def layers_to_join(layers: list[Layer], row_count: int) -> list[Layer]:
+    """The newest layers of a bucket that a batch of ``row_count`` rows is to be written together with.
+
+    None while the bucket has few. Then the newest, and each older one that is no larger than
+    what has been gathered, so that a row's layer at least doubles nearly every time the row is written again.
+    """
+    if len(layers) < MOST_LAYERS:
+        return []
+    joined = [layers[-1]]
+    for layer in reversed(layers[:-1]):
+        row_count += joined[-1].row_count or 0
+        if layer.row_count is None or layer.row_count > row_count:
+            break
+        joined.append(layer)
+    return joined[::-1]
+
+
 def merge_latest(table: KeyedTable, batch: DataFrame, version: str,
                  table_version: int | None = None) -> int:
     """Merge ``batch`` into ``table`` keeping the latest row per key; return the version written.
 
     See :func:`merge_buckets` for ``table_version``.
     """
-    return merge_buckets(table, batch, lambda rows: latest_per_key(rows, table.key, version), table_version)
+    stored_version = table.current_version()
+    if table_version is not None and stored_version is not None and table_version <= stored_version:
+        return stored_version
+    if table_version is None:
+        table_version = 1 if stored_version is None else stored_version + 1
+    batch = batch.where(F.col(table.key).isNotNull())
+    touched = {r[BUCKET_COLUMN]: r["count"] for r in table.with_bucket(batch).groupBy(BUCKET_COLUMN).count().collect()}
+    if not touched:
+        return stored_version if stored_version is not None else 0
+    stored = table.layers()
+    joined = {b: layers_to_join(stored.get(b, []), n) for b, n in touched.items()}
+    older = table.read_layers({b: some for b, some in joined.items() if some})
+    if older is not None:
+        batch = older.unionByName(batch, allowMissingColumns=True)
+    # One shuffle serves both the search for the latest rows and the files of each bucket.
+    piece = F.pmod(F.xxhash64(table.key), F.lit(BUCKET_PIECES))
+    spread = table.with_bucket(batch).withColumn("_piece", piece).repartition(BUCKET_COLUMN, "_piece")
+    latest = latest_per_key(spread, [BUCKET_COLUMN, "_piece", table.key], version).drop("_piece")
+    layers = {b: [x for x in stored.get(b, []) if x not in joined[b]]
+              + [Layer(table_version, n + sum(x.row_count or 0 for x in joined[b]), version)] for b, n in touched.items()}
+    table.write_buckets(latest, table_version, sorted(touched), (), layers)
+    return table_version

@@ -14,7 +14,7 @@ Spark's ``_SUCCESS`` marker).  A write that dies before its commit stays
 invisible, and rerunning it rewrites the same version number.
 :class:`VersionedTable` rewrites whole tables; :class:`KeyedTable` rewrites
 only the key buckets a merge touches (see :mod:`starloom.operators.merge`) and
-commits each merge with a small index of which version holds each bucket.
+commits each merge with a small index of which versions hold each bucket.
 Earlier versions stay, unless a job asks a store to remove those that it wrote itself.
 """
 
@@ -22,11 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.latest import latest_per_key
 from starloom.sources.fs import exists, list_names, remove_folder
 
 VERSION_COLUMN = "version"
@@ -255,17 +257,27 @@ def hash_buckets(count: int):
     return lambda key: F.pmod(F.xxhash64(key), F.lit(count)).cast("bigint")
 
 
+class Layer(NamedTuple):
+    """Rows of one bucket written by one version: at most ``row_count``; the greatest ``latest_by`` wins over other layers."""
+
+    version: int
+    row_count: int | None = None
+    latest_by: str | None = None
+
+
 class KeyedTable:
     """A stored table keyed by one column, rewritten bucket by bucket.
 
     Rows are grouped into buckets of the key.  Each merge writes version ``n``
-    holding only the buckets it rewrites (``<path>/version=<n>/bucket=<b>``),
-    then a small index table ``<path>/_index/version=<n>`` mapping every bucket
-    to the version that holds its current rows.  The index write is the commit
+    holding only the buckets it touches (``<path>/version=<n>/bucket=<b>``),
+    then a small index table ``<path>/_index/version=<n>`` naming the versions
+    that hold the rows of each bucket.  The index write is the commit
     point: readers open the newest committed index, so a read costs one small
     table however many merges came before, and a merge that stopped before its
-    index leaves the previous state current.  A merge costs the size of the
-    buckets it touches, not the size of the table.
+    index leaves the previous state current.
+
+    A bucket is one layer, or several of which a reader keeps the latest row per
+    key.  So a merge may add its rows to a large bucket without writing it again.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, bucket_of=None,
@@ -285,46 +297,63 @@ class KeyedTable:
         latest = _latest_committed(self.spark, self.index_path)
         return latest[0] if latest else None
 
-    def bucket_versions(self) -> dict[int, int]:
-        """bucket -> version holding its current rows (one row per bucket, read from the index)."""
+    def layers(self) -> dict[int, list[Layer]]:
+        """bucket -> the layers holding its current rows, oldest first (read from the index)."""
         latest = _latest_committed(self.spark, self.index_path)
-        if latest is None:
-            return {}
-        rows = self.spark.read.parquet(latest[1]).collect()
-        return {int(r[BUCKET_COLUMN]): int(r[VERSION_COLUMN]) for r in rows}
+        out: dict[int, list[Layer]] = {}
+        if latest is not None:
+            for row in self.spark.read.parquet(latest[1]).collect():
+                r = row.asDict()
+                out.setdefault(int(r[BUCKET_COLUMN]), []).append(Layer(int(r[VERSION_COLUMN]), r.get("row_count"), r.get("latest_by")))
+        return {bucket: sorted(layers, key=lambda layer: layer.version) for bucket, layers in out.items()}
 
-    def bucket_folders(self) -> dict[int, str]:
-        """bucket -> folder of its current contents."""
-        return {b: f"{self.path}/{VERSION_COLUMN}={v}/{BUCKET_COLUMN}={b}"
-                for b, v in self.bucket_versions().items()}
+    def bucket_versions(self) -> dict[int, int]:
+        """bucket -> the newest version holding rows of it."""
+        return {bucket: layers[-1].version for bucket, layers in self.layers().items()}
 
     def read(self, buckets: list[int] | None = None) -> DataFrame | None:
         """Current rows (optionally of some buckets only), or None when nothing is stored."""
-        folders = self.bucket_folders()
-        wanted = None if buckets is None else set(buckets)
-        chosen = [f for b, f in sorted(folders.items()) if wanted is None or b in wanted]
-        if not chosen:
-            return None
-        return self.spark.read.parquet(*chosen)
+        return self.read_layers({b: layers for b, layers in self.layers().items() if buckets is None or b in set(buckets)})
+
+    def read_layers(self, layers: Mapping[int, Sequence[Layer]]) -> DataFrame | None:
+        """The rows of some layers, the latest per key where a bucket has several."""
+        folders: dict[str | None, list[str]] = {}
+        for bucket, some in sorted(layers.items()):
+            latest_by = some[-1].latest_by if len(some) > 1 else None
+            folders.setdefault(latest_by, []).extend(f"{self.path}/{VERSION_COLUMN}={x.version}/{BUCKET_COLUMN}={bucket}" for x in some)
+        out = None
+        for latest_by, chosen in folders.items():
+            if latest_by is None:
+                part = self.spark.read.parquet(*chosen)
+            else:
+                # Few keys repeat within one file, so rows go to their keys' tasks before the latest are looked for.
+                rows = self.spark.read.option("mergeSchema", "true").parquet(*chosen).repartition(self.key)
+                part = latest_per_key(rows, self.key, latest_by)
+            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+        return out
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         """Add the bucket column: ``bucket_expr`` over the row when given, else ``bucket_of(key)``."""
         expr = self.bucket_expr if self.bucket_expr is not None else self.bucket_of(F.col(self.key))
         return df.withColumn(BUCKET_COLUMN, expr.cast("bigint"))
 
-    def write_buckets(self, df: DataFrame, version: int, buckets: Sequence[int], dropped: Sequence[int] = ()) -> None:
+    def write_buckets(self, df: DataFrame, version: int, buckets: Sequence[int], dropped: Sequence[int] = (),
+                      layers: Mapping[int, Sequence[Layer]] | None = None) -> None:
         """Write rows carrying a bucket column as version ``version``, then commit its index.
 
         ``buckets`` are the buckets the rows hold, and ``dropped`` those that have no
-        rows any more; every other bucket keeps the version the previous index gives it.  Rewriting the same version (a
-        replay) replaces it.
+        rows any more; every other bucket keeps what the previous index gives it.  Rewriting the same version (a
+        replay) replaces it.  The rows replace their buckets, unless ``layers`` names all layers of
+        each from now on; then they must also be grouped into few tasks per bucket already.
         """
-        (df.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN)
-         .parquet(f"{self.path}/{VERSION_COLUMN}={version}"))
-        mapping = self.bucket_versions()
-        mapping.update({int(b): version for b in buckets})
+        if layers is None:
+            df = df.hint("rebalance", BUCKET_COLUMN)
+            layers = {int(b): [Layer(version)] for b in buckets}
+        df.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{self.path}/{VERSION_COLUMN}={version}")
+        mapping = self.layers()
+        mapping.update(layers)
         for bucket in dropped:
             mapping.pop(int(bucket), None)
-        index = self.spark.createDataFrame(sorted(mapping.items()),
-                                           f"{BUCKET_COLUMN} bigint, {VERSION_COLUMN} bigint")
+        rows = [(bucket, x.version, x.row_count, x.latest_by) for bucket, some in sorted(mapping.items()) for x in some]
+        index = self.spark.createDataFrame(rows, f"{BUCKET_COLUMN} bigint, {VERSION_COLUMN} bigint, row_count bigint, latest_by string")
         index.coalesce(1).write.mode("overwrite").parquet(f"{self.index_path}/{VERSION_COLUMN}={version}")

@@ -10,8 +10,8 @@ job stopped is replayed with the same batch id.
 Sinks are written so that a replay is harmless:
 
 * :func:`incremental_fact_load` merges each micro-batch into a fact table
-  keyed by ``sales_key`` (see :mod:`starloom.operators.merge`), rewriting
-  only the key buckets the batch touches; batch ``b`` writes table version
+  keyed by ``sales_key`` (see :mod:`starloom.operators.merge`), adding
+  to the key buckets the batch touches; batch ``b`` writes table version
   ``b + 1``, and a replayed batch whose version is already committed is
   skipped.
 * The aggregating jobs keep their running totals in Spark's state store and

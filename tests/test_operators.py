@@ -212,3 +212,19 @@ def test_positions_with_adaptively_sized_ranges(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_merges_do_not_write_large_buckets_again(spark, tmp_path):
+    from starloom.operators.merge import MOST_LAYERS
+    # Made-up rows: one large load, then small ones that all touch its only bucket.
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", hash_buckets(1))
+    loads = [[(k, 0) for k in range(1000)]] + [[(n, n), (1000 + n, n), (n + 1, -1)] for n in range(1, MOST_LAYERS + 3)]
+    for load in loads:
+        merge_latest(table, spark.createDataFrame(load, "k bigint, t bigint"), "t")
+    written = sum(spark.read.parquet(str(tmp_path / "t" / f"version={n}")).count() for n in range(1, len(loads) + 1))
+    assert written < 1000 + 2 * sum(map(len, loads[1:]))
+    assert len(table.layers()[0]) <= MOST_LAYERS
+    want = {}
+    for k, t in sum(loads, []):
+        want[k] = max(t, want.get(k, t))
+    assert {r["k"]: r["t"] for r in table.read().collect()} == want and table.read().count() == len(want)
