@@ -133,8 +133,12 @@ ORPHAN_FACT_KEYS_SQL = CONFORMED_WEB + " UNION ALL ".join([
 
 
 def fact_exact_dedup(raw_fact: DataFrame) -> DataFrame:
-    """The raw fact with whole-row repeats (re-sent load files) removed; NULLs compare equal."""
-    return raw_fact.distinct()
+    """The raw fact with whole-row repeats (re-sent load files) removed; NULLs compare equal.
+
+    Repeats seldom share a file, so rows are spread by their contents first: a task then holds
+    one small partition of distinct rows, not those of a whole input split.
+    """
+    return raw_fact.repartition(*raw_fact.columns).distinct()
 
 
 FACT_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM web_sales_fact"

@@ -57,3 +57,14 @@ def test_fact_quarantine_partitions_every_row(spark, folder_name, tmp_path):
     assert clean.where("reason IS NOT NULL").count() == 0
     tables = {t.name: t.tableType for t in spark.catalog.listTables("quarantine_test")}
     assert tables["web_sales_fact_clean"] == tables["web_sales_fact_quarantine"] == "EXTERNAL"
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedup_compares_rows_only_where_equal_ones_meet(spark):
+    raw = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), ("a", None), (" a", 1)], "x string, y int")
+    out = quality.fact_exact_dedup(raw)
+    assert "Aggregate" not in _plan(out).rsplit("Exchange", 1)[1]
+    assert sorted(map(tuple, out.collect()), key=str) == [(" a", 1), ("a", 1), ("a", None)]
