@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.parsing import space_trim
 from starloom.operators.conform import TEXT_RULES, ConformSpec, parse_check
+from starloom.operators.star import fits_broadcast
+
+# Stored size (bytes) up to which the keys of a dimension are broadcast.
+KEY_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
 def column_profile(raw: DataFrame, spec: ConformSpec, table_name: str) -> DataFrame:
@@ -98,10 +102,14 @@ def key_exists(df: DataFrame, key: str, dim: DataFrame, dim_key: str, flag: str)
     """Add a boolean ``flag``: the row's key occurs in the dimension (NULL keys never do).
 
     The dimension is reduced to its distinct keys first, so a repeated
-    dimension key does not repeat the row.
+    dimension key does not repeat the row. Keys of a small dimension go to every
+    task; those of a large one are hashed, so the rows of a frequent key stream past
+    them and are not sorted.
     """
-    known = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias(f"_{flag}_k")).distinct()
-    joined = df.join(known.withColumn(f"_{flag}_hit", F.lit(True)),
+    known = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias(f"_{flag}_k")).distinct() \
+        .withColumn(f"_{flag}_hit", F.lit(True))
+    known = F.broadcast(known) if fits_broadcast(dim, KEY_BROADCAST_LIMIT) else known.hint("shuffle_hash")
+    joined = df.join(known,
                      F.col(key) == F.col(f"_{flag}_k"), "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False))) \
                  .drop(f"_{flag}_k", f"_{flag}_hit")

@@ -177,7 +177,9 @@ def fact_quarantine(web: WebStar, store: TableStore) -> DataFrame:
     """
     screened = screen_fact(web).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
-    # Two status values: each task writes at most two files, so no rebalancing shuffle.
+    # A task sorts its rows by status to write them, so rows are spread into partitions of limited size before.
+    # Two status values: each task writes at most two files.
+    screened = screened.hint("rebalance", "sales_key", "order_number")
     stored = store.save(screened, "web_sales_fact_screened", partition_by=["status"], rebalance=False)
     folder = store.current_path("web_sales_fact_screened")
     columns = stored.drop("status").schema

@@ -68,3 +68,11 @@ def test_dedup_compares_rows_only_where_equal_ones_meet(spark):
     out = quality.fact_exact_dedup(raw)
     assert "Aggregate" not in _plan(out).rsplit("Exchange", 1)[1]
     assert sorted(map(tuple, out.collect()), key=str) == [(" a", 1), ("a", 1), ("a", None)]
+
+
+def test_rows_of_a_frequent_key_are_not_sorted(spark):
+    from starloom.operators.quality import key_exists
+    rows = spark.createDataFrame([(1,)] * 50 + [(2,), (None,)], "k int")
+    out = key_exists(rows, "k", spark.createDataFrame([(1,), (1,), (None,)], "d int"), "d", "known")
+    assert "ShuffledHashJoin" in _plan(out) and "SortMergeJoin" not in _plan(out)
+    assert sorted(map(tuple, out.distinct().collect()), key=str) == [(1, True), (2, False), (None, False)] and out.count() == 52
