@@ -17,7 +17,7 @@ column is rolled up, so a real NULL key stays distinct from a subtotal.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,6 +169,31 @@ def _grouping_id(dims: Sequence[str], name: str) -> Column:
     return F.grouping_id(*dims).cast("int").alias(name)
 
 
+def _distinct_sets(df: DataFrame, dims: list[str], sets: list[list[str]], measures: Sequence[Measure],
+                   distinct: Measure, grouping_id: str | None) -> DataFrame:
+    """Grouping sets with one distinct count.
+
+    Each row is repeated once per set and sent to the task of its cell and value; only there are
+    equal values joined. Joining them before would hold nearly all repeated rows of a task in memory,
+    as few are equal.
+    """
+    others = [(i, m) for i, m in enumerate(measures) if m is not distinct]
+    inputs = {f"_x{i}": m.column() for i, m in others}
+    types = df.schema
+    cells = F.array(*[F.struct(*[(F.col(d) if d in s else F.lit(None).cast(types[d].dataType)).alias(f"_d{j}") for j, d in enumerate(dims)],
+                               F.lit(sum(1 << (len(dims) - 1 - j) for j, d in enumerate(dims) if d not in s)).alias("_set"))
+                      for s in sets])
+    cell = [*(f"_d{j}" for j in range(len(dims))), "_set"]
+    rows = df.select(F.explode(cells).alias("_cell"), distinct.column().alias("_value"), *[x.alias(n) for n, x in inputs.items()]) \
+        .select("_cell.*", "_value", *inputs)
+    partials = [c.alias(n) for i, m in others for n, c in _partial_columns(replace(m, expr=f"_x{i}"), i)]
+    per_value = rows.repartition(*cell, "_value").groupBy(*cell, "_value").agg(F.count(F.lit(1)).alias("_rows"), *partials)
+    out = per_value.groupBy(*cell).agg(*[_typed(m, F.count("_value")) if m is distinct else _merge_column(m, i)
+                                         for i, m in enumerate(measures)])
+    return out.select(*[F.col(f"_d{j}").alias(d) for j, d in enumerate(dims)],
+                      *([F.col("_set").cast("int").alias(grouping_id)] if grouping_id else []), *[m.name for m in measures])
+
+
 def grouping_sets(df: DataFrame, dims: Sequence[str], sets: Sequence[Sequence[str]],
                   measures: Sequence[Measure], grouping_id: str | None = "grouping_id",
                   pre_aggregate: bool = True, total_always: bool = False) -> DataFrame:
@@ -176,12 +201,13 @@ def grouping_sets(df: DataFrame, dims: Sequence[str], sets: Sequence[Sequence[st
 
     Columns outside a set are NULL in its rows.  With ``pre_aggregate`` the rows
     are summarized at the finest grain first (see the module notes); distinct
-    counts force the direct path.  With ``total_always`` the empty grouping set
+    counts are taken from the rows (see :func:`_distinct_sets`).  With ``total_always`` the empty grouping set
     yields its single row even when ``df`` is empty, as a global aggregate does.
     """
     dims = list(dims)
     sets = [list(s) for s in sets]
-    needs_direct = any(m.kind == COUNT_DISTINCT for m in measures)
+    distinct = [m for m in measures if m.kind == COUNT_DISTINCT]
+    needs_direct = bool(distinct)
     empty_set_requested = any(len(s) == 0 for s in sets)
     grouped_sets = [s for s in sets if s] if total_always else sets
 
@@ -195,7 +221,9 @@ def grouping_sets(df: DataFrame, dims: Sequence[str], sets: Sequence[Sequence[st
 
     gid = [_grouping_id(dims, grouping_id)] if grouping_id else []
     parts: list[DataFrame] = []
-    if grouped_sets:
+    if grouped_sets and len(distinct) == 1:
+        parts.append(_distinct_sets(base, dims, grouped_sets, measures, distinct[0], grouping_id))
+    elif grouped_sets:
         parts.append(base.groupingSets(grouped_sets, *dims).agg(*final, *gid)
                      .select(*dims, *([grouping_id] if grouping_id else []),
                              *[m.name for m in measures]))

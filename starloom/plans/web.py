@@ -137,15 +137,16 @@ SELECT c.region, p.category, d.year, CAST(GROUPING(c.region, p.category, d.year)
 def customer_count_cube(star: WebStar) -> DataFrame:
     """Exact distinct customers and line counts in every cell of the region x category x year cube.
 
-    Rows are first reduced to one per (finest cell, customer) with its line
-    count, so the 8-way expansion runs over that summary.  Distinct customers
-    of each cell are then counted by Spark's two-phase distinct aggregation,
-    which shuffles by (cell, customer) before it shuffles by cell; even the
-    grand-total cell never gathers all customers in one task.
+    Rows are first reduced to one per (customer, category, year) with its line
+    count, so a customer with very many lines brings few rows to the join with the
+    customers, and the 8-way expansion runs over that summary.  Distinct customers
+    of each cell are then counted in two steps, by (cell, customer) and by cell; even
+    the grand-total cell never gathers all customers in one task.
     """
-    joined = _region_category_year(star, ["customer_key"])
-    per_customer = joined.groupBy(*CUBE_DIMS, "customer_key").agg(F.count(F.lit(1)).alias("_n"))
-    return olap.cube(per_customer, CUBE_DIMS, [
+    lines = star_join(star.fact, [_product(star, category="category"), _date(star, year="year")], fact_columns=["customer_key"])
+    per_customer = lines.groupBy("customer_key", "category", "year").agg(F.count(F.lit(1)).alias("_n"))
+    joined = star_join(per_customer, [_customer(star, region="region")])
+    return olap.cube(joined, CUBE_DIMS, [
         Measure("customers", olap.COUNT_DISTINCT, "customer_key", cast="bigint"),
         Measure("line_count", olap.SUM, "_n", cast="bigint"),
     ], pre_aggregate=False)

@@ -228,3 +228,15 @@ def test_merges_do_not_write_large_buckets_again(spark, tmp_path):
     for k, t in sum(loads, []):
         want[k] = max(t, want.get(k, t))
     assert {r["k"]: r["t"] for r in table.read().collect()} == want and table.read().count() == len(want)
+
+
+def test_cube_with_distinct_count_repeats_rows_without_holding_them(spark):
+    from starloom.operators import olap
+    from starloom.operators.olap import Measure
+    rows = [("x", 1, 7, 2), ("x", 2, 7, 3), ("y", 1, 7, 1), (None, 1, 8, 1), ("x", 1, None, 5)]
+    df = spark.createDataFrame(rows, "a string, b int, v int, n int")
+    out = olap.cube(df, ["a", "b"], [Measure("values", olap.COUNT_DISTINCT, "v"), Measure("n", olap.SUM, "n")])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+    want = df.cube("a", "b").agg(F.grouping_id().cast("int"), F.count_distinct("v"), F.sum("n"))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
