@@ -76,5 +76,7 @@ FROM sale LEFT JOIN matched ON sale.n = matched.n
 def early_arriving_sales_job(spark: SparkSession, sales_landing: str, delivery_landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Load what has arrived on both streams since the last run, also after a stop midway, and match all sales."""
     base = dataset_folder(spark, "streams/early_arrivals", sales_landing)
-    sales = keep_arrivals(landing_stream(spark, sales_landing, files_per_batch), f"{base}/sales")
+    # Only what the match reads is typed and kept; the landed files hold the whole rows.
+    arriving = landing_stream(spark, sales_landing, files_per_batch).select("sales_key", CUSTOMER_KEY, "sales_amount", "loaded_at")
+    sales = keep_arrivals(arriving, f"{base}/sales")
     return match_sales(sales, keep_arrivals(delivery_stream(spark, delivery_landing, files_per_batch), f"{base}/deliveries"))

@@ -34,3 +34,18 @@ def test_streams_go_on_where_they_were(spark, tmp_path):
     arrive("web_sales_fact", "loaded_at >= '2024-01-01'")
     for _ in range(2):
         assert_same_rows(run(), folder, early_arrivals.EARLY_ARRIVING_SALES_SQL)
+
+
+def test_only_matched_columns_are_typed_and_kept(spark, tmp_path, monkeypatch):
+    kept, keep = {}, early_arrivals.keep_arrivals
+
+    def watched(stream, folder):
+        kept[folder.rsplit("/", 1)[1]] = stream.columns
+        return keep(stream, folder)
+
+    monkeypatch.setattr(early_arrivals, "keep_arrivals", watched)
+    folder, landings = dataset("sf0.001"), [str(tmp_path / name) for name in ("web_sales_fact", "customer_extract")]
+    for landing in landings:
+        read_table(spark, folder, landing.rsplit("/", 1)[1]).write.parquet(landing)
+    assert_same_rows(early_arrivals.early_arriving_sales_job(spark, *landings), folder, early_arrivals.EARLY_ARRIVING_SALES_SQL)
+    assert kept["sales"] == ["sales_key", "customer_key", "sales_amount", "loaded_at"]
