@@ -24,7 +24,7 @@ from starloom.sources.tables import read_table
 WINDOW = 10
 #: Item words per broadcast block, and text bytes per shard index.
 BLOCK_WORDS = 1_000_000
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 
 @dataclass

@@ -159,8 +159,9 @@ def _with_recorded(docs: DataFrame) -> DataFrame:
 def _each_scored(model, result: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.value.scores(features(block, _recorded(batch, block)), len(block)) for block in text_blocks(batch.column("text"))]
-            yield result(batch.select(range(batch.num_columns - 1)), np.concatenate(scores) if scores else np.zeros(0))
+            for block in text_blocks(batch.column("text")):
+                scores = model.value.scores(features(block, _recorded(batch, block)), len(block))
+                yield result(batch.select(range(batch.num_columns - 1)).slice(block.first, len(block)), scores)
     return score
 
 

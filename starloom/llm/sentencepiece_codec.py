@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from starloom.llm.encoder import ENCODE_BYTES, WordEncoder
+from starloom.llm.encoder import WordEncoder
 from starloom.llm.words import TextBlock, ragged_positions, text_blocks
 from starloom.sources.tables import read_table
 
@@ -29,6 +29,8 @@ _TEXT_TYPES = (1, 4, 5)
 _UNIGRAM, _BPE, _BYTE = 1, 2, 6
 #: Words remembered by one Python worker, which also holds the model itself.
 MAX_WORDS = 250_000
+#: Text bytes encoded together. A Python worker keeps most of what its largest step took, also for later jobs.
+ENCODE_BYTES = 256 << 10
 #: Texts of each task that SentencePiece itself also encodes whole; it encodes every distinct word.
 PARITY_TEXTS = 8
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from starloom.llm import sentencepiece_codec
 from starloom.llm.checksums import crc32c
 from starloom.llm.sentencepiece_codec import encode_documents
 from starloom.llm.token_counts import count_tokens
@@ -84,6 +87,21 @@ def test_the_space_mark_in_a_text_gives_the_ids_of_the_library(spark):
     assert all(r.token_ids == reference.encode(r.text) and not r.decodes for r in encode_documents(marked).collect())
 
 
+def test_encoding_takes_the_memory_of_a_part_of_a_batch():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    sentencepiece_codec.codec_for(model)
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 500] * 400})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in sentencepiece_codec._encoder(model, "text")(iter([batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows == 400
+    assert peak < 60e6
+
+
 def test_counts_are_cached_by_content(spark, docs, tmp_path):
     model, cache = tokenizer_file("piece_bpe_32k.model"), str(tmp_path / "cache")
     reference = sentencepiece.SentencePieceProcessor(model_file=model)
