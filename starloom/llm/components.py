@@ -8,32 +8,39 @@ from pyspark.sql import functions as F
 
 #: Makes Spark free the shuffle files of a query when it ends, not when the driver next collects garbage.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Bytes after which Spark ends a batch of rows for a Python worker.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def stored(table: DataFrame, path: str) -> DataFrame:
+def stored(table: DataFrame, path: str, batch_bytes: int | None = None) -> DataFrame:
     """The table written to shared storage and read back, so that later steps start from files.
 
-    Nothing needs the shuffle files of a written table, so they are freed at once.
+    Nothing needs the shuffle files of a written table, so they are freed at once. With
+    batch_bytes, Python workers get rows in batches of about so many bytes.
     """
     settings = table.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    wanted = {_FREE_SHUFFLES: "true"} | ({_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
+    before = {name: settings.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            settings.set(name, value)
         table.write.parquet(path)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
     return table.sparkSession.read.parquet(path)
 
 
 class Scratch:
     """Tables that one run stores in its own new folder, and removes once no later step reads them."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, batch_bytes: int | None = None):
         self.folder = folder
+        self.batch_bytes = batch_bytes
         self.made: set[str] = set()
 
     def store(self, table: DataFrame, name: str) -> DataFrame:
-        result = stored(table, f"{self.folder}/{name}")
+        result = stored(table, f"{self.folder}/{name}", self.batch_bytes)
         self.made.add(name)
         return result
 

@@ -22,9 +22,9 @@ from starloom.llm.words import (ALPHANUMERIC, LOWER, TextBlock, lower_word_hashe
 from starloom.sources.tables import read_table
 
 WINDOW = 10
-#: Item words per broadcast block, and text bytes per shard index.
+#: Item words per broadcast block, and text bytes per shard index, which takes several times that in a Python worker.
 BLOCK_WORDS = 1_000_000
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 
 @dataclass

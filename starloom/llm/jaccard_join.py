@@ -24,7 +24,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import Scratch, connected_components, stored
@@ -44,6 +44,9 @@ LEADER_ROUNDS = 2
 _MULTIPLIERS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 #: Ids of documents to compare are broadcast up to this many (16 bytes each), and joined by a shuffle beyond.
 MAX_BROADCAST_ROWS = 1_000_000
+#: Bytes of texts or shingle sets that a Python worker gets at once. Two sets travel with each pair to compare, so
+#: a limit in rows would let batches grow with the texts.
+BATCH_BYTES = 4 << 20
 #: Parts of the suffix filter. Where the sizes of two sets' parts differ in parity, the sets differ.
 PARTS = 256
 _PARITY = [f"parity_{k}" for k in range(PARTS // 64)]
@@ -200,6 +203,19 @@ def _members_may_share_enough(percent: int) -> Column:
             & ((100 + percent) * most >= percent * (F.col("p.least").cast("long") + F.col("q.least"))))
 
 
+def _with_previous(members: DataFrame) -> DataFrame:
+    """Members with the shingle that stands before theirs among the rows of their set."""
+    return members.withColumn("previous", F.lag("shingle").over(Window.partitionBy("set_id").orderBy("place")))
+
+
+def _may_be_first() -> Column:
+    """Whether the shingle of rows x and y may be the first that their sets share: the ones before it differ.
+
+    Texts with a passage in common share many shingles in a row, and would meet at each of them.
+    """
+    return F.coalesce(F.col("x.previous") != F.col("y.previous"), F.lit(True))
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     """Distinct pairs a < b of rows x and y that met."""
     return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
@@ -266,11 +282,11 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     described = stored(texts.mapInArrow(_describe(words), f"doc_id long, n_shingles long, set_id long, {', '.join(c + ' long' for c in _PARITY)}, part int, counts binary"),
-                       f"{folder}/described")
+                       f"{folder}/described", BATCH_BYTES)
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(described))
     documents = described.filter("part is null").select("doc_id", "n_shingles", "set_id")
 
-    spark, scratch = docs.sparkSession, Scratch(folder)
+    spark, scratch = docs.sparkSession, Scratch(folder, BATCH_BYTES)
     prefixes = scratch.store(texts.filter("doc_id is not null").select("text").mapInArrow(
         _prefixes(words, percent, frequencies), "shingle long, set_id long, n int, place int"), "prefixes")
     # Stored before the join, so that the shuffle files of the two steps do not add up.
@@ -290,12 +306,12 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
         first = contents.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_shingles"))
         second = contents.select(F.col("set_id").alias("b"), F.col("shingles").alias("b_shingles"))
         compared = pairs.join(first, "a").join(second, "b").select("a", "b", "a_shingles", "b_shingles")
-        found = stored(compared.mapInArrow(_compare(percent), "a long, b long"), f"{folder}/{step}_links")
+        found = stored(compared.mapInArrow(_compare(percent), "a long, b long"), f"{folder}/{step}_links", BATCH_BYTES)
         scratch.remove(spark, f"{step}_wanted", f"{step}_contents")
         return found
 
     # A leader may be met by any shared shingle; later, one row for each pair is enough.
-    meets_leader, meet = _may_share_enough(percent, first=False), _may_share_enough(percent, first=True)
+    meets_leader, meet = _may_share_enough(percent, first=False), _may_share_enough(percent, first=True) & _may_be_first()
     apart = members.withColumn("component", F.col("set_id"))
     tried = edges = None
     for turn in range(LEADER_ROUNDS):
@@ -308,7 +324,8 @@ def near_copy_groups(docs: DataFrame, folder: str, percent: int = 80, words: int
         found = links(pairs, f"leader_{turn}")
         tried, edges = (tried.union(pairs), edges.union(found)) if tried else (pairs, found)
         groups = connected_components(edges, f"{folder}/groups_{turn}")
-        apart = scratch.store(_apart(members, groups), f"apart_{turn}")
+        apart = _apart(members, groups)
+        apart = scratch.store(_with_previous(apart) if turn == LEADER_ROUNDS - 1 else apart, f"apart_{turn}")
         scratch.remove(spark, f"apart_{turn - 1}")
     scratch.remove(spark, "members")
 

@@ -15,8 +15,9 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 
-#: Texts are worked on in blocks of about this many bytes, whatever the batch size.
-BLOCK_BYTES = 1 << 20
+#: Texts are worked on in blocks of about this many bytes, whatever the batch size. Arrays of 8 bytes for each byte
+#: of a block are made, and a Python worker keeps most of what its largest step took, also for later jobs.
+BLOCK_BYTES = 256 << 10
 
 #: Bytes up to which a span's hash is a polynomial of its bytes.
 LONG_SPAN = 64
